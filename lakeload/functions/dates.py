@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, TimestampNTZType, TimestampType
 
-from lakeload.functions.names import column
+from lakeload.functions.names import column, type_of
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -46,7 +46,7 @@ def calendar_day(moment: Column, data_type: DataType) -> Column:
 
 def day_of(rows: DataFrame, name: str) -> Column:
     """The UTC day of column ``name``, whichever way ``rows`` stores time."""
-    return calendar_day(column(name), rows.schema[name].dataType)
+    return calendar_day(column(name), type_of(rows.schema, name))
 
 
 def month_of(rows: DataFrame, name: str) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 
 def quoted(name: str) -> str:
@@ -31,3 +32,8 @@ def resolve_name(wanted: str, known: Iterable[str], kind: str) -> str:
         problem = "ambiguous" if matches else "unknown"
         raise ValueError(f"{problem} {kind} {wanted!r}; found {', '.join(known) or 'none'}")
     return matches[0]
+
+
+def type_of(schema: StructType, name: str) -> DataType:
+    """The type of a column, whose name a database may have put in another case."""
+    return schema[resolve_name(name, schema.names, "column")].dataType

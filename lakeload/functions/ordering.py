@@ -1,13 +1,11 @@
-"""Sort orders that can also be used as plain values, to be compared, stored or aggregated."""
+"""Sort orders whose columns an operator can still tell by name."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lakeload.functions.names import column
+from lakeload.functions.names import column, quoted
 
 
 @dataclass(frozen=True)
@@ -25,6 +23,11 @@ class SortKey:
             return value.desc_nulls_last() if self.nulls_last else value.desc_nulls_first()
         return value.asc_nulls_last() if self.nulls_last else value.asc_nulls_first()
 
+    def sql(self) -> str:
+        """The key as an item of ``ORDER BY``."""
+        direction = "DESC" if self.descending else "ASC"
+        return f"{quoted(self.name)} {direction} NULLS {'LAST' if self.nulls_last else 'FIRST'}"
+
 
 def asc(name: str, nulls_last: bool = False) -> SortKey:
     """Ascending order; as in Spark, nulls come first unless asked otherwise."""
@@ -39,31 +42,3 @@ def desc(name: str, nulls_last: bool = True) -> SortKey:
 def sort_orders(keys: Sequence[SortKey]) -> list[Column]:
     """``keys`` as the arguments of ``orderBy``."""
     return [key.sort_order() for key in keys]
-
-
-def sort_value(keys: Sequence[SortKey], schema: T.StructType) -> Column:
-    """A struct whose plain ascending order is the order that ``keys`` describe."""
-    parts = []
-    for key in keys:
-        value = column(key.name)
-        if key.nulls_last:
-            parts.append(value.isNull())
-        parts += _mirrored(value, schema[key.name].dataType) if key.descending else [value]
-    return F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)])
-
-
-def _mirrored(value: Column, data_type: T.DataType) -> list[Column]:
-    """Expressions that rise as ``value`` falls and are null where it is."""
-    if isinstance(data_type, T.IntegralType):
-        return [F.bitwise_not(value)]
-    if isinstance(data_type, T.DecimalType):
-        return [-value]
-    if isinstance(data_type, T.FractionalType):
-        return [value != float("nan"), -value]
-    if isinstance(data_type, T.TimestampType):
-        return [F.bitwise_not(F.unix_micros(value))]
-    if isinstance(data_type, (T.StringType, T.BooleanType, T.DateType, T.TimestampNTZType)):
-        # These sort like their text. The closing mark puts a prefix after the longer text.
-        flipped = F.translate(F.hex(value.cast("string")), "0123456789ABCDEF", "FEDCBA9876543210")
-        return [F.concat(flipped, F.lit("~"))]
-    raise TypeError(f"cannot reverse the order of {data_type.simpleString()} values")

@@ -7,11 +7,12 @@ shuffle. A lost task reads its range again and its half-written file is discarde
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeload.functions.names import quoted
 from lakeload.ingest.convert import fan_out
+from lakeload.operators.sketches import quantile_cuts
 from lakeload.session import map_concurrently
 from lakeload.sources import filesystem
 from lakeload.sources.catalog import create_database, save_table
@@ -49,10 +50,22 @@ def import_table(
     An existing target fails the import unless ``mode`` says to overwrite it or to append to it.
     See :func:`lakeload.sources.extract.extract` for the other arguments.
     """
-    source = extract(database.table(table), columns=columns, where=where, equals=equals, split=split)
+    source = database.table(table)
+    scan = extract(source, columns=columns, where=where, equals=equals, split=split)
     written = Observation()
-    folder = target.write(source.rows.observe(written, F.count("*").alias("rows")), mode)
-    return Landed(folder, written.get["rows"], source.range_count)
+    counted = scan.rows.observe(written, F.count("*").alias("rows"))
+    folder = target.write(counted, mode, source.schema)
+    return Landed(folder, written.get["rows"], scan.range_count)
+
+
+def balanced_split(earlier_load: DataFrame, column: str, readers: int) -> Split:
+    """A split that gives the readers about equal shares, going by an earlier load of the table.
+
+    Equally wide ranges leave most readers idle where an integer key has gaps or hot values. The
+    quantiles come from the lake's copy, so the database does no work to find them.
+    """
+    cuts = quantile_cuts(earlier_load, [column], readers).collect() if readers > 1 else []
+    return Split(readers, column, cut_points=[cut.cut_value for cut in cuts])
 
 
 def import_query(
@@ -69,7 +82,8 @@ def import_to_many(
     database: Database, table: str, targets: Sequence[Folder], split: Split = Split()
 ) -> list[Folder]:
     """Land one table in several formats. The database is read once, so all copies agree."""
-    return fan_out(materialize(extract(database.table(table), split=split).rows), targets)
+    source = database.table(table)
+    return fan_out(materialize(extract(source, split=split).rows), targets, origin=source.schema)
 
 
 def import_all_tables(

@@ -25,7 +25,7 @@ def merge_folders(
     require_apart(spark, [old, new], [target])
     new_rows = new.read(spark)
     require_one_row_per_key(new_rows, keys)
-    return target.write(merge_by_key(old.read(spark), new_rows.distinct(), keys), mode)
+    return target.write(merge_by_key(old.read(spark), new_rows.distinct(), keys), mode, old.schema)
 
 
 def merge_pulls(dataset: KeyedTable, pulls: DataFrame, pull_column: str) -> None:

@@ -20,9 +20,10 @@ def reconcile_counts(
 
     The columns are ``source_rows``, ``landed_rows``, ``file_count`` and ``counts_match``.
     """
-    source_rows = database.table(table).count(where)
-    return records_per_file(folder.read(database.spark)).selectExpr(
-        f"{source_rows}L AS source_rows",
+    source = database.table(table)
+    landed = folder.assuming(source.schema).read(database.spark)
+    return records_per_file(landed).selectExpr(
+        f"{source.count(where)}L AS source_rows",
         "zeroifnull(sum(records)) AS landed_rows",
         "count(*) AS file_count",
         "source_rows = landed_rows AS counts_match",

@@ -1,9 +1,12 @@
 """For each item, the items that share the most baskets with it; exact for baskets of any size.
 
-Items in an ordinary basket are paired directly, which costs a bounded number of pairs per row. The
-giant baskets, where that would be quadratic, are never paired. Each item gets a bit mask of the
-giants that hold it, so two masks tell how many giants a pair shares, and only the few pairs that
-giants alone could lift into a top list are generated.
+Pairs are never shuffled in bulk. An ordinary basket, whose size is bounded, is sent as one array to
+each of its items. The task that owns an item counts its partners and keeps only the leaders. A hot
+item is spread over several tasks, whose counts are added up afterwards.
+
+Giant baskets, for which even that would be quadratic, are not expanded at all. Each item gets a bit
+mask of the giants that hold it, so two masks tell how many giants a pair shares, and only the few
+pairs that giants alone could lift into a top list are generated.
 """
 
 from pyspark.sql import DataFrame
@@ -21,15 +24,24 @@ MASK_BITS = 62
 # The number of tasks that the comparisons within one giant basket are spread over.
 GIANT_SALTS = 32
 
+# An item is hot if it would fill more than one in this many rows of a shuffle partition.
+HOT_FROM_ONE_IN = 4
+
+MOST_SHARED = [desc("shared"), asc("partner")]
+
 
 def top_partners(
-    entries: DataFrame, k: int, basket_limit: int = 256, mask_bits: int = MASK_BITS
+    entries: DataFrame,
+    k: int,
+    min_shared: int = 1,
+    basket_limit: int = 512,
+    mask_bits: int = MASK_BITS,
 ) -> DataFrame:
     """The first ``k`` partners of each item, by most shared baskets and then by lowest partner.
 
     ``entries`` has the columns ``basket`` and ``item``; repeats count once and nulls not at all.
-    Returns ``item``, ``partner``, ``shared`` and ``place``. A basket with more than
-    ``basket_limit`` entries is oversize. The limit steers the plan and never the result.
+    Returns ``item``, ``partner``, ``shared`` (at least ``min_shared``) and ``place``. A basket with
+    over ``basket_limit`` entries is oversize. That limit steers the plan and never the result.
     """
     entries = entries.select("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
     oversize = entries.groupBy("basket").count().where(F.col("count") > basket_limit)
@@ -41,17 +53,30 @@ def top_partners(
         tiles = _tiles(ordinary, oversize, basket_limit)
     else:
         baskets = ordinary.groupBy("basket").agg(F.collect_set("item").alias("items"))
-        tiles = baskets.selectExpr("items", "items AS partners")
-    pairs = _count_pairs(tiles)
+        tiles = baskets.withColumn("partners", F.col("items"))
+    counts = _count_partners(tiles, _hot_items(ordinary)).withColumn("in_giants", F.lit(0))
+    if giants:
+        masks = _masks(entries, giants)
+        counts = _with_shared_giants(counts, masks)
+
+    # A hot item's counts are only partial here, so each stands alone and passes both cuts.
+    counts = counts.selectExpr(
+        "*", "in_ordinary + in_giants AS shared", "if(salt IS NULL, null, partner) AS alone"
+    ).where(f"salt IS NOT NULL OR shared >= {min_shared}")
+    contenders = top_per_group(counts, ["item", "salt", "alone"], MOST_SHARED, k)
+    contenders = contenders.select("item", "partner", "in_ordinary", "in_giants")
     if giants:
-        pairs = _add_giants(pairs, _masks(entries, giants), len(giants), k)
-    return top_per_group(pairs, ["item"], [desc("shared"), asc("partner")], k, "place")
+        contenders = contenders.unionByName(_leaders_in_giants(masks, len(giants), k))
+    totals = contenders.groupBy("item", "partner").agg(
+        F.expr("sum(in_ordinary) + max(in_giants) AS shared")
+    )
+    return top_per_group(totals.where(totals.shared >= min_shared), ["item"], MOST_SHARED, k, "place")
 
 
 def _tiles(entries: DataFrame, oversize: DataFrame, basket_limit: int) -> DataFrame:
     """Baskets as pairs of bounded pieces, for when the mask has no room for every oversize one.
 
-    The pieces of one basket are spread over the tasks, so none of them holds or pairs it whole.
+    The pieces of one basket are spread over the tasks, so none of them holds or expands it whole.
     """
     piece = F.pmod(F.hash("item"), F.ceil(F.col("count") / basket_limit)).alias("piece")
     pieces = materialize(
@@ -59,43 +84,52 @@ def _tiles(entries: DataFrame, oversize: DataFrame, basket_limit: int) -> DataFr
         .groupBy("basket", piece)
         .agg(F.collect_set("item").alias("items"))
     )
-    whole = pieces.where("piece IS NULL").selectExpr("items", "items AS partners")
+    whole = pieces.where("piece IS NULL").selectExpr("basket", "items", "items AS partners")
     cut = pieces.where("piece IS NOT NULL")
     combined = cut.join(cut.toDF("basket", "other_piece", "partners"), "basket")
     tasks = shuffle_partitions(entries.sparkSession)
     spread = combined.repartition(tasks, "basket", "piece", "other_piece")
-    return whole.union(spread.select("items", "partners"))
+    return whole.union(spread.select(whole.columns))
+
+
+def _hot_items(entries: DataFrame) -> DataFrame:
+    """Each hot ``item`` with the number of ``salts`` to spread it over.
+
+    There are at most ``HOT_FROM_ONE_IN`` of them per shuffle partition, so they are broadcast.
+    """
+    share = entries.count() // (HOT_FROM_ONE_IN * shuffle_partitions(entries.sparkSession)) + 1
+    salts = entries.groupBy("item").agg(F.ceil(F.count("*") / share).alias("salts"))
+    return F.broadcast(salts.where("salts > 1"))
 
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """Count each pair one way round, which halves the shuffle, and mirror the counts."""
+def _count_partners(tiles: DataFrame, hot_items: DataFrame) -> DataFrame:
+    """``in_ordinary``, the baskets shared per item, partner and ``salt``, which only hot items get."""
+    stripes = (
+        tiles.selectExpr("basket", "explode(items) AS item", "partners")
+        .join(hot_items, "item", "left")
+        .selectExpr("item", "pmod(xxhash64(basket), salts) AS salt", "partners")
+    )
     return (
-        tiles.selectExpr("explode(items) AS one", "partners")
-        .selectExpr("one", "explode(partners) AS other")
-        .where("one < other")
-        .groupBy("one", "other")
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("stack(2, one, other, other, one) AS (item, partner)", "shared")
+        stripes.repartition(shuffle_partitions(tiles.sparkSession), "item", "salt")
+        .selectExpr("item", "salt", "explode(partners) AS partner")
+        .where("item != partner")
+        .groupBy("item", "salt", "partner")
+        .agg(F.count("*").alias("in_ordinary"))
     )
 
 
 def _masks(entries: DataFrame, giants: list[object]) -> DataFrame:
     """Each item of a giant basket with its ``mask``; the lowest bit is the largest basket."""
-    bits = F.create_map(*[F.lit(x) for bit, basket in enumerate(giants) for x in (basket, 1 << bit)])
     held = entries.where(F.col("basket").isin(giants))
-    mask = F.bit_or(bits[F.col("basket")].cast("long")).alias("mask")
-    return materialize(held.groupBy("item").agg(mask))
+    numbered = held.withColumn("giant", F.array_position(F.lit(giants), F.col("basket")) - 1)
+    return materialize(numbered.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, giant)) AS mask")))
 
 
-def _add_giants(pairs: DataFrame, masks: DataFrame, giant_count: int, k: int) -> DataFrame:
-    """Complete the counts of ``pairs``, and add the pairs that can lead through giants alone."""
-    leaders = _leaders_in_giants(masks, giant_count, k).withColumn("shared", F.lit(0))
-    candidates = pairs.union(leaders).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
-    with_mask = join_splittable(candidates, masks, ["item"], "left")
+def _with_shared_giants(pairs: DataFrame, masks: DataFrame) -> DataFrame:
+    with_mask = pairs.join(masks, "item", "left")
     with_both = with_mask.join(masks.toDF("partner", "partner_mask"), "partner", "left")
-    return with_both.selectExpr(
-        "item", "partner", "shared + zeroifnull(bit_count(mask & partner_mask)) AS shared"
-    )
+    in_giants = F.expr("zeroifnull(bit_count(mask & partner_mask))")
+    return with_both.withColumn("in_giants", in_giants).drop("mask", "partner_mask")
 
 
 def _leaders_in_giants(masks: DataFrame, giant_count: int, k: int) -> DataFrame:
@@ -109,20 +143,26 @@ def _leaders_in_giants(masks: DataFrame, giant_count: int, k: int) -> DataFrame:
     seats = (
         masks.selectExpr("*", f"explode(sequence(0, {giant_count - 1})) AS giant")
         .where("getbit(mask, giant) = 1")
-        .selectExpr("item", "giant", "mask & (shiftleft(2L, giant) - 1) AS class")
+        .selectExpr("*", "mask & (shiftleft(2L, giant) - 1) AS class")
     )
-    members = top_per_group(seats, ["class"], [asc("item")], k + 1)
-    classes = members.where("rank = 1").selectExpr(
-        "giant", "class", f"pmod(hash(class), {GIANT_SALTS}) AS salt"
-    )
-    rivals = members.selectExpr(
+    classes = seats.selectExpr("giant", "class", f"pmod(hash(class), {GIANT_SALTS}) AS salt")
+    rivals = top_per_group(seats, ["class"], [asc("item")], k + 1).selectExpr(
         "giant",
-        "class AS rival_class",
         "item AS partner",
+        "mask AS partner_mask",
         f"explode(sequence(0, {GIANT_SALTS - 1})) AS salt",
     )
-    scores = classes.join(rivals, ["giant", "salt"]).selectExpr(
-        "class", "partner", "bit_count(class & rival_class) AS shared"
+    scores = (
+        classes.distinct()
+        .repartition(shuffle_partitions(masks.sparkSession), "giant", "salt")
+        .join(rivals, ["giant", "salt"])
+        .selectExpr("class", "partner", "partner_mask", "bit_count(class & partner_mask) AS shared")
+    )
+    best = top_per_group(scores, ["class"], MOST_SHARED, k + 1)
+    return (
+        join_splittable(seats, best, ["class"])
+        .where("item != partner")
+        .selectExpr(
+            "item", "partner", "0 AS in_ordinary", "bit_count(mask & partner_mask) AS in_giants"
+        )
     )
-    best = top_per_group(scores, ["class"], [desc("shared"), asc("partner")], k + 1)
-    return join_splittable(seats, best, ["class"]).where("item != partner").select("item", "partner")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.functions.names import column
-from lakeload.functions.ordering import SortKey, asc, sort_orders, sort_value
-from lakeload.operators.slicing import find_cuts
+from lakeload.functions.names import column, sql_text
+from lakeload.functions.ordering import SortKey, sort_orders
+from lakeload.operators.slicing import slice_hot_groups
 from lakeload.workspace import materialize
 
 
@@ -20,44 +20,22 @@ def rank_within(
     rank: str | None = None,
     dense_rank: str | None = None,
     position: str | None = None,
-    slice_rows: int | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add the ranks that are given a column name, as 64-bit numbers.
 
     ``rank`` and ``dense_rank`` follow ``order_by``; ``position`` follows ``tie_break`` as well and
-    numbers a group's rows from 1. The tie-break, typically the row's key, is also what lets a mass
-    of tied rows be spread out. Without one, the rows are first stored with generated ids.
-
-    The rows are shuffled once. Each slice of a hot group is ranked by itself and shifted by the
-    size of the slices before it. Narrow scans find those sizes, so ``rows`` must be deterministic,
-    and should be stored first if they are costly to compute.
+    numbers a group's rows from 1. Ordinary groups go through a plain window. A hot group is ranked
+    slice by slice, and each slice is then shifted by what lies before it.
     """
-    if not tie_break:
-        # Stored, because generated ids would differ from one computation to the next.
-        rows = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-        tie_break = [asc("_row_id")]
-    names = {"rank": rank, "dense_rank": dense_rank, "position": position}
-    wanted = {kind: name for kind, name in names.items() if name}
-
-    cuts = find_cuts(rows, group_by, order_by, tie_break, slice_rows)
-    if cuts is None:
-        return _rank_locally(rows, group_by, order_by, tie_break, wanted).drop("_row_id")
-
-    cell = ["_band", "_slice"] if rank or dense_rank else ["_slice"]
-    sliced = cuts.assign(rows, bands="_band" in cell)
-    owner = cuts.key["owner"].alias("_owner")
-    hot = sliced.where("_hot").select(owner, cuts.key["standing"].alias("_standing"), *cell)
-    ranked = _rank_locally(sliced, [*group_by, *cell], order_by, tie_break, wanted)
-    # There are only a few cells per cut, and the number of cuts is bounded.
-    shifts = F.broadcast(_shifts(hot, cell, list(wanted)))
-    return (
-        ranked.select("*", owner)
-        .join(shifts, ["_owner", *cell], "left")
-        .select(
-            *[column(name) for name in rows.columns if name != "_row_id"],
-            *[(column(name) + F.zeroifnull(f"_{kind}")).alias(name) for kind, name in wanted.items()],
-        )
-    )
+    ordinary, hot = slice_hot_groups(rows, group_by, [*order_by, *tie_break], hot_rows)
+    ranked = _rank_locally(ordinary, group_by, order_by, tie_break)
+    if hot is not None:
+        slices = materialize(_rank_locally(hot, [*group_by, "_slice"], order_by, tie_break))
+        ranked = ranked.unionByName(_chain_slices(slices, group_by, order_by))
+    names = {"_rank": rank, "_dense_rank": dense_rank, "_position": position}
+    wanted = [F.col(kind).alias(name) for kind, name in names.items() if name]
+    return ranked.select(*map(column, rows.columns), *wanted)
 
 
 def _rank_locally(
@@ -65,38 +43,62 @@ def _rank_locally(
     partition_by: Sequence[str],
     order_by: Sequence[SortKey],
     tie_break: Sequence[SortKey],
-    wanted: dict[str, str],
 ) -> DataFrame:
     partition = Window.partitionBy(*map(column, partition_by))
     with_ties = partition.orderBy(sort_orders(order_by))
-    functions = {
-        "rank": F.rank().over(with_ties),
-        "dense_rank": F.dense_rank().over(with_ties),
-        "position": F.row_number().over(partition.orderBy(sort_orders([*order_by, *tie_break]))),
-    }
-    return rows.withColumns({name: functions[kind].cast("long") for kind, name in wanted.items()})
-
-
-def _shifts(hot: DataFrame, cell: Sequence[str], kinds: Sequence[str]) -> DataFrame:
-    """For each cell of a hot group, what the earlier cells add to each kind of rank."""
-    measures = [F.count("*").alias("_rows")]
-    if "dense_rank" in kinds:
-        measures.append(F.count_distinct("_standing").alias("_values"))
-    sizes = hot.groupBy("_owner", *cell).agg(*measures)
-    if "dense_rank" in kinds:
-        # A band of several slices holds a single value, which must count once.
-        opens_band = F.row_number().over(Window.partitionBy("_owner", "_band").orderBy("_slice"))
-        sizes = sizes.withColumn("_values", F.when(opens_band == 1, F.col("_values")))
-
-    group = Window.partitionBy("_owner")
-    earlier_cells = group.orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_bands = group.orderBy("_band").rangeBetween(Window.unboundedPreceding, -1)
-    shifts = {
-        "rank": F.sum("_rows").over(earlier_bands),
-        "dense_rank": F.sum("_values").over(earlier_bands),
-        "position": F.sum("_rows").over(earlier_cells),
+    # The finer order comes first, so that one sort serves both windows.
+    position = F.row_number().over(partition.orderBy(sort_orders([*order_by, *tie_break])))
+    return rows.withColumn("_position", position.cast("long")).withColumns(
+        {
+            "_rank": F.rank().over(with_ties).cast("long"),
+            "_dense_rank": F.dense_rank().over(with_ties).cast("long"),
+        }
+    )
+
+
+def _chain_slices(
+    slices: DataFrame, group_by: Sequence[str], order_by: Sequence[SortKey]
+) -> DataFrame:
+    """Turn ranks within slices into ranks within groups. A tie may run across several slices."""
+    owned = slices.withColumn("_owner", F.struct(*map(column, group_by)))
+    value = F.struct(*[column(key.name) for key in order_by])
+    summaries = owned.groupBy("_owner", "_slice").agg(
+        F.count("*").alias("size"),
+        F.max("_rank").alias("last_rank"),
+        F.max("_dense_rank").alias("value_count"),
+        F.min_by(value, "_position").alias("first_value"),
+        F.max_by(value, "_position").alias("last_value"),
+    )
+    so_far = "OVER (PARTITION BY _owner ORDER BY _slice)"
+    shifts = (
+        summaries.selectExpr(
+            "*",
+            f"first_value <=> lag(last_value) {so_far} AS _continues_tie",
+            f"sum(size) {so_far} - size AS _rows_before",
+        )
+        .selectExpr(
+            "*",
+            f"sum(value_count - int(_continues_tie)) {so_far} - value_count AS _values_before",
+            # A slice that only continues a tie starts no new rank.
+            f"max(if(_continues_tie AND last_rank = 1, null, _rows_before + last_rank)) {so_far}"
+            " AS closing_rank",
+        )
+        .selectExpr(
+            "_owner",
+            "_slice",
+            "_rows_before",
+            "_values_before",
+            f"if(_continues_tie, lag(closing_rank) {so_far}, null) AS _tied_rank",
+        )
+    )
+    shifted = {
+        "_position": F.expr("_rows_before + _position"),
+        "_rank": F.expr("coalesce(if(_rank = 1, _tied_rank, null), _rows_before + _rank)"),
+        "_dense_rank": F.expr("_values_before + _dense_rank"),
     }
-    return sizes.select("_owner", *cell, *[shifts[kind].alias(f"_{kind}") for kind in kinds])
+    # There is one shift per shuffle partition, and at most one more per hot group.
+    joined = owned.join(F.broadcast(shifts), ["_owner", "_slice"])
+    return joined.withColumns(shifted).drop(*shifts.columns)
 
 
 def top_per_group(
@@ -130,25 +132,27 @@ def list_per_group(
     order_by: Sequence[SortKey],
     entry: Column,
     separator: str = ",",
-    slice_rows: int | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Per group, ``entry_count`` and ``entries``: the non-null texts of ``entry``, joined in order.
 
     A group's list has to fit one row in the end, but a hot group is sorted and rendered in slices,
     and only their finished texts are brought together.
     """
-    rows = rows.withColumn("_entry", entry).where("_entry IS NOT NULL")
     groups = list(map(column, group_by))
 
-    def joined(order: Column, text: str) -> Column:
-        ordered = F.sort_array(F.collect_list(F.struct(order, text)))
-        return F.array_join(ordered[text], separator).alias("entries")
-
-    lists = [F.count("*").alias("entry_count"), joined(sort_value(order_by, rows.schema), "_entry")]
-    cuts = find_cuts(rows, group_by, order_by, slice_rows=slice_rows)
-    if cuts is None:
-        return rows.groupBy(*groups).agg(*lists)
-    slices = cuts.assign(rows).groupBy(*groups, "_slice").agg(*lists)
-    return slices.groupBy(*groups).agg(
-        F.sum("entry_count").alias("entry_count"), joined(F.col("_slice"), "entries")
-    )
+    def joined(text: str, order: str) -> Column:
+        listed = f"listagg({text}, {sql_text(separator)}) WITHIN GROUP (ORDER BY {order})"
+        return F.expr(listed).alias("entries")
+
+    def lists(part: DataFrame, *within: str) -> DataFrame:
+        grouped = part.withColumn("_entry", entry).groupBy(*groups, *within)
+        order = ", ".join(key.sql() for key in order_by)
+        return grouped.agg(F.count("_entry").alias("entry_count"), joined("_entry", order))
+
+    ordinary, hot = slice_hot_groups(rows, group_by, order_by, hot_rows)
+    if hot is None:
+        return lists(ordinary)
+    total = F.sum("entry_count").alias("entry_count")
+    chained = lists(hot, "_slice").groupBy(*groups).agg(total, joined("entries", "_slice"))
+    return lists(ordinary).union(chained)

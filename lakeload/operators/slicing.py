@@ -1,108 +1,65 @@
 """Cutting hot groups into ordered slices, so that ordered work on a group can use many tasks.
 
-Spark sorts a window partition in one task. Here a bounded sample finds the groups that are too
-large for that and yields cut values inside them. A row's slice is the number of cuts at or before
-it. That is a pure function of the row, so a retried task puts it in the same slice again, and the
-sample affects only the balance, never the result.
+Spark sorts a window partition or a list in one task. A bounded sample finds the groups that are too
+large for that, and only their rows take the dearer way through a range shuffle. The sample affects
+the balance of the work, never its result.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from lakeload.functions.ordering import SortKey, asc, sort_value
+from lakeload.functions.names import column
+from lakeload.functions.ordering import SortKey, sort_orders
+from lakeload.operators.joins import matching, not_matching
 from lakeload.session import shuffle_partitions
+from lakeload.workspace import checkpoint
 
-MIN_SLICE_ROWS = 5_000
-MAX_SLICES = 16_000
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 20
+# One task sorts a group of this size faster than it could be sliced.
+MIN_HOT_ROWS = 10_000
 
+# How many rows of the sample a group just on the limit is expected to have.
+SAMPLES_ON_LIMIT = 100
 
-@dataclass(frozen=True)
-class Cuts:
-    """Sorted cut values, at most about :data:`MAX_SLICES`, and the row key they compare with.
 
-    Both are structs of ``owner`` (the group), ``standing`` (the order) and ``tie_break``.
-    """
-
-    key: Column
-    values: Column
-    count: int
-
-    def assign(self, rows: DataFrame, bands: bool = False) -> DataFrame:
-        """Add ``_slice``, which rises along a group's order, and ``_hot``, true in cut groups.
-
-        With ``bands``, add ``_band`` too. It rises in the same way but never separates rows that
-        tie, and a band that spans several slices holds nothing but one set of tied rows.
-        """
-        key = F.col("_key")
-        searches = {"_slice": lambda cut: cut <= key}
-        if bands:
-            standing = _without_tie_break(key)
-            searches["_below"] = lambda cut: _without_tie_break(cut) < standing
-            searches["_up_to"] = lambda cut: _without_tie_break(cut) <= standing
-        placed = self._count_cuts(rows.withColumn("_key", self.key), searches)
-        neighbours = [F.get(self.values, F.col("_slice") - back)["owner"] for back in (0, 1)]
-        derived = {"_hot": F.coalesce(key["owner"].isin(*neighbours), F.lit(False))}
-        if bands:
-            derived["_band"] = F.expr("_below + _up_to")
-        return placed.withColumns(derived).drop("_key", "_below", "_up_to")
-
-    def _count_cuts(
-        self, rows: DataFrame, searches: dict[str, Callable[[Column], Column]]
-    ) -> DataFrame:
-        """Add, for each test, how many cuts pass it: a binary search unrolled into projections."""
-        rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
-        for power in reversed(range(self.count.bit_length())):
-            advanced = {}
-            for name, passes in searches.items():
-                passed = F.col(name)
-                probe = F.get(self.values, passed + (2**power - 1))
-                advanced[name] = F.when(passes(probe), passed + 2**power).otherwise(passed)
-            rows = rows.withColumns(advanced)
-        return rows
-
-
-def _without_tie_break(key: Column) -> Column:
-    return key.dropFields("tie_break")
-
-
-def find_cuts(
+def slice_hot_groups(
     rows: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[SortKey],
-    tie_break: Sequence[SortKey] = (),
-    slice_rows: int | None = None,
-) -> Cuts | None:
-    """Cuts about every ``slice_rows`` rows inside each group, or ``None`` if no group is so large.
+    hot_rows: int | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Part ``rows`` into those of ordinary groups and, if there are any, those of hot groups.
 
-    By default a slice is a fraction of a shuffle partition. This reads the key columns of ``rows``
-    twice, to count and to sample them, and shuffles only the sample.
+    A group is hot from about ``hot_rows`` rows, by default half a shuffle partition. Hot rows get
+    ``_slice``, which never falls along a group's order. The slices are sampled anew in every query,
+    so store the rows before using their slices twice. ``rows`` is scanned several times.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
     total = rows.count()
-    if slice_rows is None:
-        slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        slice_rows = max(total // slices, MIN_SLICE_ROWS)
-    slice_rows = max(slice_rows, -(-total // MAX_SLICES))
-    if total <= slice_rows:
-        return None
-
-    key = F.struct(
-        sort_value([asc(name) for name in group_by], rows.schema).alias("owner"),
-        sort_value(order_by, rows.schema).alias("standing"),
-        sort_value(tie_break, rows.schema).alias("tie_break"),
-    )
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(key.alias("key")).sample(stride / slice_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy("key.owner").orderBy("key"))
-    chosen = sample.withColumn("place", place).where(f"place % {stride} = 0")
-    # As one JSON text, thousands of cuts become a literal in a single call to the JVM.
-    count, as_json = chosen.agg(F.count("*"), F.to_json(F.collect_list("key"))).first()
-    if count == 0:
-        return None
-    values = F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType))
-    return Cuts(key, F.sort_array(values), count)
+    limit = hot_rows or max(total // (2 * partitions), MIN_HOT_ROWS)
+    if total <= limit:
+        return rows, None
+    if group_by:
+        hot_groups = _hot_groups(rows, group_by, limit)
+        if hot_groups is None:
+            return rows, None
+        ordinary = not_matching(rows, hot_groups, group_by)
+        hot = matching(rows, hot_groups, group_by)
+    else:
+        ordinary, hot = rows.limit(0), rows
+
+    # The input partition spreads even identical rows, and unlike a random salt it survives a retry.
+    keys = [*map(column, group_by), *sort_orders(order_by), "_origin"]
+    ranged = hot.withColumn("_origin", F.spark_partition_id()).repartitionByRange(partitions, *keys)
+    return ordinary, ranged.drop("_origin").withColumn("_slice", F.spark_partition_id())
+
+
+def _hot_groups(rows: DataFrame, group_by: Sequence[str], limit: int) -> DataFrame | None:
+    """The groups of about ``limit`` rows or more: about two per shuffle partition at the most."""
+    needed = min(SAMPLES_ON_LIMIT, limit)
+    sample = rows.select(*map(column, group_by)).sample(needed / limit, seed=0)
+    sizes = sample.groupBy(*map(column, group_by)).agg(F.count("*").alias("_sampled"))
+    found = Observation()
+    groups = checkpoint(sizes.where(f"_sampled >= {needed}").observe(found, F.count("*").alias("n")))
+    return F.broadcast(groups) if found.get["n"] else None

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.sources.catalog import run_sql, save_table
-from lakeload.sources.delimited import DISTINCT_NULL, Delimited
+from lakeload.sources.delimited import Delimited
 from lakeload.sources.formats import Folder
 from lakeload.sources.tables import attach, load
 from lakeload.workspace import scratch_path
@@ -53,8 +53,7 @@ def name_counts_by_city(
         .agg(F.count("*").alias("customer_count"))
         .orderBy("customer_fname", "customer_city")
     )
-    text_format = Delimited(separator="|", null_string=DISTINCT_NULL)
-    folder = Folder(target or scratch_path(spark, "name_counts"), text_format)
+    folder = Folder(target or scratch_path(spark, "name_counts"), Delimited.lossless(separator="|"))
     return folder.write(counts).read(spark)
 
 

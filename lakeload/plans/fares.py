@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.numbers import amounts_as_doubles, exact_amount, is_finite
 from lakeload.functions.ordering import asc
 from lakeload.operators.graph import two_step_paths
-from lakeload.operators.ranking import rank_within, top_per_group
+from lakeload.operators.ranking import list_per_group, rank_within, top_per_group
 from lakeload.sources.catalog import save_table, scratch_database
 from lakeload.sources.tables import load
 from lakeload.workspace import materialize
@@ -60,6 +60,23 @@ FROM ({RANKED_FARES_SQL})
 """
 
 
+def route_fare_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's different offers as one text of ``flight:price`` entries, cheapest first."""
+    offers = materialize(usable_fares(load(spark, data_dir, "flight_legs")).distinct())
+    entry = F.concat_ws(":", F.ifnull("flight_number", F.lit("null")), exact_amount(offers.price))
+    return list_per_group(offers, ROUTE, CHEAPEST_FIRST, entry).toDF(*ROUTE, "offer_count", "offers")
+
+
+ROUTE_FARE_LISTS_SQL = f"""
+SELECT origin, dest, count(*) AS offer_count,
+       string_agg(
+           coalesce(flight_number, 'null') || ':' || price::DECIMAL(38, 2),
+           ',' ORDER BY price, flight_number NULLS LAST
+       ) AS offers
+FROM (SELECT DISTINCT * FROM ({USABLE_FARES_SQL})) GROUP BY 1, 2
+"""
+
+
 def approx_route_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's median and 90th percentile fare, estimated without sorting its legs."""
     quantiles = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)

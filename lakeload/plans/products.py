@@ -14,7 +14,7 @@ from lakeload.operators.cooccurrence import top_partners
 from lakeload.operators.ranking import rank_within, top_per_group
 from lakeload.sources.catalog import save_table
 from lakeload.sources.database import Database
-from lakeload.sources.delimited import DISTINCT_NULL, Delimited
+from lakeload.sources.delimited import Delimited
 from lakeload.sources.formats import Avro, Folder
 from lakeload.sources.tables import attach, load
 from lakeload.workspace import scratch_path
@@ -51,10 +51,10 @@ def publish_price_stats(database: Database, root: str, below: Decimal | int = 10
     return amounts_as_doubles(Folder(f"{root}/price_stats", Avro()).write(stats).read(spark))
 
 
-def with_departments(products: DataFrame, categories: DataFrame, departments: DataFrame) -> DataFrame:
-    """The products that have both a known category and a known department, joined to them."""
-    shelves = categories.join(departments, F.expr("category_department_id = department_id"))
-    return products.join(shelves, F.expr("product_category_id = category_id"))
+def with_departments(rows: DataFrame, categories: DataFrame, departments: DataFrame) -> DataFrame:
+    """The rows whose product has both a known category and a known department, joined to them."""
+    categorized = rows.join(categories, F.expr("product_category_id = category_id"))
+    return categorized.join(departments, F.expr("category_department_id = department_id"))
 
 
 def _price_ranks(spark: SparkSession, database: str) -> DataFrame:
@@ -123,9 +123,8 @@ def products_text_round_trip(
 ) -> DataFrame:
     """Write the catalog as text once per separator and read it back, with every value intact."""
     root = target or scratch_path(spark, "product_text")
-    lossless = {"null_string": DISTINCT_NULL, "null_other": DISTINCT_NULL}
     folders = [
-        Folder(f"{root}/{name}", Delimited(separator=separator, **lossless))
+        Folder(f"{root}/{name}", Delimited.lossless(separator=separator))
         for name, separator in SEPARATORS.items()
     ]
     copies = [

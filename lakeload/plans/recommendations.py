@@ -61,7 +61,8 @@ def _boost_rules(
     owned: DataFrame, buyers: DataFrame, on_offer: DataFrame, neighbours: int
 ) -> DataFrame:
     """By how much owning ``item`` raises the chance of buying ``product_id``."""
-    partners = top_partners(owned.toDF("basket", "item"), neighbours)
+    # Fewer shared buyers than this leave nothing once the caution is taken off.
+    partners = top_partners(owned.toDF("basket", "item"), neighbours, min_shared=CAUTION**2 + 1)
     return (
         partners.join(buyers.toDF("item", "buyers"), "item")
         .withColumnRenamed("partner", "product_id")

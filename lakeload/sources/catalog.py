@@ -1,5 +1,6 @@
 """Catalog databases and tables. These are data source tables, so no Hive support is needed."""
 
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,11 @@ from lakeload.sources import filesystem
 from lakeload.sources.formats import Avro, Parquet, TableFormat, WriteMode, avro_schema_of
 from lakeload.workspace import scratch_root, unique_name
 
+# An insert ignores the writer option of the same name and heeds only this session setting. The
+# lock keeps one thread from restoring the setting while another one still depends on it.
+DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+_overwrite_lock = threading.Lock()
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists; its tables go to ``location`` or to the warehouse."""
@@ -101,8 +107,7 @@ def insert_partitions(rows: DataFrame, name: str, partition_by: str) -> None:
     if _partition_columns(spark, name) != [partition_by]:
         raise ValueError(f"{name} is not partitioned by {partition_by} alone")
     in_table_order = rows.select([column(found) for found in spark.table(name).columns])
-    # An insert ignores the writer option of the same name and heeds only the session setting.
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with _overwrite_lock, session_settings(spark, DYNAMIC_OVERWRITE):
         in_table_order.write.insertInto(name, overwrite=True)
 
 

@@ -14,7 +14,7 @@ from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import types as T
 
 from lakeload.functions.names import resolve_name
 
@@ -53,11 +53,11 @@ class Database:
             columns = catalog.getColumns(*scope, name, "%")
             nullability = _fetch(columns, "TABLE_NAME", "COLUMN_NAME", "IS_NULLABLE")
         fields = [
-            StructField(found.name, found.dataType, (name, found.name, "NO") not in nullability)
+            T.StructField(found.name, found.dataType, (name, found.name, "NO") not in nullability)
             for found in self.read(self.quote(name)).schema
         ]
         key.sort(key=lambda part: int(part[0]))
-        return Table(self, name, StructType(fields), tuple(column for _, column in key))
+        return Table(self, name, T.StructType(fields), tuple(column for _, column in key))
 
     def read(self, relation: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """Scan a table with one query per predicate, or with a single query if there are none."""
@@ -121,7 +121,7 @@ class Table:
 
     database: Database
     name: str
-    schema: StructType
+    schema: T.StructType
     primary_key: tuple[str, ...]
 
     @property
@@ -129,7 +129,7 @@ class Table:
         """The table's name, quoted for the database."""
         return self.database.quote(self.name)
 
-    def field(self, name: str) -> StructField:
+    def field(self, name: str) -> T.StructField:
         """The column of this name, or ``ValueError`` if there is none."""
         return self.schema[resolve_name(name, self.schema.names, "column")]
 
@@ -170,6 +170,17 @@ def sql_literal(value: KeyValue) -> str:
     raise TypeError(f"a key must be a whole number, a decimal, a date or a time, not {value!r}")
 
 
+def parse_key(text: str | None, data_type: T.DataType) -> KeyValue | None:
+    """The key that ``text`` spells in a column of this type."""
+    if text is None:
+        return None
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        return datetime.datetime.fromisoformat(text)
+    if isinstance(data_type, T.DateType):
+        return datetime.date.fromisoformat(text)
+    return int(text) if isinstance(data_type, T.IntegralType) else Decimal(text)
+
+
 def _scope(connection: JavaObject) -> tuple[str | None, str | None]:
     return connection.getCatalog(), connection.getSchema()
 

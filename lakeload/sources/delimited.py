@@ -11,7 +11,7 @@ These readers trust their input and fail on a damaged record. For files from oth
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, get_args
+from typing import Literal, Self, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ DISTINCT_NULL = "\\N"
 # Characters other than letters and digits that occur in numbers, dates and timestamps.
 NUMBER_PUNCTUATION = "+-.: "
 
-# The Hadoop classes behind the codecs of a SequenceFile.
+# The Hadoop classes behind the pairs and the codecs of a SequenceFile.
+HADOOP_TEXT = "org.apache.hadoop.io.Text"
 HADOOP_CODECS = {
     "none": None,
     "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
@@ -57,7 +58,7 @@ class RecordFormat(FileFormat):
       shift the fields or break the record fails the write.
 
     A value that equals its column's null token reads back as null, unless the schema declares the
-    column not nullable. Use :data:`DISTINCT_NULL` to rule that out.
+    column not nullable. :meth:`lossless` rules that out.
     """
 
     embeds_schema = False
@@ -76,6 +77,12 @@ class RecordFormat(FileFormat):
         if self.protection not in get_args(Protection):
             raise ValueError(f"unknown protection {self.protection!r}")
 
+    @classmethod
+    def lossless(cls, **settings: str) -> Self:
+        """The variant from which every value reads back as it was, whatever text it holds."""
+        nulls = {"null_string": DISTINCT_NULL, "null_other": DISTINCT_NULL}
+        return cls(protection="escape", **nulls, **settings)
+
     def render(self, schema: StructType) -> Column:
         """The record for a row of ``schema``."""
         last = schema.fields[-1]
@@ -85,7 +92,7 @@ class RecordFormat(FileFormat):
     def parse(
         self, records: DataFrame, schema: StructType | None, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """Typed rows from the ``value`` column of ``records``, after the columns in ``keep``."""
+        """Typed rows from the ``value`` column of ``records``, then the columns in ``keep``."""
         if schema is None:
             raise ValueError(f"{type(self).__name__} files hold no schema; declare one")
         limit = len(schema) if self.protection == "none" else -1
@@ -96,7 +103,7 @@ class RecordFormat(FileFormat):
         return (
             records.withColumn("fields", computed_once(split))
             .where(F.assert_true(F.size(fields) == len(schema), misshapen).isNull())
-            .select(*keep, *values)
+            .select(*values, *keep)
         )
 
     def _render_field(self, field: StructField, is_last: bool) -> Column:
@@ -177,4 +184,11 @@ class SequenceFile(RecordFormat):
             raise ValueError("a SequenceFile can only be written to a new folder")
         key = self.render(rows.schema[:1])
         pairs = rows.select(key.alias("key"), self.render(rows.schema).alias("value"))
-        pairs.rdd.map(tuple).saveAsSequenceFile(path, HADOOP_CODECS[self.codec])
+        # With the classes named, Spark needs no first pair to tell them from, so no rows are fine.
+        pairs.rdd.map(tuple).saveAsHadoopFile(
+            path,
+            "org.apache.hadoop.mapred.SequenceFileOutputFormat",
+            keyClass=HADOOP_TEXT,
+            valueClass=HADOOP_TEXT,
+            compressionCodecClass=HADOOP_CODECS[self.codec],
+        )

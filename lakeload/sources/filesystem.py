@@ -19,6 +19,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application has just made removed when it ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system's scheme."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from typing import ClassVar, Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakeload.functions.dates import with_epoch_millis
 from lakeload.sources import filesystem
@@ -164,11 +164,24 @@ class Folder:
         """The rows that the folder holds."""
         return self.format.read(spark, self.path, self.schema)
 
-    def write(self, rows: DataFrame, mode: WriteMode = "errorifexists") -> "Folder":
-        """Store ``rows`` and return this folder with the schema they were stored under."""
+    def write(
+        self, rows: DataFrame, mode: WriteMode = "errorifexists", origin: StructType | None = None
+    ) -> "Folder":
+        """Store ``rows`` and return this folder with the schema they were stored under.
+
+        Spark's scans forget which columns can't be null. Pass the schema that the rows came from as
+        ``origin`` to keep that, so that a key which looks like a null token is read as a key.
+        """
         stored = self.format.as_stored(rows)
         self.format.write(stored, self.path, mode)
-        return replace(self, schema=stored.schema)
+        mandatory = {field.name for field in origin or () if not field.nullable}
+        fields = [StructField(f.name, f.dataType, f.name not in mandatory) for f in stored.schema]
+        return replace(self, schema=StructType(fields))
+
+    def assuming(self, schema: StructType) -> "Folder":
+        """This folder with ``schema``, unless it has one already or its files embed one."""
+        known = self.schema is not None or self.format.embeds_schema
+        return self if known else replace(self, schema=schema)
 
     def child(self, name: str) -> "Folder":
         """The folder ``name`` inside this one, stored the same way."""

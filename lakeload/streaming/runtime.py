@@ -64,7 +64,13 @@ def start_updates(
     number it has seen. A replay after a failure therefore changes nothing. ``apply_batch`` takes
     the place of the plain upsert where a batch needs more work.
     """
-    write = apply_batch or table.upsert
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        if not table.upsert(batch, number):
+            # Spark advances a job's state only as the micro-batch is computed.
+            batch.write.save(format="noop", mode="overwrite")
+
+    write = apply_batch or upsert
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write(batch, batch_id + 1)
     )

@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeload.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,9 +49,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch Parquet table and return a scan of it.
 
     Unlike a checkpoint, the table has a measured size and prunable columns, so Spark broadcasts it
-    in a join exactly when it is small enough.
+    in a join exactly when it is small enough. It is removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
