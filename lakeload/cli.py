@@ -128,7 +128,9 @@ def import_query(spark: SparkSession, arguments: Arguments) -> None:
 def import_all(spark: SparkSession, arguments: Arguments) -> None:
     """Land every table in a folder of its own."""
     database, root = _database(spark, arguments), Folder(arguments.target, arguments.to)
-    tables = imports.import_all_tables(database, root, exclude=arguments.exclude, mode=arguments.mode)
+    tables = imports.import_all_tables(
+        database, root, exclude=arguments.exclude, mode=arguments.mode
+    )
     for name, landed in tables.items():
         print(f"imported {landed.row_count} rows of {name}")
 

@@ -27,7 +27,7 @@ ANY_TABLE = Split(fall_back_to_one=True)
 
 @dataclass(frozen=True)
 class Landed:
-    """What an import wrote: the folder with its schema, the rows, and the key ranges they came in."""
+    """What an import wrote: the folder with its schema, and how many rows and key ranges."""
 
     folder: Folder
     row_count: int

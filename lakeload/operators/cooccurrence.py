@@ -67,10 +67,12 @@ def top_partners(
     contenders = contenders.select("item", "partner", "in_ordinary", "in_giants")
     if giants:
         contenders = contenders.unionByName(_leaders_in_giants(masks, len(giants), k))
-    totals = contenders.groupBy("item", "partner").agg(
-        F.expr("sum(in_ordinary) + max(in_giants) AS shared")
+    totals = (
+        contenders.groupBy("item", "partner")
+        .agg(F.expr("sum(in_ordinary) + max(in_giants) AS shared"))
+        .where(F.col("shared") >= min_shared)
     )
-    return top_per_group(totals.where(totals.shared >= min_shared), ["item"], MOST_SHARED, k, "place")
+    return top_per_group(totals, ["item"], MOST_SHARED, k, "place")
 
 
 def _tiles(entries: DataFrame, oversize: DataFrame, basket_limit: int) -> DataFrame:
@@ -103,7 +105,7 @@ def _hot_items(entries: DataFrame) -> DataFrame:
 
 
 def _count_partners(tiles: DataFrame, hot_items: DataFrame) -> DataFrame:
-    """``in_ordinary``, the baskets shared per item, partner and ``salt``, which only hot items get."""
+    """Shared baskets per item, partner and ``salt``, which is null unless the item is hot."""
     stripes = (
         tiles.selectExpr("basket", "explode(items) AS item", "partners")
         .join(hot_items, "item", "left")

@@ -21,7 +21,7 @@ PASSES_BEFORE_SHORTCUTS = 5
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The cheapest path from a node of ``sources`` to each node it reaches; no cost may be negative.
+    """The cheapest path to each node that ``sources`` reach; no cost may be negative.
 
     Returns ``node``, ``source``, ``cost`` and ``steps``, the fewest edges among the cheapest paths.
     A node that several sources reach is reported for the least of them.

@@ -17,7 +17,7 @@ from lakeload.session import shuffle_partitions
 from lakeload.workspace import checkpoint
 
 # One task sorts a group of this size faster than it could be sliced.
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 20_000
 
 # How many rows of the sample a group just on the limit is expected to have.
 SAMPLES_ON_LIMIT = 100
@@ -61,5 +61,6 @@ def _hot_groups(rows: DataFrame, group_by: Sequence[str], limit: int) -> DataFra
     sample = rows.select(*map(column, group_by)).sample(needed / limit, seed=0)
     sizes = sample.groupBy(*map(column, group_by)).agg(F.count("*").alias("_sampled"))
     found = Observation()
-    groups = checkpoint(sizes.where(f"_sampled >= {needed}").observe(found, F.count("*").alias("n")))
-    return F.broadcast(groups) if found.get["n"] else None
+    hot = sizes.where(F.col("_sampled") >= needed)
+    groups = checkpoint(hot.observe(found, F.count("*").alias("groups")))
+    return F.broadcast(groups) if found.get["groups"] else None

@@ -17,7 +17,7 @@ from lakeload.sources.catalog import in_partitions, replace_rows, scratch_databa
 from lakeload.sources.formats import Parquet
 from lakeload.sources.keyed_table import KeyedTable
 from lakeload.sources.tables import INT, ORDERS, extended, load
-from lakeload.workspace import materialize, scratch_path
+from lakeload.workspace import checkpoint, materialize, scratch_path
 
 
 def _changed_orders(changes: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def refresh_daily_revenue(
     Only the days that a changed order has ever been on are computed again, from the lines of those
     days' orders. Their report rows are replaced, so a group that lost its last order disappears.
     """
-    changed = materialize(_changed_orders(changes))
+    changed = _changed_orders(changes)
     left_from = snapshot.join(changed, "order_id", "left_semi").select("order_date")
     visited = left_from.union(changes.select("order_date"))
     days = materialize(visited.selectExpr("date(order_date) AS order_date").dropna().distinct())
@@ -102,8 +102,9 @@ def refresh_daily_revenue(
         .where("order_status IS NOT NULL")
         .join(days, "order_date", "left_semi")
     )
-    their_lines = items.join(orders, F.expr("order_item_order_id = order_id"), "left_semi")
-    fresh = materialize(with_month(daily_revenue(orders, their_lines)))
+    wanted = orders.selectExpr("order_id AS order_item_order_id")
+    their_lines = join_splittable(items, wanted, wanted.columns, "left_semi")
+    fresh = checkpoint(with_month(daily_revenue(orders, their_lines)))
     replace_rows(table, "order_month", days, fresh)
 
 

@@ -64,7 +64,8 @@ def route_fare_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's different offers as one text of ``flight:price`` entries, cheapest first."""
     offers = materialize(usable_fares(load(spark, data_dir, "flight_legs")).distinct())
     entry = F.concat_ws(":", F.ifnull("flight_number", F.lit("null")), exact_amount(offers.price))
-    return list_per_group(offers, ROUTE, CHEAPEST_FIRST, entry).toDF(*ROUTE, "offer_count", "offers")
+    lists = list_per_group(offers, ROUTE, CHEAPEST_FIRST, entry)
+    return lists.toDF(*ROUTE, "offer_count", "offers")
 
 
 ROUTE_FARE_LISTS_SQL = f"""

@@ -36,7 +36,9 @@ def list_pending_orders(
     order_fields = schema_of("order_id", order_date=TEXT, order_customer_id=LONG, order_status=TEXT)
     customer_layout = replace(LAYOUTS["customers"], schema=customer_fields, **LEADING_FIELDS)
     order_layout = replace(LAYOUTS["orders"], schema=order_fields, **LEADING_FIELDS)
-    customers = read_raw_text(spark, customers_path, customer_layout, f"{root}/quarantine/customers")
+    customers = read_raw_text(
+        spark, customers_path, customer_layout, f"{root}/quarantine/customers"
+    )
     orders = read_raw_text(spark, orders_path, order_layout, f"{root}/quarantine/orders")
 
     listed = Observation()

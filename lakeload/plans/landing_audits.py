@@ -19,6 +19,9 @@ MIRRORED_TABLES = {
     "products": "products_replica",
 }
 
+# The number of tasks that the copies of one line are spread over.
+COPY_SALTS = 256
+
 SPLIT_LINES_SQL = """
 SELECT *, string_split(line, separator) AS fields
 FROM landed_lines LEFT JOIN (
@@ -123,13 +126,20 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """``lines`` with a ``verdict``: unknown_folder, empty, field_count, bad_id, repeated or ok.
 
     A line is repeated if the same text comes earlier in its folder. An aggregate finds the texts
-    that occur more than once, and only those are joined back, so a flood of copies is never sorted.
+    that occur more than once, and only those are joined back, salted, so a flood of copies neither
+    gets sorted nor meets in one task.
     """
     place = F.struct("file_name", "line_no")
+    salted = lines.withColumn("salt", F.pmod(F.hash(place), COPY_SALTS))
     copies = materialize(
-        lines.groupBy("folder", "line")
-        .agg(F.min(place).alias("original"), F.count("*").alias("copies"))
+        salted.groupBy("folder", "line")
+        .agg(
+            F.min(place).alias("original"),
+            F.count("*").alias("copies"),
+            F.collect_set("salt").alias("salts"),
+        )
         .where("copies > 1")
+        .selectExpr("folder", "line", "explode(salts) AS salt", "original")
     )
     width = _by_folder({name: F.lit(len(layout.schema)) for name, layout in LAYOUTS.items()})
     verdict = (
@@ -141,7 +151,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lines.join(copies, ["folder", "line"], "left")
+        salted.join(copies, ["folder", "line", "salt"], "left")
         .withColumn("fields", computed_once(_fields()))
         .select(*lines.columns, verdict.alias("verdict"))
     )

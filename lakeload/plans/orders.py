@@ -48,7 +48,9 @@ def latest_landed_orders(spark: SparkSession, path: str, table: str, schema_file
     return orders_on_top_day(spark.table(table), "date").drop("day_orders")
 
 
-def publish_by_month(orders: DataFrame, table: str, table_format: TableFormat = Avro()) -> DataFrame:
+def publish_by_month(
+    orders: DataFrame, table: str, table_format: TableFormat = Avro()
+) -> DataFrame:
     """Load ``orders`` into a catalog table partitioned by month, and return a scan of it.
 
     Each month in the data replaces that month of the table, so a repeated load adds no rows.

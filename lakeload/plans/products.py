@@ -46,21 +46,21 @@ def price_stats(products: DataFrame, below: Decimal | int = 100) -> DataFrame:
 def publish_price_stats(database: Database, root: str, below: Decimal | int = 100) -> DataFrame:
     """Import the products as pipe-separated text and store their :func:`price_stats` as Avro."""
     spark = database.spark
-    landed = import_table(database, "products", Folder(f"{root}/products", Delimited(separator="|")))
+    landed = import_table(
+        database, "products", Folder(f"{root}/products", Delimited(separator="|"))
+    )
     stats = price_stats(landed.folder.read(spark), below)
     return amounts_as_doubles(Folder(f"{root}/price_stats", Avro()).write(stats).read(spark))
 
 
-def with_departments(rows: DataFrame, categories: DataFrame, departments: DataFrame) -> DataFrame:
-    """The rows whose product has both a known category and a known department, joined to them."""
-    categorized = rows.join(categories, F.expr("product_category_id = category_id"))
-    return categorized.join(departments, F.expr("category_department_id = department_id"))
-
-
 def _price_ranks(spark: SparkSession, database: str) -> DataFrame:
-    products = with_departments(*[spark.table(f"{database}.{name}") for name in HIERARCHY])
+    products, categories, departments = (spark.table(f"{database}.{name}") for name in HIERARCHY)
+    shelves = categories.join(
+        departments, F.expr("category_department_id = department_id"), "left_semi"
+    ).selectExpr("category_id AS product_category_id", "category_department_id AS department_id")
+    shelved = products.join(shelves, "product_category_id")
     return rank_within(
-        products.select("product_id", "product_name", "product_price", "department_id"),
+        shelved.select("product_id", "product_name", "product_price", "department_id"),
         ["department_id"],
         [asc("product_price")],
         [asc("product_id")],

@@ -22,6 +22,9 @@ from lakeload.workspace import materialize
 # A count of shared buyers is lowered by this many standard deviations, so chance gives no boost.
 CAUTION = 2
 
+# Boosts are added as whole multiples of one over this, so that the order of rows doesn't matter.
+BOOST_SCALE = 10**8
+
 # The popularity list is handed out in pages of this many products.
 PAGE_SIZE = 16
 
@@ -45,11 +48,11 @@ def recommend(
     )
     rules = materialize(_boost_rules(owned, buyers, on_offer, neighbours))
     boosted = owned.toDF("customer_id", "item").join(rules, "item").drop("item")
-    popular = _popular_enough(owned, customers, on_offer, k).withColumn("boost", F.lit(0.0))
+    popular = _popular_enough(owned, customers, on_offer, k).withColumn("boost", F.lit(0))
     scores = (
         boosted.unionByName(popular)
         .groupBy("customer_id", "product_id")
-        .agg(F.expr("max(popularity) + double(sum(boost::decimal(8, 8))) AS score"))
+        .agg(F.expr(f"max(popularity) + sum(boost) / {BOOST_SCALE} AS score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     order = [desc("score"), asc("product_id")]
@@ -69,18 +72,24 @@ def _boost_rules(
         .join(on_offer, "product_id")
         .withColumn("boost", F.expr(f"(shared - {CAUTION} * sqrt(shared)) / buyers - popularity"))
         .where("boost > 0")
-        .select("item", "product_id", "popularity", "boost")
+        .selectExpr(
+            "item", "product_id", "popularity", f"bigint(rint(boost * {BOOST_SCALE})) boost"
+        )
     )
 
 
-def _popular_enough(owned: DataFrame, customers: DataFrame, on_offer: DataFrame, k: int) -> DataFrame:
+def _popular_enough(
+    owned: DataFrame, customers: DataFrame, on_offer: DataFrame, k: int
+) -> DataFrame:
     """For each customer, enough of the most popular products to include ``k`` they don't own.
 
     The first page does for most. Whoever owns too much of it gets as many further products as they
     own in all, so the rows stay proportional to the purchases.
     """
     ranked = rank_within(on_offer, [], [desc("popularity")], [asc("product_id")], position="place")
-    pages = materialize(ranked.selectExpr(*on_offer.columns, f"(place - 1) div {PAGE_SIZE} AS page"))
+    pages = materialize(
+        ranked.selectExpr(*on_offer.columns, f"(place - 1) div {PAGE_SIZE} AS page")
+    )
     first_page = F.broadcast(pages.where("page = 0"))
     holdings = (
         owned.join(first_page, "product_id", "left")

@@ -58,7 +58,7 @@ def _word_weights(examples: DataFrame) -> DataFrame:
 
 
 def predict_sentiment(examples: DataFrame, products: DataFrame) -> DataFrame:
-    """``products`` with the ``predicted_sentiment`` of a model learnt from labelled ``examples``."""
+    """``products`` with the ``predicted_sentiment`` of a model learnt from ``examples``."""
     evidence = (
         join_splittable(_words(products, "product_id"), _word_weights(examples), ["word"])
         .groupBy("product_id")
@@ -98,10 +98,12 @@ def product_sentiment_model(
     )
     products = load(spark, data_dir, "products_replica").withColumn("role", role)
     quality = Observation()
+    is_test = F.col("role") == "test"
+    is_right = F.expr("int(predicted_sentiment = product_sentiment)")
     predictions = predict_sentiment(products.where("role = 'train'"), products).observe(
         quality,
-        F.expr("count_if(role = 'test') AS test_rows"),
-        F.expr("avg(if(role = 'test', int(predicted_sentiment = product_sentiment), null)) accuracy"),
+        F.count_if(is_test).alias("test_rows"),
+        F.avg(F.when(is_test, is_right)).alias("accuracy"),
     )
     folder = Folder(f"{root}/predictions")
     saved = folder.write(predictions.select("product_id", "role", "predicted_sentiment"))

@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.executorEnv.TZ": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -33,7 +34,19 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    run_jvm_in_utc(spark)
+    return spark
+
+
+def run_jvm_in_utc(spark: SparkSession) -> None:
+    """Make UTC the default zone of the application's JVM.
+
+    JDBC hands timestamps over in that zone, not in the session's. In any other zone, Spark shifts
+    the timestamps of most databases by its offset.
+    """
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("UTC"))
 
 
 @contextmanager

@@ -101,7 +101,7 @@ def overwrite_partitions(
 
 
 def insert_partitions(rows: DataFrame, name: str, partition_by: str) -> None:
-    """Replace the partitions of an existing table for which ``rows`` has data, without a shuffle."""
+    """Replace those of an existing table's partitions that ``rows`` fill, without a shuffle."""
     spark = rows.sparkSession
     # An overwrite of a table that is partitioned otherwise would wipe unrelated rows.
     if _partition_columns(spark, name) != [partition_by]:

@@ -1,8 +1,8 @@
 """A relational database reached over JDBC.
 
 Rows always travel through Spark's JDBC source, between the database and the executors. Catalog
-lookups and set-based statements, which that source doesn't offer, use a short-lived connection of
-the application's own JVM.
+lookups, key bounds and set-based statements use a short-lived connection of the application's own
+JVM. All JVMs must run in UTC, which :func:`lakeload.session.build_session` sees to.
 """
 
 import datetime
@@ -13,7 +13,7 @@ from decimal import Decimal
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeload.functions.names import resolve_name
@@ -68,10 +68,20 @@ class Database:
         """The result of a query that the database evaluates; only that result is transferred."""
         return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self._options)
 
-    def write(self, rows: DataFrame, relation: str, mode: str, writers: int) -> None:
+    def first_row(self, sql: str) -> tuple[str | None, ...]:
+        """The first row of a query as text, without a Spark job; empty if there is no row."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            runner.setMaxRows(1)
+            result = runner.executeQuery(sql)
+            rows = _fetch(result, *range(1, result.getMetaData().getColumnCount() + 1))
+        return rows[0] if rows else ()
+
+    def write(
+        self, rows: DataFrame, relation: str, mode: str, writers: int, **options: str
+    ) -> None:
         """Insert ``rows`` from the executors, in one transaction for each of up to ``writers``."""
-        options = {**self._options, "numPartitions": str(min(writers, self.max_connections))}
-        rows.write.jdbc(self.url, relation, mode, options)
+        limited = rows.coalesce(min(writers, self.max_connections))
+        limited.write.jdbc(self.url, relation, mode, {**self._options, **options})
 
     def execute(self, *statements: str) -> list[int]:
         """Run statements in one transaction and return the number of rows that each changed."""
@@ -139,17 +149,27 @@ class Table:
 
     def count(self, where: str | None = None) -> int:
         """The number of rows, counted by the database."""
-        return int(self._summary("COUNT(*) AS row_total", where)[0])
+        return int(self._summary("COUNT(*)", where)[0])
+
+    def greatest(self, name: str, where: str | None = None) -> KeyValue | None:
+        """The greatest value of a column, or ``None`` if it holds no value."""
+        [high] = self._summary(f"MAX({self.sql_column(name)})", where)
+        return parse_key(high, self.field(name).dataType)
 
     def bounds(self, name: str, where: str | None = None) -> tuple[KeyValue, KeyValue] | None:
         """The smallest and greatest value of a column, or ``None`` if it holds no value."""
-        key = self.sql_column(name)
-        low, high = self._summary(f"MIN({key}) AS low_key, MAX({key}) AS high_key", where)
-        return None if low is None else (low, high)
+        key, sql_key = self.field(name), self.sql_column(name)
+        if key.name in self.primary_key[:1]:
+            # Asked apart, each is one step in the index; asked together, some databases scan.
+            ends = self._summary(f"MIN({sql_key})", where) + self._summary(f"MAX({sql_key})", where)
+        else:
+            ends = self._summary(f"MIN({sql_key}), MAX({sql_key})", where)
+        low, high = (parse_key(end, key.dataType) for end in ends)
+        return None if None in ends else (low, high)
 
-    def _summary(self, aggregates: str, where: str | None) -> Row:
+    def _summary(self, aggregates: str, where: str | None) -> tuple[str | None, ...]:
         sql = f"SELECT {aggregates} FROM {self.sql_name} WHERE {all_of(where)}"
-        return self.database.query(sql).first()
+        return self.database.first_row(sql)
 
 
 def all_of(*conditions: str | None) -> str:
@@ -185,7 +205,7 @@ def _scope(connection: JavaObject) -> tuple[str | None, str | None]:
     return connection.getCatalog(), connection.getSchema()
 
 
-def _fetch(result: JavaObject, *columns: str) -> list[tuple[str, ...]]:
+def _fetch(result: JavaObject, *columns: str | int) -> list[tuple[str | None, ...]]:
     rows = []
     with closing(result):
         while result.next():

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions.names import column
-from lakeload.sources.database import KeyValue, Table, all_of, sql_literal
+from lakeload.sources.database import KeyValue, Table, all_of, parse_key, sql_literal
 
 TIMESTAMP_TYPES = (T.TimestampNTZType, T.TimestampType)
 SPLITTABLE_TYPES = (T.IntegralType, T.DecimalType, T.DateType, *TIMESTAMP_TYPES)
@@ -104,7 +104,7 @@ def extract(
         ranges, range_count, predicates = [KeyRange()], 1, [all_of(where)]
     else:
         sql_key = table.sql_column(key.name)
-        bounds = _given_bounds(table, split)
+        bounds = _given_bounds(table, key, split)
         if bounds:
             low, high = map(sql_literal, bounds)
             where = all_of(where, f"{sql_key} BETWEEN {low} AND {high}")
@@ -144,17 +144,21 @@ def _split_key(table: Table, split: Split) -> T.StructField | None:
             )
         return None
     if split.max_width and not isinstance(key.dataType, (T.IntegralType, T.DateType)):
-        raise ValueError(f"a width limit needs an integer or date column, and {key.name} is neither")
+        raise ValueError(
+            f"a width limit needs an integer or date column, and {key.name} is neither"
+        )
     return key if needs_key or split.readers > 1 else None
 
 
-def _given_bounds(table: Table, split: Split) -> tuple[KeyValue, KeyValue] | None:
+def _given_bounds(
+    table: Table, key: T.StructField, split: Split
+) -> tuple[KeyValue, KeyValue] | None:
     if split.boundary_query is None:
         return split.bounds
-    row = table.database.query(split.boundary_query).first()
-    if row is None or len(row) != 2 or None in tuple(row):
+    ends = table.database.first_row(split.boundary_query)
+    if len(ends) != 2 or None in ends:
         raise ValueError("a boundary query must return the smallest and the greatest key to read")
-    return row[0], row[1]
+    return parse_key(ends[0], key.dataType), parse_key(ends[1], key.dataType)
 
 
 def _key_ranges(

@@ -34,7 +34,9 @@ DAILY_REVENUE = schema_of(
     total_lines=LONG,
     total_orders=LONG,
 )
-DAILY_CHANGES = schema_of(change_day=DAY, order_status=TEXT, change_count=LONG, last_modified=MOMENT)
+DAILY_CHANGES = schema_of(
+    change_day=DAY, order_status=TEXT, change_count=LONG, last_modified=MOMENT
+)
 
 
 def track_daily_revenue(

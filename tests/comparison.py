@@ -44,7 +44,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
-    """Assert that ``frame`` holds exactly these rows, in any order and up to rounding of doubles."""
+    """Assert that ``frame`` holds these rows, in any order and up to rounding of doubles."""
     found = sorted(rows_of(frame), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for got, want in zip(found, wanted):
@@ -62,17 +62,22 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         assert_rows(frame, result.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of ``frame`` as it stands."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return the physical plan that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(frame).split("== Initial Plan ==")[0]
 
 
-def _sort_key(row: tuple) -> tuple[str, list[float]]:
+def _sort_key(row: tuple) -> tuple[str, list[tuple]]:
     """Orders by the exact values first, so that rounding differences can't reorder rows."""
     exact = [0.0 if isinstance(value, float) else value for value in row]
     doubles = [value for value in row if isinstance(value, float)]
-    return repr(exact), [(math.isnan(value), 0 if math.isnan(value) else value) for value in doubles]
+    return repr(exact), [(1, 0) if math.isnan(value) else (0, value) for value in doubles]
 
 
 def _same_value(got: object, want: object) -> bool:

@@ -16,7 +16,7 @@ from lakeload.sources.tables import SCHEMAS, table_path
 AWKWARD_TEXTS = [
     None, "", " ", "null", "NA", "NOT-AVAILABLE", "-1", "\\N", "\\", "\\n", "\\054", "a,b", "a|b",
     "a*b", "a^b", "a\tb", "a\nb", "a\r\nb", "\r", '"', '54" hoop', "it's", " padded ", "#first",
-    "café", "café", "\U0001f6d2", "Ａ", "﻿marked", "\x00", "\x01", "{x}",
+    "caf\u00e9", "cafe\u0301", "\U0001f6d2", "\uff21", "\ufeffmarked", "\x00", "\x01", "{x}",
 ]
 MOMENTS = [
     None,
@@ -37,7 +37,7 @@ STATUSES = [
     None, "", " ", "null", "PENDING", "PENDING ", " PENDING", "pending", "REFUND_PENDING",
     "HELD, CALL", "a\tb", "two\nlines", 'say "when"', "back\\slash", "\\N",
 ]
-AIRPORTS = [None, "", "AAA", "AAA ", "aaa", "BBB", "C,C", "Ａ", "\U0001f6eb"]
+AIRPORTS = [None, "", "AAA", "AAA ", "aaa", "BBB", "C,C", "\uff21", "\U0001f6eb"]
 FARES = [None, float("nan"), float("inf"), -float("inf"), -5.0, 0.0, 0.01, 0.1, 0.2, 0.3, 99.99]
 
 
@@ -57,7 +57,9 @@ def null_tables() -> dict[str, list[tuple]]:
         name: [(key, *[None] * (len(schema) - 1)) for key in (1, 2, 3)]
         for name, schema in SCHEMAS.items()
     }
-    tables["order_changes"] = [(key, None, None, None, datetime(2014, 1, 1), 1) for key in (3, 4, 4)]
+    tables["order_changes"] = [
+        (key, None, None, None, datetime(2014, 1, 1), 1) for key in (3, 4, 4)
+    ]
     tables["landed_lines"] = [("empty.txt", line_no, "orders", "") for line_no in (1, 2, 3)]
     tables["flight_legs"] = [(None,) * 5] * 3
     return tables
@@ -94,7 +96,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return key, owner, sold, pick([None, -2, 0, 1, 2, 3, 10]), pick(AMOUNTS), pick(AMOUNTS)
 
     def leg() -> tuple:
-        number = pick([None, "", "A", "AA1", "AA2", "aa1", " AA", "\U0001f6ebＡ1", "BB1", "BB2"])
+        number = pick(
+            [None, "", "A", "AA1", "AA2", "aa1", " AA", "\U0001f6eb\uff211", "BB1", "BB2"]
+        )
         return number, pick(AIRPORTS), pick(AIRPORTS), pick([None, -5, 0, 750, 1500]), pick(FARES)
 
     replica = [reviewed(key) for key in product_ids]
@@ -128,15 +132,19 @@ def _damaged_lines(rng: random.Random) -> list[tuple]:
 
     ids = mostly(
         ["1", "2", "02", "3", "9" * 18],
-        ["", "null", "-1", "-5", "+1", " 1", "1 ", "1.0", "1 ", "١", "9" * 19, "id"],
+        ["", "null", "-1", "-5", "+1", " 1", "1 ", "1.0", "1\u2028", "\u0661", "9" * 19, "id"],
+    )
+    texts = mostly(
+        ["", "null", "NOT-AVAILABLE", "Brownsville", "PENDING", '"', "\\", " x "], [",|^\t"]
     )
-    texts = mostly(["", "null", "NOT-AVAILABLE", "Brownsville", "PENDING", '"', "\\", " x "], [",|^\t"])
     dates = mostly(
         ["null", "2013-07-25 00:00:00.000", "0001-01-01 23:59:59.999", "2013-03-10 02:30:00.000"],
         ["", "0000-01-01 00:00:00.000", "2013-02-30 00:00:00.000", "2013-07-25 24:00:00.000",
          "2013-07-25 00:00:60.000", "2013-07-25 00:00:00", "2013-7-25 00:00:00.000"],
     )
-    prices = mostly(["-1", "-1.00", "0.50", "007.10"], ["", "1", ".50", "1.5", "1e2", "9" * 17 + ".00"])
+    prices = mostly(
+        ["-1", "-1.00", "0.50", "007.10"], ["", "1", ".50", "1.5", "1e2", "9" * 17 + ".00"]
+    )
     grades = mostly(["-1", "-01", "5", "9" * 9], ["", "9" * 10, "five"])
     layouts = {
         "orders": (",", [ids, dates, ids, texts]),
@@ -152,5 +160,7 @@ def _damaged_lines(rng: random.Random) -> list[tuple]:
         lines = [separator.join(rng.choice(values) for values in choices) for _ in range(150)]
         lines += ["", "", separator, *lines[:30], *[line[: len(line) // 2] for line in lines[:15]]]
         rng.shuffle(lines)
-        rows += [(f"{folder}-{n % 3}.txt", n // 3 + 1, folder, line) for n, line in enumerate(lines)]
+        rows += [
+            (f"{folder}-{n % 3}.txt", n // 3 + 1, folder, line) for n, line in enumerate(lines)
+        ]
     return rows

@@ -32,7 +32,8 @@ def test_an_external_table_reads_files_in_place_and_leaves_them(spark, tmp_path,
     landed = Folder(f"{tmp_path}/orders", Avro()).write(orders)
     schema_file = tmp_path / "schemas/orders.avsc"
     assert_rows(latest_landed_orders(spark, landed.path, table, str(schema_file)), rows[3:5])
-    assert [field["name"] for field in json.loads(schema_file.read_text())["fields"]] == orders.columns
+    fields = json.loads(schema_file.read_text())["fields"]
+    assert [field["name"] for field in fields] == orders.columns
     assert all(landed.path in path for path in spark.table(table).inputFiles())
     spark.sql(f"DROP TABLE {table}")
     assert_rows(landed.read(spark), rows)
@@ -65,7 +66,9 @@ def test_a_refresh_empties_deserted_months_and_spares_the_others(spark, table):
     orders = [(1, JUNE, 7, "A"), (2, JULY, 7, "A"), (3, None, 7, "A")]
     publish_by_month(spark.createDataFrame(orders, ORDERS), table)
     untouched = files_of(spark, table, "2013-06")
-    moves = spark.createDataFrame([(key, AUGUST, 7, None, AUGUST, 1) for key in (2, 3)], ORDER_CHANGES)
+    moves = spark.createDataFrame(
+        [(key, AUGUST, 7, None, AUGUST, 1) for key in (2, 3)], ORDER_CHANGES
+    )
     expected = [(*orders[0], "2013-06"), *[(key, AUGUST, 7, None, "2013-08") for key in (2, 3)]]
     for months in ({"2013-07", "2013-08", None}, {"2013-08"}):
         assert set(changes.refresh_months(table, moves)) == months
@@ -81,7 +84,11 @@ def test_stored_results_follow_a_growing_feed(spark, tmp_path):
     feed = [(2, AUGUST, 7, "B", AUGUST, 1), (2, JULY.replace(day=9), 7, "C", AUGUST, 2)]
     database = scratch_database(spark)
     jobs = [
-        (changes.revenue_incremental_refresh, f"{database}.revenue", changes.REVENUE_INCREMENTAL_REFRESH_SQL),
+        (
+            changes.revenue_incremental_refresh,
+            f"{database}.revenue",
+            changes.REVENUE_INCREMENTAL_REFRESH_SQL,
+        ),
         (changes.order_changes_merge, f"{tmp_path}/merged", changes.ORDER_CHANGES_MERGE_SQL),
     ]
     june_files = set()

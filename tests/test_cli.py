@@ -14,7 +14,7 @@ GOODS = [(1, "a|b"), (2, None), (3, "")]
 
 @pytest.fixture
 def lakeload(database, tmp_path, capsys):
-    """Runs a command, in which DB is the connection and DIR a scratch folder; returns its output."""
+    """Runs a command, with DB for the connection and DIR for a folder; returns its output."""
     create(database, "goods", "id BIGINT PRIMARY KEY, name VARCHAR(9)", GOODS)
     # The credentials are made up for the test.
     (tmp_path / "db.properties").write_text("# shop\nuser = app\npassword = made=up\n")
@@ -29,8 +29,9 @@ def lakeload(database, tmp_path, capsys):
 
 
 def test_formats_are_spelled_as_a_name_and_settings():
-    assert parse_format(r"text separator=\t null_string=\N") == Delimited(separator="\t", null_string="\\N")
-    assert parse_format("avro epoch_millis=true codec=none") == Avro(epoch_millis=True, codec="none")
+    text, avro = Delimited(separator="\t", null_string="\\N"), Avro(epoch_millis=True, codec="none")
+    assert parse_format(r"text separator=\t null_string=\N") == text
+    assert parse_format("avro epoch_millis=true codec=none") == avro
 
 
 @pytest.mark.parametrize("spelling", ["xml", "text colour=red", "text codec=zip", "avro snappy"])
@@ -43,10 +44,14 @@ def test_import_merge_convert_and_export(database, lakeload):
     text, schema = "'text separator=|'", "--schema 'id long, name string'"
     assert lakeload("tables DB") == "GOODS"
     for name, where in [("old", "id <= 2"), ("new", "id >= 2")]:
-        output = lakeload(f"import DB --table goods --where '{where}' --target DIR/{name} --to {text}")
+        output = lakeload(
+            f"import DB --table goods --where '{where}' --target DIR/{name} --to {text}"
+        )
         assert output == "imported 2 rows"
     lakeload(f"reconcile DB --table goods --source DIR/old --format {text}", status=1)
-    lakeload(f"merge --onto DIR/old --source DIR/new --format {text} {schema} --key id --target DIR/all")
+    lakeload(
+        f"merge --onto DIR/old --source DIR/new --format {text} {schema} --key id --target DIR/all"
+    )
     lakeload("convert --source DIR/all --target DIR/avro --to avro")
     lakeload("reconcile DB --table goods --source DIR/avro --format avro")
     create(database, "copies", "id BIGINT PRIMARY KEY, name VARCHAR(9)", [(1, "stale")])
@@ -55,7 +60,8 @@ def test_import_merge_convert_and_export(database, lakeload):
 
 
 def test_increments_and_saved_jobs(lakeload):
-    assert lakeload("import-increment DB --table goods --check-column id --after 1 --target DIR/i") == "3"
+    last = lakeload("import-increment DB --table goods --check-column id --after 1 --target DIR/i")
+    assert last == "3"
     lakeload("create-job daily --store DIR/jobs --table goods --check-column id --target DIR/daily")
     assert lakeload("run-job daily --store DIR/jobs DB") == "landed run 1"
     assert lakeload("run-job daily --store DIR/jobs DB") == "nothing new"
@@ -68,5 +74,7 @@ def test_whole_databases_queries_and_reports(spark, lakeload, tmp_path, shop_dir
     assert_rows(spark.table(table), GOODS)
     lakeload("import-query DB --sql 'SELECT MAX(id) AS top FROM goods' --target DIR/out")
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(3,)])
-    lakeload(f"report table_audits.foreign_key_audit --data-dir {shop_dir} --target DIR/out --replace")
+    lakeload(
+        f"report table_audits.foreign_key_audit --data-dir {shop_dir} --target DIR/out --replace"
+    )
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5

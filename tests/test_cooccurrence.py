@@ -28,7 +28,9 @@ def all_pairs_top(entries, k, min_shared):
     "basket_limit, mask_bits, min_shared",
     [(512, 62, 1), (8, 62, 1), (8, 62, 3), (8, 3, 1), (8, 0, 2), (1, 62, 1)],
 )
-def test_every_plan_gives_the_result_of_counting_all_pairs(spark, basket_limit, mask_bits, min_shared):
+def test_every_plan_gives_the_result_of_counting_all_pairs(
+    spark, basket_limit, mask_bits, min_shared
+):
     rng = random.Random(basket_limit + mask_bits)
     sizes = [150, 90, 60, 60, 30, 20, 12, 9, *[rng.randint(1, 6) for _ in range(150)]]
     entries = [
@@ -48,5 +50,12 @@ def test_giant_baskets_are_never_expanded(spark):
     even_items = spark.range(0, 200_000, 2).selectExpr("2", "id")
     ordinary = spark.sql("VALUES (3, 7), (3, 199999), (4, 7), (4, 199999)")
     found = top_partners(everything.union(even_items).union(ordinary), 2)
-    expected = [(0, 2, 2, 1), (0, 4, 2, 2), (7, 199_999, 3, 1), (7, 0, 1, 2), (9, 0, 1, 1), (9, 1, 1, 2)]
+    expected = [
+        (0, 2, 2, 1),
+        (0, 4, 2, 2),
+        (7, 199_999, 3, 1),
+        (7, 0, 1, 2),
+        (9, 0, 1, 1),
+        (9, 1, 1, 2),
+    ]
     assert_rows(checkpoint(found).where("item IN (0, 7, 9)"), expected)

@@ -40,14 +40,26 @@ def schedule_dir(tmp_path_factory):
 def test_distance_per_airline(spark, schedule_dir):
     assert_rows(
         airlines.airline_distance_stats(spark, schedule_dir),
-        [("6E", 6200, 1240.0), ("9W", 8500, 1062.5), ("AI", 1500, 1500.0), ("GA", 4000, 2000.0), ("SG", 1300, 650.0)],
+        [
+            ("6E", 6200, 1240.0),
+            ("9W", 8500, 1062.5),
+            ("AI", 1500, 1500.0),
+            ("GA", 4000, 2000.0),
+            ("SG", 1300, 650.0),
+        ],
     )
 
 
 def test_distance_per_destination(spark, schedule_dir):
     assert_rows(
         airports.origin_destination_stats(spark, schedule_dir),
-        [("AMD", 3, 4900 / 3), ("BLR", 2, 850.0), ("BOM", 4, 1625.0), ("DEL", 5, 1520.0), ("PNQ", 1, 800.0)],
+        [
+            ("AMD", 3, 4900 / 3),
+            ("BLR", 2, 850.0),
+            ("BOM", 4, 1625.0),
+            ("DEL", 5, 1520.0),
+            ("PNQ", 1, 800.0),
+        ],
     )
     assert_rows(airports.best_connected_airports(spark, schedule_dir), [("DEL", 5, 5, 1520.0)])
 
@@ -77,13 +89,19 @@ def test_fares_are_numbered_per_route(spark, schedule_dir):
     assert spark.table(table).count() == 18
     assert_rows(
         spark.table(table).where("flight_rank > 1"),
-        [("AMD", "PNQ", "9W099", 2122.68, 2), ("AMD", "PNQ", "9W098", 3291.11, 3), ("BOM", "DEL", "6E508", 3774.77, 2)],
+        [
+            ("AMD", "PNQ", "9W099", 2122.68, 2),
+            ("AMD", "PNQ", "9W098", 3291.11, 3),
+            ("BOM", "DEL", "6E508", 3774.77, 2),
+        ],
     )
     assert fares.route_cheapest_fares(spark, schedule_dir).count() == 17
 
 
 def test_a_perfect_fare_line_has_no_error(spark, tmp_path):
-    legs = [("XX1", "A", "B", distance, 10_000.5 + 3.25 * distance) for distance in range(0, 9000, 7)]
+    legs = [
+        ("XX1", "A", "B", distance, 10_000.5 + 3.25 * distance) for distance in range(0, 9000, 7)
+    ]
     legs += [("YY1", "A", "B", 100, float(price)) for price in range(20)]
     models = airlines.fare_distance_model(spark, write_tables(tmp_path, flight_legs=legs))
     assert_rows(models, [("XX", 1286, 10_000.5, 3.25, 0.0)])

@@ -46,7 +46,8 @@ def write_rows(spark, tmp_path, file_format, rows, schema) -> Folder:
 
 @pytest.mark.parametrize("file_format", LOSSLESS_FORMATS, ids=lambda each: type(each).__name__)
 def test_every_value_survives(spark, tmp_path, file_format):
-    values = (Decimal("-0.05"), 1e-300, True, date(1969, 12, 31), datetime(2013, 3, 10, 2, 30, 0, 1))
+    local = datetime(2013, 3, 10, 2, 30, 0, 1)
+    values = (Decimal("-0.05"), 1e-300, True, date(1969, 12, 31), local)
     instant = datetime(2013, 11, 3, 9, 30, 0, 999_999, UTC)
     rows = [(text, 2**63 - 1, *values, instant, text) for text in [*AWKWARD_TEXTS, "x" * 100_000]]
     frame = spark.createDataFrame([*rows, (None,) * 9], ALL_TYPES)
@@ -77,7 +78,11 @@ def test_escaped_text_can_be_split_between_tasks(spark, tmp_path):
 
 def test_two_null_tokens(spark, tmp_path):
     text_format = Delimited(separator="|", null_string="NOT-AVAILABLE", null_other="-1")
-    rows = [(-1, None, None, None), (2, "NOT-AVAILABLE", -1, Decimal(-1)), (3, "-1", 0, Decimal(0.5))]
+    rows = [
+        (-1, None, None, None),
+        (2, "NOT-AVAILABLE", -1, Decimal(-1)),
+        (3, "-1", 0, Decimal(0.5)),
+    ]
     schema = "id long not null, name string, grade int, price decimal(18,2)"
     folder = write_rows(spark, tmp_path, text_format, rows, schema)
     assert only_file(folder).read_text().splitlines() == [
@@ -94,7 +99,9 @@ def test_blanked_text_always_has_its_number_of_fields(spark, tmp_path):
     assert gzip.decompress(only_file(folder).read_bytes()) == b"a b  \\\tnull\n"
 
 
-@pytest.mark.parametrize("row, message", [(("a,b", "c"), "separator"), (("a", "b\nc"), "line break")])
+@pytest.mark.parametrize(
+    "row, message", [(("a,b", "c"), "separator"), (("a", "b\nc"), "line break")]
+)
 def test_unprotected_text_refuses_values_that_would_break_it(spark, tmp_path, row, message):
     with pytest.raises(Exception, match=message):
         write_rows(spark, tmp_path, Delimited(protection="none"), [row], "a string, b string")
@@ -104,7 +111,8 @@ def test_a_sequence_file_holds_text_pairs_and_its_last_field_is_free(spark, tmp_
     rows = [(7, None, "tab\there\n\\054")]
     folder = write_rows(spark, tmp_path, SequenceFile(), rows, "id long, at long, status string")
     assert only_file(folder).read_bytes().count(b"org.apache.hadoop.io.Text") == 2
-    assert rows_of(SequenceFile().read_pairs(spark, folder.path)) == [("7", f"7\tnull\t{rows[0][2]}")]
+    pairs = SequenceFile().read_pairs(spark, folder.path)
+    assert rows_of(pairs) == [("7", f"7\tnull\t{rows[0][2]}")]
     assert rows_of(folder.read(spark)) == rows
 
 
@@ -143,7 +151,9 @@ def test_files_carry_the_codec_asked_for(spark, tmp_path, file_format, carries_c
     assert carries_codec(only_file(write_rows(spark, tmp_path, file_format, [(1,)], "id long")))
 
 
-@pytest.mark.parametrize("kind", [Parquet, Orc, Avro, JsonLines, QuotedText, Delimited, SequenceFile])
+@pytest.mark.parametrize(
+    "kind", [Parquet, Orc, Avro, JsonLines, QuotedText, Delimited, SequenceFile]
+)
 def test_every_listed_codec_works_and_others_are_refused(spark, tmp_path, kind):
     for codec in kind.codecs:
         folder = Folder(f"{tmp_path}/{codec}", kind(codec=codec)).write(spark.range(0, 2, 1, 1))
@@ -172,7 +182,9 @@ def test_a_chain_of_conversions_keeps_rows_and_types(spark, tmp_path):
     rows = [(1, 2**62, "HELD,\tCALL\n"), (2, None, ""), (3, -1, None)]
     first = write_rows(spark, tmp_path, Avro(), rows, "id long, at long, status string")
     folder = Folder(first.path, Avro())
-    for step, file_format in enumerate([Parquet(), JsonLines(), Delimited(), SequenceFile(), Orc()]):
+    for step, file_format in enumerate(
+        [Parquet(), JsonLines(), Delimited(), SequenceFile(), Orc()]
+    ):
         [folder] = convert(spark, folder, Folder(f"{tmp_path}/{step}", file_format))
     assert spark.read.orc(folder.path).schema == first.schema
     assert_rows(spark.read.orc(folder.path), rows)
@@ -181,7 +193,8 @@ def test_a_chain_of_conversions_keeps_rows_and_types(spark, tmp_path):
 def test_json_members_are_picked_by_name_and_may_be_missing(spark, tmp_path):
     (tmp_path / "in.json").write_text('{"status": "a", "id": 9007199254740993}\n{"id": 2}\n')
     fields = StructType.fromDDL("status string, at long, id long")
-    source, target = Folder(f"{tmp_path}/in.json", JsonLines()), Folder(f"{tmp_path}/o", Delimited())
+    source = Folder(f"{tmp_path}/in.json", JsonLines())
+    target = Folder(f"{tmp_path}/out", Delimited())
     [text] = convert(spark, source, target, fields=fields)
     assert only_file(text).read_text() == "a,null,9007199254740993\nnull,null,2\n"
 

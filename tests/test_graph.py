@@ -86,6 +86,8 @@ def test_the_fewest_steps_break_a_tie_in_cost(spark):
 
 def test_two_step_paths_never_pair_a_hubs_arrivals_with_its_departures(spark):
     # Pairing them would take ten billion rows.
-    spokes = spark.range(1, 100_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)", "id AS cost")
+    spokes = spark.range(1, 100_001).selectExpr(
+        "stack(2, 0L, id, id, 0L) AS (src, dst)", "id AS cost"
+    )
     edges = spokes.union(spark.sql("SELECT 3L, 4L, 100L"))
     assert_rows(graph.two_step_paths(edges), [(3, 4, 0, 7), (0, 4, 3, 103), (3, 0, 4, 104)])

@@ -29,7 +29,9 @@ ORDERS = [
 
 @pytest.fixture
 def shop(database):
-    create(database, "orders", "id BIGINT PRIMARY KEY, placed TIMESTAMP, status VARCHAR(30)", ORDERS)
+    create(
+        database, "orders", "id BIGINT PRIMARY KEY, placed TIMESTAMP, status VARCHAR(30)", ORDERS
+    )
     return database
 
 
@@ -160,16 +162,33 @@ def test_daily_revenue_goes_from_database_to_database(spark, database, tmp_path)
         database,
         "retail_orders",
         "order_id BIGINT PRIMARY KEY, order_date TIMESTAMP, order_status VARCHAR(20)",
-        [(1, noon, "A,B"), (2, noon, "A,B"), (3, datetime(2013, 7, 26), "null"), (4, noon, None), (5, noon, "C")],
+        [
+            (1, noon, "A,B"),
+            (2, noon, "A,B"),
+            (3, datetime(2013, 7, 26), "null"),
+            (4, noon, None),
+            (5, noon, "C"),
+        ],
     )
     create(
         database,
         "order_items",
         "id INT PRIMARY KEY, order_item_order_id BIGINT, order_item_subtotal DECIMAL(18,2)",
-        [(1, 1, Decimal("0.10")), (2, 1, Decimal("0.20")), (3, 2, None), (4, 3, None), (5, 4, 7), (6, 404, 1)],
+        [
+            (1, 1, Decimal("0.10")),
+            (2, 1, Decimal("0.20")),
+            (3, 2, None),
+            (4, 3, None),
+            (5, 4, 7),
+            (6, 404, 1),
+        ],
+    )
+    create(
+        database,
+        "result",
+        "order_date DATE, order_status VARCHAR(20), total_orders INT, total_amount DECIMAL(18,2), "
+        "PRIMARY KEY (order_date, order_status)",
     )
-    columns = "order_date DATE, order_status VARCHAR(20), total_orders INT, total_amount DECIMAL(18,2)"
-    create(database, "result", f"{columns}, PRIMARY KEY (order_date, order_status)")
 
     report = publish_daily_revenue(database, database, "result", str(tmp_path))
 
@@ -191,7 +210,13 @@ def test_price_statistics_survive_the_pipe_separated_import(database, tmp_path):
         "products",
         "product_id INT PRIMARY KEY, product_category_id INT, product_price DECIMAL(18,2), "
         "product_image VARCHAR(9)",
-        [(1, 1, -5, "a|b"), (2, 1, -2, ""), (3, 2, 100, None), (4, None, 0, "a\nb"), (5, 2, 99, '"')],
+        [
+            (1, 1, -5, "a|b"),
+            (2, 1, -2, ""),
+            (3, 2, 100, None),
+            (4, None, 0, "a\nb"),
+            (5, 2, 99, '"'),
+        ],
     )
     assert rows_of(publish_price_stats(database, str(tmp_path))) == [
         (2, 99.0, 1, 99.0, 99.0),

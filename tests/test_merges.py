@@ -53,7 +53,10 @@ def test_the_latest_pull_wins_and_merging_it_again_changes_nothing(frame, table)
 
 
 @pytest.mark.parametrize(
-    "rows, message", [([(None, "a", 1)], "null key"), ([(1, "a", 1), (1, None, 1)], "different rows")]
+    "rows, message", [
+        ([(None, "a", 1)], "null key"),
+        ([(1, "a", 1), (1, None, 1)], "different rows"),
+    ]
 )
 def test_a_pull_with_unusable_keys_is_refused(frame, table, rows, message):
     with pytest.raises(MergeKeyError, match=message):
@@ -66,8 +69,8 @@ def test_a_stopped_write_leaves_the_table_readable_and_can_be_rerun(frame, table
     with pytest.raises(Exception, match="stopped"):
         table.replace(table.read().withColumn("name", F.raise_error("stopped")))
     # What a job leaves if it dies while moving its files into place.
-    unfinished = Path(table.path, "0000000001-snapshot")
-    unfinished.mkdir(exist_ok=True)
+    unfinished = Path(table.path, "0000000001-snapshot_unfinished")
+    unfinished.mkdir()
     (unfinished / "part-00000.parquet").write_text("made-up, cut-off file")
     assert_rows(table.read(), [(1, "first", 1)])
     table.replace(frame((1, "second", 2)))

@@ -34,7 +34,9 @@ def test_sentiment_beats_the_commonest_label_of_each_grade(spark, shop_dir, tmp_
     labelled = [review for review in sql_rows(shop_dir, REVIEWS_SQL) if review[3] in SENTIMENTS]
     seen = Counter((grade, label) for key, _, grade, label in labelled if key % 5)
     held_out = [(key, grade, label) for key, _, grade, label in labelled if key % 5 == 0]
-    by_grade = [label == max(SENTIMENTS, key=lambda s: seen[grade, s]) for _, grade, label in held_out]
+    by_grade = [
+        label == max(SENTIMENTS, key=lambda s: seen[grade, s]) for _, grade, label in held_out
+    ]
 
     found = product_sentiment_model(spark, shop_dir, str(tmp_path)).collect()
 
@@ -49,7 +51,9 @@ def test_held_out_labels_never_reach_the_sentiment_model(spark, shop_dir, tmp_pa
     products = sql_rows(shop_dir, "SELECT * FROM products_replica")
     relabelled = [row if row[0] % 5 else (*row[:-1], "negative") for row in products]
     changed = product_sentiment_model(spark, write_tables(tmp_path, products_replica=relabelled))
-    assert_rows(changed.drop("role"), rows_of(product_sentiment_model(spark, shop_dir).drop("role")))
+    assert_rows(
+        changed.drop("role"), rows_of(product_sentiment_model(spark, shop_dir).drop("role"))
+    )
 
 
 def assert_sound_segments(spark, data_dir):
@@ -63,7 +67,9 @@ def assert_sound_segments(spark, data_dir):
     distinct = len(set(map(tuple, points)))
     assert len(set(zip(map(tuple, points), segments))) == distinct
     assert set(segments) == set(range(1, min(distinct, 5) + 1))
-    means = np.array([points[segments == segment].mean(axis=0) for segment in sorted(set(segments))])
+    means = np.array(
+        [points[segments == segment].mean(axis=0) for segment in sorted(set(segments))]
+    )
     assert list(means[:, 2]) == sorted(means[:, 2])
     distances = np.linalg.norm(points[:, None] - means[None], axis=2)
     assert np.mean(distances[np.arange(len(rows)), segments - 1] <= distances.min(axis=1)) >= 0.98
@@ -86,7 +92,8 @@ def test_rare_buyers_get_segments_beside_a_mass_of_equal_ones(spark, tmp_path, u
 
 def score_every_product(purchases, customers, catalog):
     """The best five products per customer, from the scores of the whole catalog."""
-    buyers, owned, rules = Counter(item for _, item in purchases), defaultdict(set), defaultdict(list)
+    buyers = Counter(item for _, item in purchases)
+    owned, rules = defaultdict(set), defaultdict(list)
     popularity = {product: buyers[product] / len(customers) for product in catalog if customers}
     for customer, product in purchases:
         owned[customer].add(product)
@@ -111,14 +118,18 @@ def test_recommendations_are_the_best_of_the_whole_catalog(spark, data_dir):
         WHERE order_customer_id IS NOT NULL AND order_item_product_id IS NOT NULL
         """,
     )
-    customers = {key for (key,) in sql_rows(data_dir, "SELECT order_customer_id FROM retail_orders")}
+    customers = {
+        key for (key,) in sql_rows(data_dir, "SELECT order_customer_id FROM retail_orders")
+    }
     catalog = [key for (key,) in sql_rows(data_dir, "SELECT product_id FROM products")]
     expected = score_every_product(purchases, customers - {None}, catalog)
     assert_rows(recommendations.product_recommendations(spark, data_dir), expected)
 
 
 def test_recommendations_find_more_held_out_purchases_than_popularity(spark, shop_dir):
-    items, orders, catalog = (load(spark, shop_dir, n) for n in ("order_items", "retail_orders", "products"))
+    items, orders, catalog = (
+        load(spark, shop_dir, n) for n in ("order_items", "retail_orders", "products")
+    )
     purchases = lines_with_orders(items, orders).selectExpr(
         "order_customer_id AS customer_id",
         "order_item_product_id AS product_id",

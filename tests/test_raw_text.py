@@ -51,13 +51,18 @@ def test_each_order_line_is_typed_or_set_aside_with_its_problem(spark, tmp_path,
 def test_both_null_tokens_are_matched_exactly(spark, tmp_path, land):
     lines = ["1|-1|NOT-AVAILABLE|-1|-1||-1|null", "2|-01|a|b|-1.00|c|5|d", "3|1|a|b|1.5|c|5|d"]
     rows = read_raw_text(spark, land("products", lines), LAYOUTS["products"], f"{tmp_path}/bad")
-    expected = [(1, None, None, "-1", None, "", None, "null"), (2, -1, *"ab", Decimal("-1.00"), "c", 5, "d")]
+    expected = [
+        (1, None, None, "-1", None, "", None, "null"),
+        (2, -1, *"ab", Decimal("-1.00"), "c", 5, "d"),
+    ]
     assert_rows(rows, expected)
 
 
 def test_pending_orders_join_on_numbers_and_multiply_repeats(spark, tmp_path, land):
     customers = land("customers", ["01,Ann,surplus", "1,null", "2", "id,name"])
-    orders = land("orders", ["5,any,1,REFUND_PENDING,surplus", "6,,1,pending", "7,,2,PENDING", "8,,x"])
+    orders = land(
+        "orders", ["5,any,1,REFUND_PENDING,surplus", "6,,1,pending", "7,,2,PENDING", "8,,x"]
+    )
     pending, count = list_pending_orders(spark, customers, orders, f"{tmp_path}/out")
     assert_rows(pending, [(1, "Ann", 5, "REFUND_PENDING"), (1, "null", 5, "REFUND_PENDING")])
     assert count == 2

@@ -1,5 +1,6 @@
 """Holds each report against its SQL, on ordinary, awkward, all-null and empty tables."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from lakeload.plans import (
     revenue,
     table_audits,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 MODULES = [
     airlines,
@@ -45,8 +46,10 @@ def test_the_reports_were_found():
 
 
 @pytest.mark.parametrize("report, sql", REPORTS)
-def test_report_equals_its_sql(spark, data_dir, report, sql):
-    assert_matches_sql(report(spark, data_dir), data_dir, sql)
+def test_report_equals_its_sql_without_cross_joins_or_python(spark, data_dir, report, sql):
+    result = report(spark, data_dir)
+    assert_matches_sql(result, data_dir, sql)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|Arrow", plan_of(result))
 
 
 @pytest.mark.parametrize(
@@ -63,7 +66,9 @@ def test_report_equals_its_sql(spark, data_dir, report, sql):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_limits_and_search_texts_are_parameters(spark, shop_dir, report, sql, default, other):
-    assert_matches_sql(report(spark, shop_dir, other), shop_dir, sql.replace(str(default), str(other)))
+    assert_matches_sql(
+        report(spark, shop_dir, other), shop_dir, sql.replace(str(default), str(other))
+    )
 
 
 def test_price_ranks_are_listed_by_department_from_the_dearest(spark, shop_dir):

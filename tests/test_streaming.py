@@ -91,7 +91,9 @@ def test_an_older_change_never_overwrites_a_newer_one(spark, arrivals, target, d
 def test_revenue_counts_everything_once_wherever_the_job_dies(
     spark, arrivals, target, deliver, monkeypatch, dies_before
 ):
-    orders = spark.createDataFrame([(1, MONDAY, 7, "A"), (2, MONDAY, 7, "A"), (3, None, 7, None)], ORDERS)
+    orders = spark.createDataFrame(
+        [(1, MONDAY, 7, "A"), (2, MONDAY, 7, "A"), (3, None, 7, None)], ORDERS
+    )
     upsert = KeyedTable.upsert
 
     def failing_upsert(table, rows, number):
@@ -129,7 +131,9 @@ def test_redelivered_changes_count_once_and_late_ones_still_count(spark, arrival
 
 
 def test_the_lowest_fare_survives_restarts_and_replays(spark, arrivals, target, deliver):
-    deliver(FLIGHT_LEGS, (None, "A", "B", 1, 5.0), ("Z1", "B", "A", 1, 9.0), ("Z2", "A", None, 1, 1.0))
+    deliver(
+        FLIGHT_LEGS, (None, "A", "B", 1, 5.0), ("Z1", "B", "A", 1, 9.0), ("Z2", "A", None, 1, 1.0)
+    )
     finish(track_lowest_fares(spark, arrivals, target))
     deliver(FLIGHT_LEGS, ("Z3", "A", "B", 1, 5.0), ("Z0", "A", "B", 1, float("nan")))
     finish(track_lowest_fares(spark, arrivals, target))
