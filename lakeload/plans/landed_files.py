@@ -1,5 +1,6 @@
 """Jobs on the text files that the shop's systems deliver, and the layouts of those files."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +10,8 @@ from lakeload.sources.formats import Folder, JsonLines
 from lakeload.sources.raw_text import LineLayout, read_raw_text
 from lakeload.sources.tables import CUSTOMERS, LONG, ORDERS, REVIEWED_PRODUCTS, TEXT, schema_of
 
+log = logging.getLogger(__name__)
+
 CUSTOMER_EXTRACT = schema_of(customer_id=TEXT, customer_name=TEXT, customer_city=TEXT)
 
 # The layout of the files in each landing folder.
@@ -49,6 +52,7 @@ def list_pending_orders(
         .observe(listed, F.count("*").alias("rows"))
     )
     saved = Folder(f"{root}/pending_orders").write(pending)
+    log.info("%d orders have a status containing %r", listed.get["rows"], text)
     return saved.read(spark), listed.get["rows"]
 
 

@@ -1,8 +1,8 @@
 """Suggesting products to customers from what everybody has bought.
 
-A product's score for a customer estimates the chance that they buy it. It starts as the share of
-all customers who bought it. Each product that the customer owns then adds a boost to its nearest
-neighbours: how much more often than by chance its buyers bought them too.
+A product's score for a customer starts as its popularity, the number of sales per customer. Each
+product that the customer owns then adds a boost to its nearest neighbours: how much more often than
+by chance they are in the same order as it.
 
 The suggestions are the exact best under that score over the whole catalog, although most scores
 are never computed: a product without a boost can't beat a more popular one.
@@ -15,13 +15,10 @@ from lakeload.functions.ordering import asc, desc
 from lakeload.operators.cooccurrence import top_partners
 from lakeload.operators.joins import join_splittable
 from lakeload.operators.ranking import rank_within, top_per_group
-from lakeload.plans.customers import lines_with_orders
+from lakeload.session import map_concurrently
 from lakeload.sources.tables import load
 from lakeload.workspace import materialize
 
-# A count of shared buyers is lowered by this many standard deviations, so chance gives no boost.
-CAUTION = 2
-
 # Boosts are added as whole multiples of one over this, so that the order of rows doesn't matter.
 BOOST_SCALE = 10**8
 
@@ -30,27 +27,37 @@ PAGE_SIZE = 16
 
 
 def recommend(
-    purchases: DataFrame, customers: DataFrame, catalog: DataFrame, k: int, neighbours: int = 10
+    orders: DataFrame, lines: DataFrame, catalog: DataFrame, k: int, neighbours: int = 10
 ) -> DataFrame:
     """The ``k`` best catalog products that each customer hasn't bought, or all that are left.
 
-    ``purchases`` has ``customer_id`` and ``product_id``; ``customers`` and ``catalog`` list these
-    ids once each. Returns ``customer_id``, ``suggestion_rank``, ``product_id`` and ``score``.
+    ``orders`` has ``order_id`` and ``customer_id``, ``lines`` has ``order_id`` and ``product_id``,
+    and ``catalog`` lists each ``product_id`` on offer once. Returns ``customer_id``,
+    ``suggestion_rank``, ``product_id`` and ``score``.
     """
-    owned = materialize(purchases.select("customer_id", "product_id").dropna().distinct())
-    customers = materialize(customers.select("customer_id"))
-    everybody = max(customers.count(), 1)
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    order_count, customer_count = orders.agg(F.count("*"), F.count_distinct("customer_id")).first()
+    placed = orders.where("customer_id IS NOT NULL")
+    sales = lines.groupBy("product_id").agg(F.count("*").alias("sales"))
     on_offer = materialize(
-        catalog.join(buyers, "product_id", "left").selectExpr(
-            "product_id", f"zeroifnull(buyers) / {everybody} AS popularity"
+        catalog.join(sales, "product_id", "left").selectExpr(
+            "product_id",
+            f"zeroifnull(sales) / {max(customer_count, 1)} AS popularity",
+            f"zeroifnull(sales) / {max(order_count, 1)} AS chance",
         )
     )
-    rules = materialize(_boost_rules(owned, buyers, on_offer, neighbours))
+    owned, rules, pages = map_concurrently(
+        orders.sparkSession,
+        materialize,
+        [
+            lines.join(placed, "order_id").select("customer_id", "product_id").distinct(),
+            _boost_rules(lines, sales, on_offer, neighbours),
+            _popularity_pages(on_offer),
+        ],
+    )
     boosted = owned.toDF("customer_id", "item").join(rules, "item").drop("item")
-    popular = _popular_enough(owned, customers, on_offer, k).withColumn("boost", F.lit(0))
+    popular = _popular_enough(placed.select("customer_id").distinct(), owned, pages, k)
     scores = (
-        boosted.unionByName(popular)
+        boosted.unionByName(popular.withColumn("boost", F.lit(0)))
         .groupBy("customer_id", "product_id")
         .agg(F.expr(f"max(popularity) + sum(boost) / {BOOST_SCALE} AS score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
@@ -61,35 +68,35 @@ def recommend(
 
 
 def _boost_rules(
-    owned: DataFrame, buyers: DataFrame, on_offer: DataFrame, neighbours: int
+    lines: DataFrame, sales: DataFrame, on_offer: DataFrame, neighbours: int
 ) -> DataFrame:
-    """By how much owning ``item`` raises the chance of buying ``product_id``."""
-    # Fewer shared buyers than this leave nothing once the caution is taken off.
-    partners = top_partners(owned.toDF("basket", "item"), neighbours, min_shared=CAUTION**2 + 1)
+    """By how much owning ``item`` raises the score of ``product_id``.
+
+    The count of shared orders is lowered by its standard deviation, so a single one gives nothing.
+    """
+    entries = lines.selectExpr("order_id AS basket", "product_id AS item")
+    boost = f"bigint(rint(((shared - sqrt(shared)) / sales - chance) * {BOOST_SCALE})) AS boost"
     return (
-        partners.join(buyers.toDF("item", "buyers"), "item")
-        .withColumnRenamed("partner", "product_id")
-        .join(on_offer, "product_id")
-        .withColumn("boost", F.expr(f"(shared - {CAUTION} * sqrt(shared)) / buyers - popularity"))
+        top_partners(entries, neighbours, min_shared=2)
+        .join(sales.toDF("item", "sales"), "item")
+        .join(on_offer, F.expr("partner = product_id"))
+        .selectExpr("item", "product_id", "popularity", boost)
         .where("boost > 0")
-        .selectExpr(
-            "item", "product_id", "popularity", f"bigint(rint(boost * {BOOST_SCALE})) boost"
-        )
     )
 
 
-def _popular_enough(
-    owned: DataFrame, customers: DataFrame, on_offer: DataFrame, k: int
-) -> DataFrame:
+def _popularity_pages(on_offer: DataFrame) -> DataFrame:
+    """The catalog from its most popular product, in pages that are numbered from 0."""
+    ranked = rank_within(on_offer, [], [desc("popularity")], [asc("product_id")], position="place")
+    return ranked.selectExpr("product_id", "popularity", f"(place - 1) div {PAGE_SIZE} AS page")
+
+
+def _popular_enough(customers: DataFrame, owned: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     """For each customer, enough of the most popular products to include ``k`` they don't own.
 
     The first page does for most. Whoever owns too much of it gets as many further products as they
     own in all, so the rows stay proportional to the purchases.
     """
-    ranked = rank_within(on_offer, [], [desc("popularity")], [asc("product_id")], position="place")
-    pages = materialize(
-        ranked.selectExpr(*on_offer.columns, f"(place - 1) div {PAGE_SIZE} AS page")
-    )
     first_page = F.broadcast(pages.where("page = 0"))
     holdings = (
         owned.join(first_page, "product_id", "left")
@@ -108,11 +115,10 @@ def _popular_enough(
 
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Suggest ``k`` catalog products to each customer who has ordered, none of them bought yet."""
-    orders = load(spark, data_dir, "retail_orders").withColumnRenamed(
-        "order_customer_id", "customer_id"
+    orders = load(spark, data_dir, "retail_orders").selectExpr(
+        "order_id", "order_customer_id AS customer_id"
     )
-    purchases = lines_with_orders(load(spark, data_dir, "order_items"), orders).selectExpr(
-        "customer_id", "order_item_product_id AS product_id"
+    lines = load(spark, data_dir, "order_items").selectExpr(
+        "order_item_order_id AS order_id", "order_item_product_id AS product_id"
     )
-    customers = orders.select("customer_id").dropna().distinct()
-    return recommend(purchases, customers, load(spark, data_dir, "products"), k)
+    return recommend(orders, lines, load(spark, data_dir, "products"), k)

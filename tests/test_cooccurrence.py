@@ -1,29 +1,13 @@
 import random
-from collections import Counter, defaultdict
-from itertools import permutations
 
 import pytest
 
 from lakeload.operators.cooccurrence import top_partners
 from lakeload.workspace import checkpoint
+from tests.brute_force import all_pairs_top
 from tests.comparison import assert_rows
 
 
-def all_pairs_top(entries, k, min_shared):
-    baskets, shared = defaultdict(set), defaultdict(Counter)
-    for basket, item in entries:
-        if None not in (basket, item):
-            baskets[basket].add(item)
-    for items in baskets.values():
-        for item, partner in permutations(items, 2):
-            shared[item][partner] += 1
-    for item, counts in shared.items():
-        ranked = sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:k]
-        for place, (partner, count) in enumerate(ranked, start=1):
-            if count >= min_shared:
-                yield item, partner, count, place
-
-
 @pytest.mark.parametrize(
     "basket_limit, mask_bits, min_shared",
     [(512, 62, 1), (8, 62, 1), (8, 62, 3), (8, 3, 1), (8, 0, 2), (1, 62, 1)],

@@ -1,32 +1,17 @@
-import heapq
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
 from lakeload.operators import graph
 from lakeload.plans import airports
+from tests.brute_force import dijkstra
 from tests.comparison import assert_rows, sql_rows
 
 EDGES = "src int, dst int, cost long"
 
 
-def dijkstra(edges, source):
-    """The lowest cost, and then fewest steps, from ``source`` to every node it reaches."""
-    exits = defaultdict(list)
-    for src, dst, cost in edges:
-        exits[src].append((dst, cost))
-    best, queue = {}, [(0, 0, source)]
-    while queue:
-        cost, steps, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = cost, steps
-            for onward, more in exits[node]:
-                heapq.heappush(queue, (cost + more, steps + 1, onward))
-    return best
-
-
 def legs_and_hub(data_dir):
     legs = sql_rows(data_dir, "SELECT origin, dest, price FROM flight_legs")
     flown = [leg for leg in legs if None not in leg[:2]]

@@ -5,15 +5,14 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from lakeload.plans import recommendations
 from lakeload.plans.customers import lines_with_orders
+from lakeload.plans.recommendations import product_recommendations, recommend
 from lakeload.plans.segments import BUYER_TOTALS_SQL, customer_segments
 from lakeload.plans.sentiment import SENTIMENTS, product_sentiment_model
 from lakeload.sources.tables import load
-from lakeload.workspace import materialize
+from tests.brute_force import all_pairs_top
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.sample_tables import write_tables
-from tests.test_cooccurrence import all_pairs_top
 
 REVIEWS_SQL = """
 SELECT product_id, product_description, product_grade, product_sentiment FROM products_replica
@@ -90,57 +89,44 @@ def test_rare_buyers_get_segments_beside_a_mass_of_equal_ones(spark, tmp_path, u
     assert_sound_segments(spark, data_dir)
 
 
-def score_every_product(purchases, customers, catalog):
+def score_every_product(orders, lines, catalog):
     """The best five products per customer, from the scores of the whole catalog."""
-    buyers = Counter(item for _, item in purchases)
+    customers = set(orders.values()) - {None}
+    sales = Counter(product for _, product in lines)
     owned, rules = defaultdict(set), defaultdict(list)
-    popularity = {product: buyers[product] / len(customers) for product in catalog if customers}
-    for customer, product in purchases:
-        owned[customer].add(product)
-    for item, partner, shared, _ in all_pairs_top(purchases, 10, 1):
-        cautious = (shared - recommendations.CAUTION * shared**0.5) / buyers[item]
-        if partner in popularity and cautious > popularity[partner]:
-            rules[item].append((partner, round(cautious - popularity[partner], 8)))
+    for order, product in lines:
+        owned[orders.get(order)].add(product)
+    for item, partner, shared, _ in all_pairs_top(lines, 10, 1):
+        boost = (shared - shared**0.5) / sales[item] - sales[partner] / len(orders)
+        if partner in catalog and boost > 0:
+            rules[item].append((partner, round(boost, 8)))
     for customer in customers:
-        scores = dict(popularity)
+        scores = {product: sales[product] / len(customers) for product in catalog}
         for partner, boost in (rule for item in owned[customer] for rule in rules[item]):
             scores[partner] += boost
-        ranked = sorted(scores.keys() - owned[customer], key=lambda key: (-scores[key], key))
+        ranked = sorted(catalog - owned[customer], key=lambda key: (-scores[key], key))
         yield from ((customer, n, key, scores[key]) for n, key in enumerate(ranked[:5], start=1))
 
 
 def test_recommendations_are_the_best_of_the_whole_catalog(spark, data_dir):
-    purchases = sql_rows(
-        data_dir,
-        """
-        SELECT DISTINCT order_customer_id, order_item_product_id
-        FROM retail_orders JOIN order_items ON order_item_order_id = order_id
-        WHERE order_customer_id IS NOT NULL AND order_item_product_id IS NOT NULL
-        """,
-    )
-    customers = {
-        key for (key,) in sql_rows(data_dir, "SELECT order_customer_id FROM retail_orders")
-    }
-    catalog = [key for (key,) in sql_rows(data_dir, "SELECT product_id FROM products")]
-    expected = score_every_product(purchases, customers - {None}, catalog)
-    assert_rows(recommendations.product_recommendations(spark, data_dir), expected)
+    orders = dict(sql_rows(data_dir, "SELECT order_id, order_customer_id FROM retail_orders"))
+    lines = sql_rows(data_dir, "SELECT order_item_order_id, order_item_product_id FROM order_items")
+    catalog = {key for (key,) in sql_rows(data_dir, "SELECT product_id FROM products")}
+    expected = score_every_product(orders, lines, catalog)
+    assert_rows(product_recommendations(spark, data_dir), expected)
 
 
 def test_recommendations_find_more_held_out_purchases_than_popularity(spark, shop_dir):
-    items, orders, catalog = (
-        load(spark, shop_dir, n) for n in ("order_items", "retail_orders", "products")
+    orders = load(spark, shop_dir, "retail_orders").selectExpr(
+        "order_id", "order_customer_id AS customer_id"
     )
-    purchases = lines_with_orders(items, orders).selectExpr(
-        "order_customer_id AS customer_id",
-        "order_item_product_id AS product_id",
-        "pmod(hash(customer_id, product_id), 5) = 0 AS held_out",
+    purchases = lines_with_orders(load(spark, shop_dir, "order_items"), orders).selectExpr(
+        "order_id", "customer_id", "order_item_product_id AS product_id"
     )
-    purchases = materialize(purchases.dropna().distinct())
-    customers = purchases.select("customer_id").distinct()
+    known = purchases.where("pmod(hash(customer_id, product_id), 5) != 0").drop("customer_id")
 
     def hits(neighbours):
-        known = purchases.where("NOT held_out")
-        suggested = recommendations.recommend(known, customers, catalog, 5, neighbours)
-        return suggested.join(purchases, ["customer_id", "product_id"]).count()
+        suggested = recommend(orders, known, load(spark, shop_dir, "products"), 5, neighbours)
+        return suggested.join(purchases, ["customer_id", "product_id"], "left_semi").count()
 
     assert hits(neighbours=10) > 1.25 * hits(neighbours=0)
