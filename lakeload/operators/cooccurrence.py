@@ -6,7 +6,8 @@ item is spread over several tasks, whose counts are added up afterwards.
 
 Giant baskets, for which even that would be quadratic, are not expanded at all. Each item gets a bit
 mask of the giants that hold it, so two masks tell how many giants a pair shares, and only the few
-pairs that giants alone could lift into a top list are generated.
+pairs that giants alone could lift into a top list are generated. The work stays quadratic only where
+there are dozens of giants that overlap in ever different ways.
 """
 
 from pyspark.sql import DataFrame
@@ -137,7 +138,7 @@ def _with_shared_giants(pairs: DataFrame, masks: DataFrame) -> DataFrame:
 def _leaders_in_giants(masks: DataFrame, giant_count: int, k: int) -> DataFrame:
     """Pairs that include each item's first ``k`` partners, counting giant baskets only.
 
-    A pair is judged in the smallest giant that holds it, where only that giant and larger ones can
+    A pair is scored in the smallest giant that holds it, where only that giant and larger ones can
     count. So the items of a giant fall into classes by that part of their mask: one class in the
     largest, at most two in the next, and so on. Classes are compared instead of items, each through
     its ``k + 1`` lowest members, of which one may be the item itself.

@@ -115,7 +115,8 @@ def top_per_group(
     With ``ties``, tied rows share a number and all rows numbered up to ``k`` are kept.
 
     Spark applies a small limit on a rank inside every task before the shuffle, so only the local
-    leaders of a hot group ever meet. A larger ``k`` goes through :func:`rank_within`.
+    leaders of a hot group, with their ties, ever meet. A larger ``k`` goes through
+    :func:`rank_within`.
     """
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if k > limit:

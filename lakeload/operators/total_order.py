@@ -18,9 +18,11 @@ def write_in_order(rows: DataFrame, order_by: Sequence[SortKey], path: str) -> F
 
     The files are ranges over all the keys together, so a hot leading key spans many of them.
     """
-    files = min(shuffle_partitions(rows.sparkSession), MAX_FILES)
     orders = sort_orders(order_by)
-    ordered = rows.repartitionByRange(files, *orders).sortWithinPartitions(*orders)
+    if shuffle_partitions(rows.sparkSession) <= MAX_FILES:
+        ordered = rows.orderBy(*orders)
+    else:
+        ordered = rows.repartitionByRange(MAX_FILES, *orders).sortWithinPartitions(*orders)
     ordered.write.option("maxRecordsPerFile", 0).parquet(path)
     return Folder(path, Parquet(), rows.schema)
 

@@ -217,7 +217,7 @@ def change_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANGE_BATCH_REPORT_SQL = """
 WITH versions AS (
     SELECT batch_no, order_id, modified_at, count(*) AS copies FROM order_changes GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT *,
            (SELECT max(modified_at) FROM versions e WHERE e.batch_no < v.batch_no) AS mark,
            order_id NOT IN (SELECT order_id FROM retail_orders)
@@ -228,5 +228,5 @@ SELECT batch_no, sum(copies)::BIGINT AS delivered_rows, sum(copies - 1)::BIGINT
        count(*) FILTER (inserted) AS inserted_orders,
        count(*) FILTER (NOT inserted) AS updated_orders, mark AS previous_last_value,
        count(*) FILTER (modified_at < mark) AS late_orders
-FROM judged GROUP BY batch_no, mark
+FROM marked GROUP BY batch_no, mark
 """

@@ -15,24 +15,27 @@ def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(orders, F.expr("order_item_order_id = order_id"))
 
 
-def top_customers_by_products(
-    spark: SparkSession, data_dir: str, k: int = 10, table: str | None = None
-) -> DataFrame:
-    """Store the ``k`` customers who bought the most different products as a new catalog table.
+def widest_buyers(spark: SparkSession, database: str, k: int) -> DataFrame:
+    """The ``k`` customers who bought the most different products, from a catalog database.
 
     The lower id wins a tie. Orders without a customer compete as one group.
     """
-    database = attach(spark, data_dir, "order_items", "retail_orders")
-    lines = lines_with_orders(
-        spark.table(f"{database}.order_items"), spark.table(f"{database}.retail_orders")
-    )
-    top = (
-        lines.groupBy("order_customer_id")
+    items, orders = (spark.table(f"{database}.{name}") for name in ("order_items", "retail_orders"))
+    return (
+        lines_with_orders(items, orders)
+        .groupBy("order_customer_id")
         .agg(F.count_distinct("order_item_product_id").alias("pcount"))
         .orderBy(F.desc("pcount"), "order_customer_id")
         .limit(k)
     )
-    return save_table(top, table or f"{database}.top_customers")
+
+
+def top_customers_by_products(
+    spark: SparkSession, data_dir: str, k: int = 10, table: str | None = None
+) -> DataFrame:
+    """Store the :func:`widest_buyers` as a new catalog table."""
+    database = attach(spark, data_dir, "order_items", "retail_orders")
+    return save_table(widest_buyers(spark, database, k), table or f"{database}.top_customers")
 
 
 TOP_CUSTOMERS_BY_PRODUCTS_SQL = """

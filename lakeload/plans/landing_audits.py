@@ -122,7 +122,7 @@ GROUP BY 1, 2
 """
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def with_verdicts(lines: DataFrame) -> DataFrame:
     """``lines`` with a ``verdict``: unknown_folder, empty, field_count, bad_id, repeated or ok.
 
     A line is repeated if the same text comes earlier in its folder. An aggregate finds the texts
@@ -166,8 +166,8 @@ def landed_lines_validation(
     number and verdict, to ``target/area=quarantine``.
     """
     path = target or scratch_path(spark, "validated_lines")
-    judged = judge_lines(load(spark, data_dir, "landed_lines"))
-    sorted_out = judged.selectExpr("*", "if(verdict = 'ok', folder, 'quarantine') AS area")
+    checked = with_verdicts(load(spark, data_dir, "landed_lines"))
+    sorted_out = checked.selectExpr("*", "if(verdict = 'ok', folder, 'quarantine') AS area")
     sorted_out.write.parquet(path, partitionBy="area")
     return (
         Folder(path, schema=sorted_out.schema)

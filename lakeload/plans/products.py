@@ -46,14 +46,16 @@ def price_stats(products: DataFrame, below: Decimal | int = 100) -> DataFrame:
 def publish_price_stats(database: Database, root: str, below: Decimal | int = 100) -> DataFrame:
     """Import the products as pipe-separated text and store their :func:`price_stats` as Avro."""
     spark = database.spark
-    landed = import_table(
-        database, "products", Folder(f"{root}/products", Delimited(separator="|"))
-    )
-    stats = price_stats(landed.folder.read(spark), below)
+    text = Folder(f"{root}/products", Delimited(separator="|"))
+    stats = price_stats(import_table(database, "products", text).folder.read(spark), below)
     return amounts_as_doubles(Folder(f"{root}/price_stats", Avro()).write(stats).read(spark))
 
 
-def _price_ranks(spark: SparkSession, database: str) -> DataFrame:
+def price_ranks(spark: SparkSession, database: str) -> DataFrame:
+    """Every product's price rank in its department, from the tables of a catalog database.
+
+    The cheapest has rank 1, an unknown price counts as the cheapest, and ties leave gaps.
+    """
     products, categories, departments = (spark.table(f"{database}.{name}") for name in HIERARCHY)
     shelves = categories.join(
         departments, F.expr("category_department_id = department_id"), "left_semi"
@@ -69,11 +71,8 @@ def _price_ranks(spark: SparkSession, database: str) -> DataFrame:
 
 
 def product_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's price rank in its department, listed from each department's dearest.
-
-    The cheapest has rank 1, an unknown price counts as the cheapest, and ties leave gaps.
-    """
-    ranks = _price_ranks(spark, attach(spark, data_dir, *HIERARCHY))
+    """The :func:`price_ranks` of all products, listed from each department's dearest."""
+    ranks = price_ranks(spark, attach(spark, data_dir, *HIERARCHY))
     order = ["department_id", F.desc("product_price_rank"), "product_id"]
     return amounts_as_doubles(ranks).orderBy(order)
 
@@ -93,7 +92,7 @@ def ranked_products_below_price(
 ) -> DataFrame:
     """Store the products under ``below`` as a new catalog table, with their ranks among all."""
     database = attach(spark, data_dir, *HIERARCHY)
-    cheap = _price_ranks(spark, database).where(F.col("product_price") < below)
+    cheap = price_ranks(spark, database).where(F.col("product_price") < below)
     return amounts_as_doubles(save_table(cheap, table or f"{database}.ranked_cheap_products"))
 
 

@@ -61,8 +61,8 @@ def start_updates(
     """Start a job that upserts the changed rows of each micro-batch into ``table``.
 
     Micro-batches are numbered from 1, after the table's first snapshot, and the table skips a
-    number it has seen. A replay after a failure therefore changes nothing. ``apply_batch`` takes
-    the place of the plain upsert where a batch needs more work.
+    replay of its last one. ``apply_batch`` takes the place of the plain upsert where a batch needs
+    more work.
     """
 
     def upsert(batch: DataFrame, number: int) -> None:

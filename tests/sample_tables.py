@@ -14,9 +14,10 @@ from lakeload.sources.tables import SCHEMAS, table_path
 
 # Made-up text that trips naive writers and readers of separated files.
 AWKWARD_TEXTS = [
-    None, "", " ", "null", "NA", "NOT-AVAILABLE", "-1", "\\N", "\\", "\\n", "\\054", "a,b", "a|b",
-    "a*b", "a^b", "a\tb", "a\nb", "a\r\nb", "\r", '"', '54" hoop', "it's", " padded ", "#first",
-    "caf\u00e9", "cafe\u0301", "\U0001f6d2", "\uff21", "\ufeffmarked", "\x00", "\x01", "{x}",
+    *[None, "", " ", "null", "NA", "NOT-AVAILABLE", "-1", "\\N", "\\", "\\n", "\\054"],
+    *["a,b", "a|b", "a*b", "a^b", "a\tb", "a\nb", "a\r\nb", "\r"],
+    *['"', '54" hoop', "it's", " padded ", "#first"],
+    *["caf\u00e9", "cafe\u0301", "\U0001f6d2", "\uff21", "\ufeffmarked", "\x00", "\x01", "{x}"],
 ]
 MOMENTS = [
     None,
@@ -34,8 +35,8 @@ MOMENTS = [
 ]
 AMOUNTS = [None, *map(Decimal, "-1000.00 -1.00 -0.05 0.00 0.05 0.50 99.99 100.00 100.01".split())]
 STATUSES = [
-    None, "", " ", "null", "PENDING", "PENDING ", " PENDING", "pending", "REFUND_PENDING",
-    "HELD, CALL", "a\tb", "two\nlines", 'say "when"', "back\\slash", "\\N",
+    *[None, "", " ", "null", "PENDING", "PENDING ", " PENDING", "pending", "REFUND_PENDING"],
+    *["HELD, CALL", "a\tb", "two\nlines", 'say "when"', "back\\slash", "\\N"],
 ]
 AIRPORTS = [None, "", "AAA", "AAA ", "aaa", "BBB", "C,C", "\uff21", "\U0001f6eb"]
 FARES = [None, float("nan"), float("inf"), -float("inf"), -5.0, 0.0, 0.01, 0.1, 0.2, 0.3, 99.99]
@@ -139,8 +140,15 @@ def _damaged_lines(rng: random.Random) -> list[tuple]:
     )
     dates = mostly(
         ["null", "2013-07-25 00:00:00.000", "0001-01-01 23:59:59.999", "2013-03-10 02:30:00.000"],
-        ["", "0000-01-01 00:00:00.000", "2013-02-30 00:00:00.000", "2013-07-25 24:00:00.000",
-         "2013-07-25 00:00:60.000", "2013-07-25 00:00:00", "2013-7-25 00:00:00.000"],
+        [
+            "",
+            "0000-01-01 00:00:00.000",
+            "2013-02-30 00:00:00.000",
+            "2013-07-25 24:00:00.000",
+            "2013-07-25 00:00:60.000",
+            "2013-07-25 00:00:00",
+            "2013-7-25 00:00:00.000",
+        ],
     )
     prices = mostly(
         ["-1", "-1.00", "0.50", "007.10"], ["", "1", ".50", "1.5", "1e2", "9" * 17 + ".00"]

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -63,6 +64,14 @@ def test_long_chains_take_few_passes(spark, monkeypatch, shape):
     assert len(passes) < 25
 
 
+def test_long_chains_of_shuffled_nodes_are_components(spark):
+    nodes = random.Random(3).sample(range(900), 900)
+    chains = [nodes[:600], nodes[600:899], nodes[899:]]
+    links = spark.createDataFrame([link for chain in chains for link in pairwise(chain)])
+    expected = [(node, min(chain)) for chain in chains for node in chain]
+    assert_rows(graph.connected_components(spark.range(900), links), expected)
+
+
 def test_the_fewest_steps_break_a_tie_in_cost(spark):
     edges = spark.createDataFrame([(0, 1, 1), (1, 2, 1), (0, 2, 2), (2, 3, 1), (0, 3, 9)], EDGES)
     paths = graph.shortest_paths(edges, spark.sql("SELECT 0")).drop("source")

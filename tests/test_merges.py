@@ -85,11 +85,20 @@ def test_later_upserts_win_and_a_replayed_one_is_skipped(frame, table):
     assert_rows(table.read(), [(1, "a", 1), (None, None, None)])
 
 
+def test_a_writer_that_is_out_of_step_is_refused_rather_than_ignored(frame, table):
+    table.upsert(frame((1, "a", 1)), 1)
+    table.replace(frame((1, "from another job", 1)))
+    for number in (1, 2):
+        with pytest.raises(ValueError, match="out of step"):
+            table.upsert(frame((2, "b", 1)), number)
+
+
 def test_compaction_keeps_the_content_and_the_versions(frame, table):
     table = replace(table, version_by=["version"], compact_after=2)
     table.replace(frame((1, "snapshot", None), (2, "snapshot", None)))
     for number, version in enumerate([5, 7, 6], start=1):
-        table.upsert(frame((1, f"v{version}", version)), number)
+        assert table.upsert(frame((1, f"v{version}", version)), number)
+        assert not table.upsert(frame((1, "replayed", 9)), number)
     assert_rows(table.read(), [(1, "v7", 7), (2, "snapshot", None)])
     superseded = {Path(path).name for path in table.superseded()}
     assert len(superseded) == 3

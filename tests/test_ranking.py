@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.ordering import asc, desc, sort_orders
+from lakeload.operators import total_order
 from lakeload.operators.ranking import list_per_group, rank_within, top_per_group
 from lakeload.operators.slicing import slice_hot_groups
 from lakeload.operators.total_order import read_with_position, write_in_order
@@ -120,12 +121,16 @@ def test_lists_keep_their_order_across_slices(rows, hot_rows):
     assert_rows(lists, [(team, len(ids), ";".join(ids)) for team, ids in expected.items()])
 
 
-def test_files_in_name_order_give_the_total_order(spark, rows, tmp_path):
+@pytest.mark.parametrize("max_files", [total_order.MAX_FILES, 3])
+def test_files_in_name_order_give_the_total_order(spark, rows, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr(total_order, "MAX_FILES", max_files)
     order = [asc("team"), desc("amount"), asc("id")]
     expected = [row.id for row in rows.orderBy(sort_orders(order)).collect()]
-    folder = write_in_order(rows, order, f"{tmp_path}/sorted")
+    # So few rows would otherwise be merged into one file.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        folder = write_in_order(rows, order, f"{tmp_path}/sorted")
     files = sorted(Path(folder.path).glob("part-*"))
-    assert len(files) > 1
+    assert 1 < len(files) <= max_files
     assert [key for path in files for key in pq.read_table(path)["id"].to_pylist()] == expected
     numbered = read_with_position(spark, folder).select("position", "id")
     assert_rows(numbered, enumerate(expected, start=1))
