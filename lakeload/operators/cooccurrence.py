@@ -6,8 +6,8 @@ item is spread over several tasks, whose counts are added up afterwards.
 
 Giant baskets, for which even that would be quadratic, are not expanded at all. Each item gets a bit
 mask of the giants that hold it, so two masks tell how many giants a pair shares, and only the few
-pairs that giants alone could lift into a top list are generated. The work stays quadratic only where
-there are dozens of giants that overlap in ever different ways.
+pairs that giants alone could lift into a top list are generated. The work stays quadratic only
+where there are dozens of giants that overlap in ever different ways.
 """
 
 from pyspark.sql import DataFrame

@@ -11,7 +11,11 @@ from lakeload.workspace import scratch_path
 
 
 def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The order lines that belong to a known order, joined to it."""
+    """The order lines that belong to a known order, joined to it.
+
+    Both sides come straight from a scan, so adaptive execution splits a huge order's lines over
+    many tasks. Group the result by something other than the order, or that split is lost.
+    """
     return items.join(orders, F.expr("order_item_order_id = order_id"))
 
 

@@ -45,6 +45,7 @@ def list_pending_orders(
     orders = read_raw_text(spark, orders_path, order_layout, f"{root}/quarantine/orders")
 
     listed = Observation()
+    # Nothing relies on this join's partitioning, so adaptive execution can split a busy customer.
     pending = (
         orders.where(F.col("order_status").contains(text))
         .join(customers, F.expr("order_customer_id = customer_id"))

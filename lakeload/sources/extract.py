@@ -5,10 +5,12 @@ by the database, so only the rows and columns asked for leave it.
 """
 
 import datetime
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,8 @@ class Split:
             the database is not asked for its own bounds.
         boundary_query: A query whose first row holds the ``bounds``.
         cut_points: Keys at which a new range starts, instead of equally wide ranges. Quantiles
-            balance the readers where keys have gaps or hot values.
+            balance the readers where keys have gaps. A hot key is several quantiles; its range then
+            gets as many readers, which share its rows by an integer primary key.
         fall_back_to_one: Use one reader if there is no key to split on, instead of refusing.
         tag: The name of an extra column that tells which range a row was read in, from 0.
     """
@@ -63,18 +66,22 @@ class Split:
 
 @dataclass(frozen=True)
 class KeyRange:
-    """The keys from ``start`` up to but excluding ``end``; ``None`` leaves that side open."""
+    """The keys from ``start`` up to but excluding ``end``; ``None`` leaves that side open.
+
+    ``share`` is SQL for one reader's part of the rows, if several readers have the same keys.
+    """
 
     number: int = 0
     start: KeyValue | None = None
     end: KeyValue | None = None
+    share: str | None = None
 
     def condition(self, key: str) -> str | None:
         """SQL that selects the range. The range that is open below also takes the null keys."""
         below = None if self.end is None else f"{key} < {sql_literal(self.end)}"
         if self.start is None:
             return below and f"{below} OR {key} IS NULL"
-        return all_of(f"{key} >= {sql_literal(self.start)}", below)
+        return all_of(f"{key} >= {sql_literal(self.start)}", below, self.share)
 
 
 @dataclass(frozen=True)
@@ -170,9 +177,8 @@ def _key_ranges(
 ) -> tuple[list[KeyRange], int]:
     """The ranges worth reading, and how many there are together with the empty ones."""
     if split.cut_points is not None:
-        edges = [None, *sorted(set(split.cut_points)), None]
-        count = len(edges) - 1
-        return [KeyRange(number, *edges[number : number + 2]) for number in range(count)], count
+        ranges = _cut_ranges(table, split.cut_points)
+        return ranges, len(ranges)
     bounds = bounds or table.bounds(key.name, where)
     if bounds is None or bounds[0] > bounds[1]:
         return [KeyRange()], split.readers
@@ -183,6 +189,21 @@ def _key_ranges(
     return [even.range(number) for number in numbers], even.count
 
 
+def _cut_ranges(table: Table, cut_points: Sequence[KeyValue]) -> list[KeyRange]:
+    repeats = Counter(cut_points)
+    key_fields = map(table.field, table.primary_key)
+    row_id = next((f.name for f in key_fields if isinstance(f.dataType, T.IntegralType)), None)
+    ranges = []
+    for start, end in pairwise([None, *sorted(repeats), None]):
+        shares = [None]
+        if row_id and repeats[start] > 1:
+            remainder = f"{{fn MOD({table.sql_column(row_id)}, {repeats[start]})}}"
+            shares = [f"{remainder} IN ({part}, {-part})" for part in range(repeats[start])]
+        for share in shares:
+            ranges.append(KeyRange(len(ranges), start, end, share))
+    return ranges
+
+
 def _occupied(table: Table, name: str, even: "EvenRanges", where: str | None) -> list[int]:
     """The numbers of the ranges that hold rows, so that gaps between ids cost no queries.
 
