@@ -108,12 +108,41 @@ def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``: the least node that a chain of links joins it to.
 
-    ``nodes`` has one column and ``links`` two, whose direction doesn't matter.
+    ``nodes`` has one column and ``links`` two, whose direction doesn't matter. The links are
+    rewired until every component is a star around its least node (Kiveris and others, 2014). That
+    takes about log n passes, whatever the graph's diameter, and never adds to the number of links.
     """
-    links = links.toDF("one", "other")
-    both_ways = links.selectExpr("stack(2, one, other, other, one) AS (src, dst)").distinct()
-    reached = shortest_paths(both_ways.withColumn("cost", F.lit(0)), nodes.distinct())
-    return reached.selectExpr("node", "source AS component")
+    links = links.toDF("one", "other").where("one != other")
+    edges = links.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    edges = materialize(_small_star(_large_star(edges)))
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    members = nodes.toDF("node").distinct().join(edges.toDF("node", "centre"), "node", "left")
+    return members.selectExpr("node", "coalesce(centre, node) AS component")
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's greater neighbours over to its least one."""
+    least = _least_neighbours(edges).withColumnRenamed("high", "low")
+    moved = join_splittable(edges, least, ["low"], "left")
+    return moved.selectExpr("high", "coalesce(least, low) AS low").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's lesser neighbours over to the least of them."""
+    moved = join_splittable(edges, _least_neighbours(edges), ["high"])
+    return moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    inner = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
+    return inner.where("is_inner").isEmpty()
 
 
 def two_step_paths(edges: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application has made and is done with."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system's scheme."""
     file_system, location = _locate(spark, path)
@@ -68,11 +74,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     if file_system.exists(location):
         raise FileExistsError(path)
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not file_system.rename(draft, location):
         raise FileExistsError(path)

@@ -7,12 +7,25 @@ All scratch data of one application lies in that application's folder under
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeload.session import session_settings
 from lakeload.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Parquet otherwise buffers a hundred rows before it first looks at their size.
+WIDE_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -56,3 +69,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path, mode="errorifexists")
     filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize`, whose tables last only as long as the ``with`` block.
+
+    The shuffle files behind a table go as soon as it is written, so a job of many steps needs
+    local disk for its largest step only. The tables may have rows of several megabytes.
+    """
+    folder = scratch_path(spark, "tables")
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{unique_name('table')}"
+        rows.write.options(**WIDE_ROW_OPTIONS).parquet(path, mode="errorifexists")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield store
+    finally:
+        filesystem.remove_now(spark, folder)
