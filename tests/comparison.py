@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from lakeload.sources.tables import SCHEMAS, table_path
-
 # DuckDB's names for the column types of the reports.
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -24,11 +22,9 @@ SPARK_TYPES = {
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
