@@ -25,7 +25,7 @@ from lakeload.workspace import materialize, unique_name
 MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, script string, n_tokens long, chars_per_token double,
-    letters_per_token double, fallback_share double, token_entropy double
+    letters_per_token double, fallback_share double, symbol_share double, token_entropy double
 """
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -51,8 +51,9 @@ class Rule:
 
 RULES = {
     "chars_per_token": Rule(0.25, 0.5, relative=True, default=(0.25, 12)),
-    "letters_per_token": Rule(0.2, 0.5, relative=True, default=(0.25, 12)),
+    "letters_per_token": Rule(0.3, 0.5, relative=True, default=(0.25, 12)),
     "fallback_share": Rule(math.inf, 0.1, relative=False, default=(0, 0.5)),
+    "symbol_share": Rule(math.inf, 0.12, relative=False, default=(0, 0.5)),
     "token_entropy": Rule(2.5, math.inf, relative=False, default=(3, math.inf)),
 }
 
@@ -63,7 +64,8 @@ def measure_quality(docs: DataFrame, tokenizer: str = "piece_bpe_32k.model") ->
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words in any three-word window that occurs twice. ``base_failed`` marks texts under 50 words or
     with over half of them repeated. ``script`` is that of most letters, the first by name on a tie.
-    Characters per token leave white space out, and the entropy of the tokens is in bits.
+    Characters per token leave white space out. The two shares are of tokens that are raw bytes and
+    of tokens that are only punctuation or symbols, and the entropy of the tokens is in bits.
 
     A null or empty text measures 0 throughout and fails. Every row is measured by itself, repeated
     or not, and an empty table stays empty. Columns of these names are replaced; the others stay.
@@ -127,9 +129,11 @@ def _token_measures(texts: pa.Array, vocabulary: Vocabulary) -> dict[str, np.nda
     owners, tokens = np.divmod(cells, vocabulary.size)
     shares = counts / lengths[owners]
     is_byte = np.isin(tokens, vocabulary.byte_ids)
+    is_symbol = np.isin(tokens, vocabulary.symbol_ids)
     return {
         "n_tokens": lengths,
         "fallback_share": np.bincount(owners, shares * is_byte, len(texts)),
+        "symbol_share": np.bincount(owners, shares * is_symbol, len(texts)),
         "token_entropy": np.bincount(owners, shares * -np.log2(shares), len(texts)),
     }
 

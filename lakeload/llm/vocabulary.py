@@ -10,6 +10,7 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -18,6 +19,9 @@ from lakeload.llm.pieces import CUTS, START, PieceEncoder, cut_texts, piece_text
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
 
+BROKEN_CHARACTER = regex.compile("\ufffd")
+ONLY_SYMBOLS = regex.compile(r"^ ?((?!\ufffd)[\p{P}\p{S}])+$")
+
 # The protobuf field normalizer_spec { add_dummy_prefix: false }, which overrides an earlier one.
 NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 
@@ -71,14 +75,15 @@ MODELS = {".json": _TokenizersModel, ".model": _SentencePieceModel}
 class Vocabulary:
     """A tokenizer that adds no special tokens and neither pads nor truncates.
 
-    ``size`` is its number of ids, and ``byte_ids`` are those that stand for no whole character.
-    ``cut_before`` holds the kinds of cut that leave its result unchanged.
+    ``size`` is its number of ids. ``byte_ids`` stand for no whole character, and ``symbol_ids`` for
+    only punctuation and symbols. ``cut_before`` holds the kinds of cut that leave it unaffected.
     """
 
     kind: str
     content: bytes
     size: int
     byte_ids: tuple[int, ...]
+    symbol_ids: tuple[int, ...]
     cut_before: str
 
 
@@ -116,8 +121,12 @@ def _inspect(kind: str, content: bytes) -> Vocabulary:
         whole, piecewise = (PieceEncoder(model.tokenize, cuts) for cuts in ("", cut))
         return whole.encode(texts) == piecewise.encode(texts)
 
-    byte_ids = tuple(one for one, text in enumerate(tokens) if "\ufffd" in text)
-    return Vocabulary(kind, content, len(tokens), byte_ids, "".join(filter(is_safe, CUTS)))
+    byte_ids, symbol_ids = (
+        tuple(one for one, text in enumerate(tokens) if pattern.search(text))
+        for pattern in (BROKEN_CHARACTER, ONLY_SYMBOLS)
+    )
+    cut_before = "".join(filter(is_safe, CUTS))
+    return Vocabulary(kind, content, len(tokens), byte_ids, symbol_ids, cut_before)
 
 
 @lru_cache(maxsize=1)
