@@ -10,8 +10,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """The table of ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    One small file is often a single row group, which only one task can read, so its rows are dealt
+    out to all cores.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(docs.inputFiles()) == 1 and docs.rdd.getNumPartitions() <= cores
+    return docs.repartition(cores) if is_small else docs
 
 
 def load_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
