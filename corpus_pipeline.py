@@ -11,7 +11,7 @@ from lakeload.llm.byte_bpe import decode_ids, encode_texts
 from lakeload.llm.corpus import load_documents, whole_text
 from lakeload.llm.jaccard_join import drop_near_duplicates
 from lakeload.llm.language_id import keep_identified, train_language_model
-from lakeload.llm.secret_scan import redact_secrets, starter_model
+from lakeload.llm.secret_scan import MASK, redact_secrets, starter_model
 from lakeload.llm.source_mixing import mix_documents
 from lakeload.workspace import materialize
 
@@ -30,9 +30,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and bring ``n_chars`` up to date. Every document stays."""
+    """Mask credentials and correct ``n_chars``. Every document stays, a clean one as it is."""
     redacted = redact_secrets(docs, starter_model(spark))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    masked = F.when(F.col("text").contains(MASK), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(masked, "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
