@@ -1,13 +1,9 @@
-"""For each item, the items that share the most baskets with it; exact for baskets of any size.
+"""How many baskets two items share, and for each item the partners that share the most.
 
-Pairs are never shuffled in bulk. An ordinary basket, whose size is bounded, is sent as one array to
-each of its items. The task that owns an item counts its partners and keeps only the leaders. A hot
-item is spread over several tasks, whose counts are added up afterwards.
-
-Giant baskets, for which even that would be quadratic, are not expanded at all. Each item gets a bit
-mask of the giants that hold it, so two masks tell how many giants a pair shares, and only the few
-pairs that giants alone could lift into a top list are generated. The work stays quadratic only
-where there are dozens of giants that overlap in ever different ways.
+There is one exact plan. Every basket is cut into pieces of bounded size, most into a single one,
+and each pair of pieces is a tile. A tile yields each of its unordered pairs once, and tasks add
+their pairs up before the shuffle. A huge basket is thus spread over many tasks, and so is a
+bestseller, because counts are shuffled by pair.
 """
 
 from pyspark.sql import DataFrame
@@ -19,153 +15,79 @@ from lakeload.operators.ranking import top_per_group
 from lakeload.session import shuffle_partitions
 from lakeload.workspace import materialize
 
-# The largest baskets get one bit each in a positive 64-bit mask.
-MASK_BITS = 62
-
-# The number of tasks that the comparisons within one giant basket are spread over.
-GIANT_SALTS = 32
-
-# An item is hot if it would fill more than one in this many rows of a shuffle partition.
-HOT_FROM_ONE_IN = 4
-
+PIECE_SIZE = 256
 MOST_SHARED = [desc("shared"), asc("partner")]
 
 
-def top_partners(
-    entries: DataFrame,
-    k: int,
-    min_shared: int = 1,
-    basket_limit: int = 512,
-    mask_bits: int = MASK_BITS,
+def shared_baskets(
+    entries: DataFrame, min_shared: int = 1, piece_size: int = PIECE_SIZE
 ) -> DataFrame:
-    """The first ``k`` partners of each item, by most shared baskets and then by lowest partner.
+    """``item``, ``partner`` and ``shared`` in both directions, from ``min_shared`` upwards.
 
     ``entries`` has the columns ``basket`` and ``item``; repeats count once and nulls not at all.
-    Returns ``item``, ``partner``, ``shared`` (at least ``min_shared``) and ``place``. A basket with
-    over ``basket_limit`` entries is oversize. That limit steers the plan and never the result.
     """
-    entries = entries.select("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
-    oversize = entries.groupBy("basket").count().where(F.col("count") > basket_limit)
-    largest = oversize.orderBy(F.desc("count"), "basket").take(mask_bits + 1)
-    giants = [row.basket for row in largest[:mask_bits]]
-
-    ordinary = entries.where(~F.col("basket").isin(giants))
-    if len(largest) > mask_bits:
-        tiles = _tiles(ordinary, oversize, basket_limit)
-    else:
-        baskets = ordinary.groupBy("basket").agg(F.collect_set("item").alias("items"))
-        tiles = baskets.withColumn("partners", F.col("items"))
-    counts = _count_partners(tiles, _hot_items(ordinary)).withColumn("in_giants", F.lit(0))
-    if giants:
-        masks = _masks(entries, giants)
-        counts = _with_shared_giants(counts, masks)
-
-    # A hot item's counts are only partial here, so each stands alone and passes both cuts.
-    counts = counts.selectExpr(
-        "*", "in_ordinary + in_giants AS shared", "if(salt IS NULL, null, partner) AS alone"
-    ).where(f"salt IS NOT NULL OR shared >= {min_shared}")
-    contenders = top_per_group(counts, ["item", "salt", "alone"], MOST_SHARED, k)
-    contenders = contenders.select("item", "partner", "in_ordinary", "in_giants")
-    if giants:
-        contenders = contenders.unionByName(_leaders_in_giants(masks, len(giants), k))
-    totals = (
-        contenders.groupBy("item", "partner")
-        .agg(F.expr("sum(in_ordinary) + max(in_giants) AS shared"))
+    counts = (
+        _tiles(_filled(entries), piece_size)
+        .selectExpr("explode(items) AS one", "others", "same_piece")
+        .selectExpr("one", "explode(others) AS other", "same_piece")
+        .where("one < other OR NOT same_piece")
+        .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+        .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
-    return top_per_group(totals, ["item"], MOST_SHARED, k, "place")
+    return counts.selectExpr("stack(2, low, high, high, low) AS (item, partner)", "shared")
 
 
-def _tiles(entries: DataFrame, oversize: DataFrame, basket_limit: int) -> DataFrame:
-    """Baskets as pairs of bounded pieces, for when the mask has no room for every oversize one.
+def _filled(entries: DataFrame) -> DataFrame:
+    return entries.select("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
 
-    The pieces of one basket are spread over the tasks, so none of them holds or expands it whole.
-    """
-    piece = F.pmod(F.hash("item"), F.ceil(F.col("count") / basket_limit)).alias("piece")
-    pieces = materialize(
-        entries.join(materialize(oversize), "basket", "left")
-        .groupBy("basket", piece)
+
+def _tiles(entries: DataFrame, piece_size: int) -> DataFrame:
+    """Each piece of a basket beside itself and beside each later piece."""
+    cuts = entries.groupBy("basket").agg(F.ceil(F.count("*") / piece_size).alias("cuts"))
+    pieces = (
+        entries.join(materialize(cuts.where("cuts > 1")), "basket", "left")
+        .fillna(1, "cuts")
+        .groupBy("basket", "cuts", F.expr("pmod(hash(item), cuts) AS piece"))
         .agg(F.collect_set("item").alias("items"))
     )
-    whole = pieces.where("piece IS NULL").selectExpr("basket", "items", "items AS partners")
-    cut = pieces.where("piece IS NOT NULL")
-    combined = cut.join(cut.toDF("basket", "other_piece", "partners"), "basket")
-    tasks = shuffle_partitions(entries.sparkSession)
-    spread = combined.repartition(tasks, "basket", "piece", "other_piece")
-    return whole.union(spread.select(whole.columns))
-
-
-def _hot_items(entries: DataFrame) -> DataFrame:
-    """Each hot ``item`` with the number of ``salts`` to spread it over.
-
-    There are at most ``HOT_FROM_ONE_IN`` of them per shuffle partition, so they are broadcast.
-    """
-    share = entries.count() // (HOT_FROM_ONE_IN * shuffle_partitions(entries.sparkSession)) + 1
-    salts = entries.groupBy("item").agg(F.ceil(F.count("*") / share).alias("salts"))
-    return F.broadcast(salts.where("salts > 1"))
-
-
-def _count_partners(tiles: DataFrame, hot_items: DataFrame) -> DataFrame:
-    """Shared baskets per item, partner and ``salt``, which is null unless the item is hot."""
-    stripes = (
-        tiles.selectExpr("basket", "explode(items) AS item", "partners")
-        .join(hot_items, "item", "left")
-        .selectExpr("item", "pmod(xxhash64(basket), salts) AS salt", "partners")
+    dealt = pieces.selectExpr("*", "explode(sequence(0, cuts - 1)) AS mate").withColumn(
+        "tile", F.expr("least(piece, mate) * cuts + greatest(piece, mate)")
     )
+    # A tile is far more work than its bytes suggest, so its partitions must not be merged.
     return (
-        stripes.repartition(shuffle_partitions(tiles.sparkSession), "item", "salt")
-        .selectExpr("item", "salt", "explode(partners) AS partner")
-        .where("item != partner")
-        .groupBy("item", "salt", "partner")
-        .agg(F.count("*").alias("in_ordinary"))
+        dealt.repartition(shuffle_partitions(entries.sparkSession), "basket", "tile")
+        .groupBy("basket", "tile")
+        .agg(
+            F.min_by("items", "piece").alias("items"),
+            F.max_by("items", "piece").alias("others"),
+            F.expr("bool_or(piece = mate) AS same_piece"),
+            F.count("*").alias("pieces"),
+        )
+        .where("same_piece OR pieces = 2")
     )
 
 
-def _masks(entries: DataFrame, giants: list[object]) -> DataFrame:
-    """Each item of a giant basket with its ``mask``; the lowest bit is the largest basket."""
-    held = entries.where(F.col("basket").isin(giants))
-    numbered = held.withColumn("giant", F.array_position(F.lit(giants), F.col("basket")) - 1)
-    return materialize(numbered.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, giant)) AS mask")))
-
-
-def _with_shared_giants(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    with_mask = pairs.join(masks, "item", "left")
-    with_both = with_mask.join(masks.toDF("partner", "partner_mask"), "partner", "left")
-    in_giants = F.expr("zeroifnull(bit_count(mask & partner_mask))")
-    return with_both.withColumn("in_giants", in_giants).drop("mask", "partner_mask")
-
-
-def _leaders_in_giants(masks: DataFrame, giant_count: int, k: int) -> DataFrame:
-    """Pairs that include each item's first ``k`` partners, counting giant baskets only.
+def top_partners(
+    entries: DataFrame, k: int, min_shared: int = 1, piece_size: int = PIECE_SIZE
+) -> DataFrame:
+    """The first ``k`` rows of :func:`shared_baskets` for each item, with their ``place``.
 
-    A pair is scored in the smallest giant that holds it, where only that giant and larger ones can
-    count. So the items of a giant fall into classes by that part of their mask: one class in the
-    largest, at most two in the next, and so on. Classes are compared instead of items, each through
-    its ``k + 1`` lowest members, of which one may be the item itself.
+    Partners go by most shared baskets and then by lowest partner. Items that are in the very same
+    baskets have the same list from their ``k + 1``-th on, so the later ones are never paired.
     """
-    seats = (
-        masks.selectExpr("*", f"explode(sequence(0, {giant_count - 1})) AS giant")
-        .where("getbit(mask, giant) = 1")
-        .selectExpr("*", "mask & (shiftleft(2L, giant) - 1) AS class")
-    )
-    classes = seats.selectExpr("giant", "class", f"pmod(hash(class), {GIANT_SALTS}) AS salt")
-    rivals = top_per_group(seats, ["class"], [asc("item")], k + 1).selectExpr(
-        "giant",
-        "item AS partner",
-        "mask AS partner_mask",
-        f"explode(sequence(0, {GIANT_SALTS - 1})) AS salt",
-    )
-    scores = (
-        classes.distinct()
-        .repartition(shuffle_partitions(masks.sparkSession), "giant", "salt")
-        .join(rivals, ["giant", "salt"])
-        .selectExpr("class", "partner", "partner_mask", "bit_count(class & partner_mask) AS shared")
-    )
-    best = top_per_group(scores, ["class"], MOST_SHARED, k + 1)
-    return (
-        join_splittable(seats, best, ["class"])
-        .where("item != partner")
-        .selectExpr(
-            "item", "partner", "0 AS in_ordinary", "bit_count(mask & partner_mask) AS in_giants"
-        )
-    )
+    held = materialize(_filled(entries).distinct())
+    spares = materialize(_spare_twins(held, k + 1))
+    counts = shared_baskets(held.join(spares, "item", "left_anti"), min_shared, piece_size)
+    best = materialize(top_per_group(counts, ["item"], MOST_SHARED, k, "place"))
+    borrowed = spares.join(best.withColumnRenamed("item", "stand_in"), "stand_in")
+    return best.union(borrowed.select(best.columns))
+
+
+def _spare_twins(held: DataFrame, keep: int) -> DataFrame:
+    """Each ``item`` after the first ``keep`` in the same baskets; their last is ``stand_in``."""
+    digest = F.expr("struct(bit_xor(xxhash64(basket)), bit_xor(xxhash64(1, basket))) AS baskets")
+    items = held.groupBy("item").agg(digest)
+    first = top_per_group(items, ["baskets"], [asc("item")], keep)
+    last = first.where(F.col("rank") == keep).selectExpr("baskets", "item AS stand_in")
+    return join_splittable(items, last, ["baskets"]).where("item > stand_in").drop("baskets")

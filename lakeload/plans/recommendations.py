@@ -1,116 +1,111 @@
 """Suggesting products to customers from what everybody has bought.
 
-A product's score for a customer starts as its popularity, the number of sales per customer. Each
-product that the customer owns then adds a boost to its nearest neighbours: how much more often than
-by chance they are in the same order as it.
+A product's score for a customer is its popularity, the number of sales per customer, plus the
+strongest boost from any product that the customer owns: how much more often than by chance the two
+are in one order. Every positive boost is kept.
 
-The suggestions are the exact best under that score over the whole catalog, although most scores
-are never computed: a product without a boost can't beat a more popular one.
+The suggestions are the exact best under that score over the whole catalog, although most scores are
+never computed. Each product has a list of what it boosts, by falling score, and a customer needs
+only the first few products of a list that they don't own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.ordering import asc, desc
-from lakeload.operators.cooccurrence import top_partners
+from lakeload.operators.cooccurrence import shared_baskets
 from lakeload.operators.joins import join_splittable
 from lakeload.operators.ranking import rank_within, top_per_group
 from lakeload.session import map_concurrently
 from lakeload.sources.tables import load
 from lakeload.workspace import materialize
 
-# Boosts are added as whole multiples of one over this, so that the order of rows doesn't matter.
-BOOST_SCALE = 10**8
+# The lists are handed out in pages of this many products.
+PAGE_SIZE = 12
 
-# The popularity list is handed out in pages of this many products.
-PAGE_SIZE = 16
+BEST_FIRST = [desc("score"), asc("product_id")]
 
 
 def recommend(
-    orders: DataFrame, lines: DataFrame, catalog: DataFrame, k: int, neighbours: int = 10
+    orders: DataFrame, lines: DataFrame, catalog: DataFrame, k: int, affinity: float = 1.0
 ) -> DataFrame:
     """The ``k`` best catalog products that each customer hasn't bought, or all that are left.
 
     ``orders`` has ``order_id`` and ``customer_id``, ``lines`` has ``order_id`` and ``product_id``,
-    and ``catalog`` lists each ``product_id`` on offer once. Returns ``customer_id``,
-    ``suggestion_rank``, ``product_id`` and ``score``.
+    and ``catalog`` lists each ``product_id`` on offer once. ``affinity`` weighs the boosts against
+    popularity. Returns ``customer_id``, ``suggestion_rank``, ``product_id`` and ``score``.
     """
-    order_count, customer_count = orders.agg(F.count("*"), F.count_distinct("customer_id")).first()
     placed = orders.where("customer_id IS NOT NULL")
-    sales = lines.groupBy("product_id").agg(F.count("*").alias("sales"))
-    on_offer = materialize(
-        catalog.join(sales, "product_id", "left").selectExpr(
-            "product_id",
-            f"zeroifnull(sales) / {max(customer_count, 1)} AS popularity",
-            f"zeroifnull(sales) / {max(order_count, 1)} AS chance",
-        )
-    )
-    owned, rules, pages = map_concurrently(
+    owned, scores = map_concurrently(
         orders.sparkSession,
         materialize,
         [
-            lines.join(placed, "order_id").select("customer_id", "product_id").distinct(),
-            _boost_rules(lines, sales, on_offer, neighbours),
-            _popularity_pages(on_offer),
+            lines.join(placed, "order_id").select("customer_id", "product_id").dropna().distinct(),
+            _scores_by_item(orders, lines, catalog, affinity),
         ],
     )
-    boosted = owned.toDF("customer_id", "item").join(rules, "item").drop("item")
-    popular = _popular_enough(placed.select("customer_id").distinct(), owned, pages, k)
-    scores = (
-        boosted.unionByName(popular.withColumn("boost", F.lit(0)))
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr(f"max(popularity) + sum(boost) / {BOOST_SCALE} AS score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-    )
-    order = [desc("score"), asc("product_id")]
-    best = top_per_group(scores, ["customer_id"], order, k, "suggestion_rank")
+    ranked = rank_within(scores, ["item"], BEST_FIRST, position="place")
+    page = f"(place - 1) div {PAGE_SIZE} AS page"
+    lists = materialize(ranked.selectExpr("struct(item) AS list", page, "product_id", "score"))
+    everybody = placed.selectExpr("customer_id", "null").distinct()
+    readers = owned.union(everybody).selectExpr("customer_id", "struct(product_id AS item) AS list")
+
+    offers = _read_far_enough(readers, lists, owned, k)
+    totals = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    best = top_per_group(totals, ["customer_id"], BEST_FIRST, k, "suggestion_rank")
     return best.select("customer_id", "suggestion_rank", "product_id", "score")
 
 
-def _boost_rules(
-    lines: DataFrame, sales: DataFrame, on_offer: DataFrame, neighbours: int
+def _scores_by_item(
+    orders: DataFrame, lines: DataFrame, catalog: DataFrame, affinity: float
 ) -> DataFrame:
-    """By how much owning ``item`` raises the score of ``product_id``.
+    """The ``score`` of ``product_id`` for an owner of ``item``, and for anybody if that is null.
 
-    The count of shared orders is lowered by its standard deviation, so a single one gives nothing.
+    The count of shared orders is lowered by its standard deviation, so a single one gives nothing,
+    and a product that sold once need not be paired.
     """
-    entries = lines.selectExpr("order_id AS basket", "product_id AS item")
-    boost = f"bigint(rint(((shared - sqrt(shared)) / sales - chance) * {BOOST_SCALE})) AS boost"
-    return (
-        top_partners(entries, neighbours, min_shared=2)
-        .join(sales.toDF("item", "sales"), "item")
+    order_count, customer_count = orders.agg(F.count("*"), F.count_distinct("customer_id")).first()
+    sales = materialize(lines.groupBy("product_id").agg(F.count("*").alias("sales")))
+    on_offer = catalog.join(sales, "product_id", "left").selectExpr(
+        "product_id",
+        f"zeroifnull(sales) / {max(customer_count, 1)} AS popularity",
+        f"zeroifnull(sales) / {max(order_count, 1)} AS chance",
+    )
+    resold = lines.join(sales.where("sales > 1"), "product_id", "left_semi")
+    pairs = shared_baskets(resold.selectExpr("order_id AS basket", "product_id AS item"), 2)
+    boosted = (
+        pairs.join(sales.toDF("item", "sales"), "item")
         .join(on_offer, F.expr("partner = product_id"))
-        .selectExpr("item", "product_id", "popularity", boost)
+        .withColumn("boost", F.expr("(shared - sqrt(shared)) / sales - chance") * affinity)
         .where("boost > 0")
+        .selectExpr("item", "product_id", "popularity + boost AS score")
     )
+    return boosted.union(on_offer.selectExpr("null", "product_id", "popularity"))
 
 
-def _popularity_pages(on_offer: DataFrame) -> DataFrame:
-    """The catalog from its most popular product, in pages that are numbered from 0."""
-    ranked = rank_within(on_offer, [], [desc("popularity")], [asc("product_id")], position="place")
-    return ranked.selectExpr("product_id", "popularity", f"(place - 1) div {PAGE_SIZE} AS page")
+def _read_far_enough(readers: DataFrame, lists: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    """From each list that a customer reads, at least the first ``k`` products that they don't own.
 
+    The first page does for nearly all, which is ``PAGE_SIZE`` rows per purchase however long a
+    bestseller's list is. Whoever owns too much of it reads on for as many products as they own.
+    """
 
-def _popular_enough(customers: DataFrame, owned: DataFrame, pages: DataFrame, k: int) -> DataFrame:
-    """For each customer, enough of the most popular products to include ``k`` they don't own.
+    def read(pages: DataFrame) -> DataFrame:
+        marks = owned.withColumn("is_owned", F.lit(True))
+        return pages.join(marks, ["customer_id", "product_id"], "left")
 
-    The first page does for most. Whoever owns too much of it gets as many further products as they
-    own in all, so the rows stay proportional to the purchases.
-    """
-    first_page = F.broadcast(pages.where("page = 0"))
-    holdings = (
-        owned.join(first_page, "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("in_all"), F.count("page").alias("on_first_page"))
-    )
-    last_page = (
-        f"if(zeroifnull(on_first_page) + {k} <= {PAGE_SIZE}, 0, "
-        f"(zeroifnull(in_all) + {k} - 1) div {PAGE_SIZE})"
-    )
-    wanted = customers.join(holdings, "customer_id", "left").selectExpr(
-        "customer_id", f"explode(sequence(0, {last_page})) AS page"
+    first = materialize(read(readers.join(lists.where("page = 0"), "list")))
+    left_short = (
+        first.groupBy("customer_id", "list")
+        .agg(F.count("*").alias("products"), F.count("is_owned").alias("spent"))
+        .where(f"products = {PAGE_SIZE} AND products - spent < {k}")
     )
-    return join_splittable(wanted, pages, ["page"]).drop("page")
+    holdings = owned.groupBy("customer_id").agg(F.count("*").alias("holdings"))
+    ends = lists.where("page > 0").groupBy("list").agg(F.max("page").alias("last_page"))
+    last_needed = f"least(last_page, (holdings + {k} - 1) div {PAGE_SIZE})"
+    wanted = join_splittable(join_splittable(left_short, holdings, ["customer_id"]), ends, ["list"])
+    pages = wanted.selectExpr("customer_id", "list", f"explode(sequence(1, {last_needed})) AS page")
+    return first.unionByName(read(pages.join(lists, ["list", "page"]))).where("is_owned IS NULL")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -2,20 +2,15 @@ import random
 
 import pytest
 
-from lakeload.operators.cooccurrence import top_partners
+from lakeload.operators.cooccurrence import _tiles, top_partners
 from lakeload.workspace import checkpoint
 from tests.brute_force import all_pairs_top
 from tests.comparison import assert_rows
 
 
-@pytest.mark.parametrize(
-    "basket_limit, mask_bits, min_shared",
-    [(512, 62, 1), (8, 62, 1), (8, 62, 3), (8, 3, 1), (8, 0, 2), (1, 62, 1)],
-)
-def test_every_plan_gives_the_result_of_counting_all_pairs(
-    spark, basket_limit, mask_bits, min_shared
-):
-    rng = random.Random(basket_limit + mask_bits)
+@pytest.mark.parametrize("piece_size, min_shared", [(512, 1), (8, 1), (8, 3), (3, 2), (1, 1)])
+def test_any_tiling_gives_the_result_of_counting_all_pairs(spark, piece_size, min_shared):
+    rng = random.Random(piece_size + min_shared)
     sizes = [150, 90, 60, 60, 30, 20, 12, 9, *[rng.randint(1, 6) for _ in range(150)]]
     entries = [
         (basket, 77 if rng.random() < 1 / 3 else rng.randrange(200))
@@ -24,7 +19,7 @@ def test_every_plan_gives_the_result_of_counting_all_pairs(
     ]
     entries += [(None, 1), (None, 2), (0, None), (999, 999)]
     frame = spark.createDataFrame(entries, "basket long, item long")
-    found = top_partners(frame, 3, min_shared, basket_limit, mask_bits)
+    found = top_partners(frame, 3, min_shared, piece_size)
     assert_rows(found, all_pairs_top(entries, 3, min_shared))
 
 
@@ -43,3 +38,10 @@ def test_giant_baskets_are_never_expanded(spark):
         (9, 1, 1, 2),
     ]
     assert_rows(checkpoint(found).where("item IN (0, 7, 9)"), expected)
+
+
+def test_a_huge_basket_is_spread_evenly_over_the_tasks(spark):
+    tiles = _tiles(spark.range(5000).selectExpr("id DIV 5000 AS basket", "id AS item"), 100)
+    work = tiles.selectExpr("spark_partition_id() AS task", "size(items) * size(others) AS pairs")
+    shares = [row[1] for row in work.groupBy("task").sum("pairs").collect()]
+    assert len(shares) == 4 and max(shares) < 1.3 * min(shares)

@@ -96,14 +96,14 @@ def score_every_product(orders, lines, catalog):
     owned, rules = defaultdict(set), defaultdict(list)
     for order, product in lines:
         owned[orders.get(order)].add(product)
-    for item, partner, shared, _ in all_pairs_top(lines, 10, 1):
+    for item, partner, shared, _ in all_pairs_top(lines, None, 1):
         boost = (shared - shared**0.5) / sales[item] - sales[partner] / len(orders)
         if partner in catalog and boost > 0:
-            rules[item].append((partner, round(boost, 8)))
+            rules[item].append((partner, sales[partner] / len(customers) + boost))
     for customer in customers:
         scores = {product: sales[product] / len(customers) for product in catalog}
-        for partner, boost in (rule for item in owned[customer] for rule in rules[item]):
-            scores[partner] += boost
+        for partner, score in (rule for item in owned[customer] for rule in rules[item]):
+            scores[partner] = max(scores[partner], score)
         ranked = sorted(catalog - owned[customer], key=lambda key: (-scores[key], key))
         yield from ((customer, n, key, scores[key]) for n, key in enumerate(ranked[:5], start=1))
 
@@ -125,8 +125,28 @@ def test_recommendations_find_more_held_out_purchases_than_popularity(spark, sho
     )
     known = purchases.where("pmod(hash(customer_id, product_id), 5) != 0").drop("customer_id")
 
-    def hits(neighbours):
-        suggested = recommend(orders, known, load(spark, shop_dir, "products"), 5, neighbours)
+    def hits(affinity):
+        suggested = recommend(orders, known, load(spark, shop_dir, "products"), 5, affinity)
         return suggested.join(purchases, ["customer_id", "product_id"], "left_semi").count()
 
-    assert hits(neighbours=10) > 1.25 * hits(neighbours=0)
+    assert hits(affinity=1) > 1.25 * hits(affinity=0)
+
+
+def test_the_weakest_of_many_neighbours_still_counts(spark):
+    # Product 0 goes with 1 to 30, least often with the last. The customer owns all but that one.
+    baskets = [[0, partner] for partner in range(1, 31) for _ in range(9 if partner == 30 else 10)]
+    owned = [[product] for product in range(30)]
+    orders = dict.fromkeys(range(len(owned)), 1) | {key: key for key in range(30, 5000)}
+    lines = [
+        (order, product)
+        for order, basket in enumerate([*owned, *baskets, *[[99]] * 20])
+        for product in basket
+    ]
+    suggested = recommend(
+        spark.createDataFrame(orders.items(), ["order_id", "customer_id"]),
+        spark.createDataFrame(lines, ["order_id", "product_id"]),
+        spark.range(100).toDF("product_id"),
+        k=2,
+    )
+    found = suggested.where("customer_id = 1").select("suggestion_rank", "product_id")
+    assert_rows(found, [(1, 30), (2, 99)])
