@@ -33,17 +33,20 @@ class Pace:
         max_batch_bytes: The most input that one micro-batch takes from a backlog.
         state_partitions: How many partitions a new job's state gets, for good. By default that is
             the session's number of shuffle partitions.
+        max_file_age: How long the names of files are remembered, counted back from the newest
+            file's modification time. A file that arrives with an older time than that is ignored.
     """
 
     interval: str | None = None
     max_batch_bytes: int = 256 * 2**30
     state_partitions: int | None = None
+    max_file_age: str = "365d"
 
     def read(
         self, spark: SparkSession, path: str, source: str, schema: StructType | None = None
     ) -> DataFrame:
-        """A stream of the files that arrive in a folder, however old their timestamps are."""
-        options = {"maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": "36500d"}
+        """A stream of the files that arrive in a folder."""
+        options = {"maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": self.max_file_age}
         return spark.readStream.load(path, source, schema, **options)
 
     def schedule(self, writer: DataStreamWriter, output_path: str) -> DataStreamWriter:

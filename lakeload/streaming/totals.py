@@ -1,42 +1,24 @@
 """Streaming jobs that keep daily totals with exact distinct counts, however late a row arrives.
 
-Both need to know whether a key was seen before, at any distance in time. Spark's streaming
-deduplication would hold every key ever seen in executor state, and send all copies of a hot key to
-one task. Here each micro-batch is aggregated per key first and then compared with a stored table of
-the keys seen so far, of which only the micro-batch's key range is read.
+The keys seen so far and the running totals are Spark's own streaming state, in RocksDB. A
+micro-batch looks up its own keys there and writes only the days that it changed. The state has no
+watermark, because a key must be recognised at any distance in time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from lakeload.operators.joins import matching
 from lakeload.sources.keyed_table import KeyedTable
-from lakeload.sources.tables import (
-    DAY,
-    INT,
-    LONG,
-    MOMENT,
-    ORDER_CHANGES,
-    ORDER_ITEMS,
-    TEXT,
-    schema_of,
-)
+from lakeload.sources.tables import LONG, ORDER_CHANGES, ORDER_ITEMS, schema_of
 from lakeload.streaming.runtime import Pace, start_updates
 
-DAILY_REVENUE = schema_of(
-    order_date=DAY,
-    order_status=TEXT,
-    total_amount=DecimalType(38, 2),
-    total_lines=LONG,
-    total_orders=LONG,
-)
-DAILY_CHANGES = schema_of(
-    change_day=DAY, order_status=TEXT, change_count=LONG, last_modified=MOMENT
-)
+ORDER_SUBTOTALS = schema_of(order_id=LONG, amount=DecimalType(28, 2), lines=LONG)
 
 
 def track_daily_revenue(
@@ -44,78 +26,56 @@ def track_daily_revenue(
 ) -> tuple[KeyedTable, StreamingQuery]:
     """Keep revenue, lines and distinct orders per day and status current as order lines arrive.
 
-    A line whose order isn't among the stored ``orders`` is left out.
+    A line whose order isn't among the stored ``orders`` is left out and leaves no trace, so an
+    order that is stored later counts from its next line on.
     """
-    spark = orders.sparkSession
-    report = KeyedTable(spark, target, DAILY_REVENUE, ["order_date", "order_status"])
-    seen = KeyedTable(spark, f"{target}/_seen", schema_of("order_id"), ["order_id"])
-
-    def increments(per_order: DataFrame, in_range: Column) -> DataFrame:
-        return per_order.join(orders.where(in_range), "order_id").selectExpr(
-            "date(order_date)", "order_status", "amount", "line_count", "bigint(is_first)"
+    spark, key = orders.sparkSession, ["order_date", "order_status"]
+    stored = orders.selectExpr("order_id", "date(order_date) AS order_date", "order_status")
+    lines = pace.read(spark, arrivals, "parquet", ORDER_ITEMS)
+    matched = _subtotals(lines).join(stored, "order_id")
+    first_seen = matched.selectExpr("order_id", *key, "true AS is_new").dropDuplicates(["order_id"])
+    totals = (
+        matched.unionByName(first_seen, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            F.sum("amount").alias("total_amount"),
+            F.sum("lines").alias("total_lines"),
+            F.count("is_new").alias("total_orders"),
         )
+    )
+    report = KeyedTable(spark, target, totals.schema, key)
+    return report, start_updates(totals, report, pace)
 
-    def apply_batch(lines: DataFrame, number: int) -> None:
-        per_order = (
-            lines.where("order_item_order_id IS NOT NULL")
-            .groupBy(F.col("order_item_order_id").alias("order_id"))
-            .agg(F.sum("order_item_subtotal").alias("amount"), F.count("*").alias("line_count"))
-        )
-        _accumulate(per_order, seen, report, number, increments, [F.sum, F.sum, F.sum])
 
-    lines = pace.read(spark, arrivals, "parquet", ORDER_ITEMS)
-    return report, start_updates(lines, report, pace, apply_batch)
+def _subtotals(lines: DataFrame) -> DataFrame:
+    """The lines summed per order within each Arrow batch, so that a huge order is no hot key.
+
+    A ``groupBy`` would be a stateful operator here, and Spark allows no deduplication after one.
+    """
+    layout = to_arrow_schema(ORDER_SUBTOTALS)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            orders = pa.table(batch).group_by("order_id", use_threads=False)
+            sums = orders.aggregate([("amount", "sum"), ([], "count_all")])
+            yield from sums.rename_columns(layout.names).cast(layout).to_batches()
+
+    narrow = lines.selectExpr("order_item_order_id AS order_id", "order_item_subtotal AS amount")
+    return narrow.mapInArrow(combine, ORDER_SUBTOTALS)
 
 
 def track_daily_changes(
     spark: SparkSession, arrivals: str, target: str, pace: Pace = Pace()
 ) -> tuple[KeyedTable, StreamingQuery]:
     """Keep the number of order changes per day and status current, ignoring redelivered rows."""
-    report = KeyedTable(spark, target, DAILY_CHANGES, ["change_day", "order_status"])
-    identity = schema_of("order_id", batch_no=INT)
-    seen = KeyedTable(spark, f"{target}/_seen", identity, identity.names)
-
-    def increments(changes: DataFrame, _: Column) -> DataFrame:
-        fresh = changes.where("is_first")
-        return fresh.selectExpr("date(modified_at)", "order_status", "1L", "modified_at")
-
-    def apply_batch(changes: DataFrame, number: int) -> None:
-        distinct = changes.select(*identity.names, "order_status", "modified_at").distinct()
-        _accumulate(distinct, seen, report, number, increments, [F.sum, F.max])
-
-    changes = pace.read(spark, arrivals, "parquet", ORDER_CHANGES)
-    return report, start_updates(changes, report, pace, apply_batch)
-
-
-def _accumulate(
-    batch: DataFrame,
-    seen: KeyedTable,
-    report: KeyedTable,
-    number: int,
-    increments: Callable[[DataFrame, Column], DataFrame],
-    combiners: Sequence[Callable[[str], Column]],
-) -> None:
-    """Add a micro-batch, which has one row per key of ``seen``, to ``report``.
-
-    ``increments`` gets the batch with ``is_first`` and a condition for its key range, and returns
-    rows shaped like the report's. ``combiners`` merge them into each measure. The report is written
-    before the keys, so a replay either computes the same increments or finds them already applied.
-    """
-    batch = batch.persist()
-    try:
-        spans = batch.select([F.array(F.min(key), F.max(key)) for key in seen.keys]).first()
-        in_range = F.lit(True)
-        for key, (low, high) in zip(seen.keys, spans):
-            in_range &= F.col(key).between(low, high)
-        earlier = seen.read().where(in_range).withColumn("is_first", F.lit(False))
-        marked = batch.join(earlier, list(seen.keys), "left").fillna(True, "is_first")
-
-        measures = report.schema.names[len(report.keys) :]
-        totals = [combine(name).alias(name) for combine, name in zip(combiners, measures)]
-        added = increments(marked, in_range).toDF(*report.schema.names)
-        added = added.groupBy(*report.keys).agg(*totals)
-        so_far = matching(report.read(), added, report.keys)
-        report.upsert(added.union(so_far).groupBy(*report.keys).agg(*totals), number)
-        seen.upsert(marked.where("is_first"), number)
-    finally:
-        batch.unpersist()
+    key = ["change_day", "order_status"]
+    counts = (
+        pace.read(spark, arrivals, "parquet", ORDER_CHANGES)
+        .select("order_id", "batch_no", "order_status", "modified_at")
+        .dropDuplicates(["order_id", "batch_no"])
+        .withColumn("change_day", F.expr("date(modified_at)"))
+        .groupBy(key)
+        .agg(F.count("*").alias("change_count"), F.max("modified_at").alias("last_modified"))
+    )
+    report = KeyedTable(spark, target, counts.schema, key)
+    return report, start_updates(counts, report, pace)

@@ -44,6 +44,10 @@ def finish(started):
     return table.read()
 
 
+def lines(*pairs):
+    return [(0, order, 1, 1, amount and Decimal(amount), None) for order, amount in pairs]
+
+
 def forget_last_commit(output):
     """Leave the checkpoint as if the job had died after writing its last micro-batch."""
     last = max(Path(output, "_checkpoint/commits").glob("[0-9]*"))
@@ -87,7 +91,7 @@ def test_an_older_change_never_overwrites_a_newer_one(spark, arrivals, target, d
     assert_rows(current, [newest, tie_winner, (3, MONDAY, 7, "NEW", None, None), inserted])
 
 
-@pytest.mark.parametrize("dies_before", ["target", "_seen", "checkpoint"])
+@pytest.mark.parametrize("dies_before", ["writing", "returning", "checkpoint"])
 def test_revenue_counts_everything_once_wherever_the_job_dies(
     spark, arrivals, target, deliver, monkeypatch, dies_before
 ):
@@ -97,12 +101,9 @@ def test_revenue_counts_everything_once_wherever_the_job_dies(
     upsert = KeyedTable.upsert
 
     def failing_upsert(table, rows, number):
-        if table.path.endswith(dies_before):
-            raise OSError("made-up failure")
-        upsert(table, rows, number)
-
-    def lines(*pairs):
-        return [(0, order, 1, 1, amount and Decimal(amount), None) for order, amount in pairs]
+        if dies_before == "returning":
+            upsert(table, rows, number)
+        raise OSError("made-up failure")
 
     deliver(ORDER_ITEMS, *lines((1, "0.10"), (3, None), (404, "9"), (None, "9")))
     finish(track_daily_revenue(orders, arrivals, target))
@@ -120,6 +121,27 @@ def test_revenue_counts_everything_once_wherever_the_job_dies(
     assert_rows(report, [(MONDAY.date(), "A", Decimal("1.30"), 4, 2), (None, None, None, 2, 1)])
 
 
+def test_an_order_counts_although_its_first_line_came_before_it(spark, arrivals, target, deliver):
+    orders = spark.createDataFrame([(1, MONDAY, 7, "A")], ORDERS)
+    deliver(ORDER_ITEMS, *lines((1, "9")))
+    assert_rows(finish(track_daily_revenue(orders.where("order_id = 0"), arrivals, target)), [])
+    deliver(ORDER_ITEMS, *lines((1, "2")))
+    report = finish(track_daily_revenue(orders, arrivals, target))
+    assert_rows(report, [(MONDAY.date(), "A", Decimal(2), 1, 1)])
+
+
+def test_a_micro_batch_touches_only_its_own_keys_in_the_state(spark, arrivals, target, deliver):
+    orders = spark.createDataFrame([(key, MONDAY, 7, "A") for key in range(100)], ORDERS)
+    deliver(ORDER_ITEMS, *lines(*[(key, "1") for key in range(99)]))
+    finish(track_daily_revenue(orders, arrivals, target))
+    deliver(ORDER_ITEMS, *lines((99, "1"), *[(0, "1")] * 500))
+    started = track_daily_revenue(orders, arrivals, target)
+    assert_rows(finish(started), [(MONDAY.date(), "A", Decimal(600), 600, 100)])
+    states = started[1].lastProgress["stateOperators"]
+    sizes = {(state["numRowsTotal"], state["numRowsUpdated"]) for state in states}
+    assert sizes == {(100, 1), (1, 1)}
+
+
 def test_redelivered_changes_count_once_and_late_ones_still_count(spark, arrivals, target, deliver):
     first, noon = (1, None, None, "A", MONDAY, 1), MONDAY.replace(hour=12)
     deliver(ORDER_CHANGES, first, first, (2, None, None, "A", noon, 1))
