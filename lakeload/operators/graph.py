@@ -1,16 +1,19 @@
 """Paths and components over a table of directed edges with columns ``src``, ``dst`` and ``cost``.
 
-Searches repeat one join and one aggregate until nothing improves. There is no limit on the length
-of a path. Lineage is cut on shared storage after every few steps, so a lost executor costs little.
+A search extends its frontier, the paths that have just improved, until there is none. The edges are
+partitioned once and never shuffled for a step, and there is no limit on the length of a path.
+Lineage is cut on shared storage after every few steps, so a lost executor costs little.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeload.operators.joins import join_splittable
+from lakeload.session import session_settings, shuffle_partitions
 from lakeload.workspace import checkpoint, materialize
 
 # Steps that run as one Spark job between two checkpoints.
@@ -19,6 +22,45 @@ STEPS_PER_PASS = 4
 # A search that outlasts this many passes is walking a long chain, and starts to take shortcuts.
 PASSES_BEFORE_SHORTCUTS = 5
 
+# Only under a plan that is fixed beforehand does a checkpoint remember how it is partitioned.
+KEEP_PARTITIONING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@dataclass(frozen=True)
+class _Exits:
+    """Edges stored by ``node`` and ``stripe``, with the number of ``stripes`` of each hub."""
+
+    edges: DataFrame
+    hubs: DataFrame
+
+    @classmethod
+    def of(cls, moves: DataFrame) -> "_Exits":
+        """A hub has more edges than a partition's share, so hubs are fewer than partitions."""
+        share = moves.count() // shuffle_partitions(moves.sparkSession) + 1
+        edges = moves.withColumnRenamed("src", "node")
+        degrees = edges.groupBy("node").agg(F.ceil(F.count("*") / share).alias("stripes"))
+        hubs = F.broadcast(degrees.where("stripes > 1").checkpoint())
+        stripe = F.expr("coalesce(pmod(hash(dst), stripes), 0)")
+        striped = edges.join(hubs, "node", "left").withColumn("stripe", stripe).drop("stripes")
+        with session_settings(moves.sparkSession, KEEP_PARTITIONING):
+            return cls(striped.repartition("node", "stripe").checkpoint(), hubs)
+
+    def follow(self, frontier: DataFrame) -> DataFrame:
+        """The best ``path`` to each ``node`` that one more edge leads to from the frontier."""
+        cost_type = self.edges.schema["cost"].dataType.simpleString()
+        striped = frontier.join(self.hubs, "node", "left").selectExpr(
+            "node", "path", "explode(sequence(0, coalesce(stripes, 1) - 1)) AS stripe"
+        )
+        longer = F.expr(
+            f"struct(path.source, (path.cost + cost)::{cost_type} AS cost, "
+            "path.steps + steps AS steps)"
+        )
+        extended = self.edges.join(striped.hint("shuffle_hash"), ["node", "stripe"])
+        return extended.groupBy(F.col("dst").alias("node")).agg(F.min(longer).alias("path"))
+
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The cheapest path to each node that ``sources`` reach; no cost may be negative.
@@ -26,44 +68,33 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Returns ``node``, ``source``, ``cost`` and ``steps``, the fewest edges among the cheapest paths.
     A node that several sources reach is reported for the least of them.
     """
-    cost_type = edges.schema["cost"].dataType.simpleString()
-    nodes = edges.select(F.explode(F.array("src", "dst"))).union(sources).toDF("node").distinct()
-    # A free loop on each node carries its best path over to the next step, so that a step reads
-    # the previous state once and the plan of a pass stays a straight line.
-    loops = nodes.selectExpr("node AS src", "node AS dst", f"0::{cost_type} AS cost", "0 AS steps")
-    moves = edges.where("src != dst").selectExpr("src", "dst", "cost", "1 AS steps")
-    moves = materialize(moves.union(loops))
-    shortcuts = _chain_shortcuts(moves.where("steps = 1"))
-
-    starts = sources.toDF("node")
-    best = starts.selectExpr(
-        "node", "node AS source", f"0::{cost_type} AS cost", "0 AS steps", "true AS improved"
+    moves = materialize(edges.where("src != dst").selectExpr("src", "dst", "cost", "1 AS steps"))
+    exits, shortcuts = _Exits.of(moves), _chain_shortcuts(moves)
+    free = f"0::{edges.schema['cost'].dataType.simpleString()}"
+    best = materialize(sources.toDF("node")).selectExpr(
+        "node", f"struct(node AS source, {free} AS cost, 0 AS steps) AS path", "true AS is_open"
     )
     for passes in count():
         if passes >= PASSES_BEFORE_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
-            moves = moves.union(longer)
-        for _ in range(STEPS_PER_PASS):
-            best = _step(best, moves, cost_type)
+            exits = _Exits.of(moves := moves.union(longer))
         progress = Observation()
-        best = checkpoint(best.observe(progress, F.count_if("improved").alias("improved")))
-        if progress.get["improved"] == 0:
-            return best.drop("improved")
-
-
-def _step(best: DataFrame, moves: DataFrame, cost_type: str) -> DataFrame:
-    """Extend the paths that the last step improved by one move, and keep each node's best."""
-    moves = moves.toDF("node", "next_node", "move_cost", "move_steps")
-    offer = F.expr(
-        f"struct(source, (cost + move_cost)::{cost_type} AS cost, "
-        "steps + move_steps AS steps, move_steps > 0 AS improved)"
-    )
-    return (
-        join_splittable(moves, best, ["node"])
-        .where("improved OR move_steps = 0")
-        .groupBy("next_node")
-        .agg(F.min(offer).alias("offer"))
-        .selectExpr("next_node AS node", "offer.*")
-    )
+        best = _advance(best, exits).observe(progress, F.count_if("is_open").alias("open"))
+        with session_settings(edges.sparkSession, KEEP_PARTITIONING):
+            best = checkpoint(best)
+        if progress.get["open"] == 0:
+            return best.select("node", "path.*")
+
+
+def _advance(best: DataFrame, exits: _Exits) -> DataFrame:
+    """Take a few steps from the open paths. Those that only the last step found stay open."""
+    known = best.selectExpr("node AS reached", "path AS known")
+    no_better = F.expr("node = reached AND known <= path")
+    frontier, found = best.where("is_open"), best.withColumn("is_open", F.lit(False))
+    for steps_left in reversed(range(STEPS_PER_PASS)):
+        frontier = exits.follow(frontier).join(known, no_better, "left_anti")
+        found = found.union(frontier.withColumn("is_open", F.lit(steps_left == 0)))
+    merged = found.groupBy("node").agg(F.min(F.struct("path", "is_open")).alias("least"))
+    return merged.select("node", "least.*")
 
 
 def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:

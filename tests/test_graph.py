@@ -1,14 +1,17 @@
 import math
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.operators import graph
 from lakeload.plans import airports
+from lakeload.session import session_settings
 from tests.brute_force import dijkstra
-from tests.comparison import assert_rows, sql_rows
+from tests.comparison import assert_rows, plan_of, sql_rows
 
 EDGES = "src int, dst int, cost long"
 
@@ -72,6 +75,36 @@ def test_long_chains_of_shuffled_nodes_are_components(spark):
     assert_rows(graph.connected_components(spark.range(900), links), expected)
 
 
+@pytest.mark.parametrize("width", [2, 100], ids=["ladder", "grid"])
+@pytest.mark.parametrize("label", ["{}", "xxhash64({})"], ids=["in order", "shuffled"])
+def test_components_take_a_logarithmic_number_of_passes(spark, monkeypatch, width, label):
+    size = 10_000
+    onward = f"explode(array(if((id + 1) % {width} > 0, id + 1, null), id + {width})) AS other"
+    links = spark.range(size).selectExpr("id", onward).where(f"other < {size}")
+    nodes = spark.range(size).selectExpr(label.format("id"))
+    passes, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: passes.append(1) or materialize(rows))
+
+    found = graph.connected_components(nodes, links.selectExpr(*map(label.format, links.columns)))
+
+    assert_rows(found.groupBy("component").count(), [(nodes.groupBy().min().first()[0], size)])
+    assert len(passes) <= math.log2(size) + 1
+
+
+def test_a_step_shuffles_the_frontier_and_never_the_edges(spark):
+    spokes = spark.range(1, 1001).selectExpr("stack(2, 0L, id, id, -id) AS (src, dst)", "1 AS cost")
+    exits = graph._Exits.of(graph.materialize(spokes.selectExpr("*", "1 AS steps")))
+    per_task = exits.edges.where("node = 0").groupBy(F.spark_partition_id()).count()
+    assert per_task.count() > 1
+    frontier = spark.range(7, 8).selectExpr(
+        "id AS node", "struct(0L AS source, 1 AS cost, 1 AS steps) AS path"
+    )
+    with session_settings(spark, graph.KEEP_PARTITIONING):
+        reached = exits.follow(frontier)
+        assert_rows(reached, [(-7, (0, 2, 2))])
+        assert len(re.findall(r"Exchange hashpartitioning\(node\S+ stripe", plan_of(reached))) == 1
+
+
 def test_the_fewest_steps_break_a_tie_in_cost(spark):
     edges = spark.createDataFrame([(0, 1, 1), (1, 2, 1), (0, 2, 2), (2, 3, 1), (0, 3, 9)], EDGES)
     paths = graph.shortest_paths(edges, spark.sql("SELECT 0")).drop("source")
