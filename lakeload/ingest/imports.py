@@ -69,13 +69,18 @@ def balanced_split(earlier_load: DataFrame, column: str, readers: int) -> Split:
 
 
 def import_query(
-    database: Database, sql: str, target: Folder, mode: WriteMode = "errorifexists"
+    database: Database,
+    sql: str,
+    target: Folder,
+    mode: WriteMode = "errorifexists",
+    split: Split = Split(readers=1),
 ) -> Folder:
-    """Have the database evaluate a query, and land its result through one connection.
+    """Have the database evaluate a query, and land its result.
 
-    For a result too large for one reader, define a view and import that with a split column.
+    For several readers, ``split`` names a column of the result. The database is asked for its
+    bounds there, and then evaluates the query for each range separately.
     """
-    return target.write(database.query(sql), mode)
+    return target.write(extract(database.result_of(sql), split=split).rows, mode)
 
 
 def import_to_many(
@@ -95,7 +100,7 @@ def import_all_tables(
     mode: WriteMode = "errorifexists",
 ) -> dict[str, Landed]:
     """Land every table of the database in its own folder under ``root``, named in lower case."""
-    tables = _tables_by_target_name(database, exclude)
+    tables = tables_by_target_name(database, exclude)
     if mode == "errorifexists":
         taken = sorted(tables.keys() & set(filesystem.list_names(database.spark, root.path)))
         if taken:
@@ -121,7 +126,7 @@ def import_all_to_catalog(
     Returns the qualified name of each table. Nothing is loaded if one of them exists already.
     """
     spark = database.spark
-    tables = _tables_by_target_name(database, exclude)
+    tables = tables_by_target_name(database, exclude)
     targets = {name: f"{catalog_database}.{quoted(name)}" for name in tables}
     create_database(spark, catalog_database, location)
     taken = [name for name, target in targets.items() if spark.catalog.tableExists(target)]
@@ -136,7 +141,8 @@ def import_all_to_catalog(
     return targets
 
 
-def _tables_by_target_name(database: Database, exclude: Collection[str]) -> dict[str, str]:
+def tables_by_target_name(database: Database, exclude: Collection[str]) -> dict[str, str]:
+    """The database's tables, by the lower-case names that their copies get."""
     excluded = {name.lower() for name in exclude}
     names = [name for name in database.table_names() if name.lower() not in excluded]
     tables = {name.lower(): name for name in names}

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.ingest.convert import require_apart
-from lakeload.operators.merge import latest_per_key, merge_by_key, require_one_row_per_key
+from lakeload.operators.joins import not_matching
+from lakeload.operators.merge import latest_per_key, merge_by_key, one_row_per_key
 from lakeload.sources.formats import Folder, WriteMode
 from lakeload.sources.keyed_table import KeyedTable
 
@@ -17,23 +18,33 @@ def merge_folders(
     target: Folder,
     keys: Sequence[str],
     mode: WriteMode = "errorifexists",
+    version_by: Sequence[str] = (),
 ) -> Folder:
     """Write a third folder with one row per key, where the whole new row wins.
 
-    Both inputs stay untouched. New data with a null key or with conflicting rows is refused.
+    Both inputs stay untouched. Within either, exact repeats count once, and of different rows for
+    a key the greatest in ``version_by`` does, as in a folder that imports of modified rows have
+    appended to. A null key is refused, and so is a conflict that neither that nor a new row ends.
     """
     require_apart(spark, [old, new], [target])
-    new_rows = new.read(spark)
-    require_one_row_per_key(new_rows, keys)
-    return target.write(merge_by_key(old.read(spark), new_rows.distinct(), keys), mode, old.schema)
+
+    def resolved(rows: DataFrame) -> DataFrame:
+        return one_row_per_key(latest_per_key(rows, keys, version_by) if version_by else rows, keys)
+
+    new_rows = resolved(new.read(spark))
+    untouched = resolved(not_matching(old.read(spark), new_rows, keys))
+    return target.write(untouched.unionByName(new_rows), mode, old.schema)
 
 
 def merge_pulls(dataset: KeyedTable, pulls: DataFrame, pull_column: str) -> None:
     """Merge numbered pulls of changed rows onto a stored dataset, by the dataset's key.
 
     The outcome equals merging the pulls one by one in rising order, but the dataset is rewritten
-    only once, as a new snapshot. A pull with a null key or with conflicting rows is refused.
+    only once, as a new snapshot. It keeps each row's ``pull_column``, so an older pull that is
+    delivered again changes nothing. A pull with a null key or with conflicting rows is refused.
     """
-    require_one_row_per_key(pulls, [*dataset.keys, pull_column])
-    newest = latest_per_key(pulls, dataset.keys, [pull_column]).select(dataset.schema.names)
-    dataset.replace(merge_by_key(dataset.read(), newest, dataset.keys, dataset.version_by))
+    if pull_column not in dataset.schema.names:
+        raise ValueError(f"the dataset needs column {pull_column} to recognise an old pull")
+    versions = one_row_per_key(pulls, [*dataset.keys, pull_column])
+    newest = latest_per_key(versions, dataset.keys, [pull_column]).select(dataset.schema.names)
+    dataset.replace(merge_by_key(dataset.read(), newest, dataset.keys, [pull_column]))

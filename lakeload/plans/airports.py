@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.numbers import exact_amount, is_finite
+from lakeload.functions.ordering import desc
 from lakeload.operators.graph import connected_components, shortest_paths
 from lakeload.operators.joins import join_splittable
+from lakeload.operators.ranking import top_per_group
 from lakeload.sources.tables import load
 from lakeload.workspace import materialize
 
@@ -41,7 +43,7 @@ def best_connected_airports(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("distance").alias("average_distance"),
         )
     )
-    return origins.where(F.col("destinations") == origins.select(F.max("destinations")).scalar())
+    return top_per_group(origins, [], [desc("destinations")], 1, ties=True).drop("rank")
 
 
 BEST_CONNECTED_AIRPORTS_SQL = f"""

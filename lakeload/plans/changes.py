@@ -4,7 +4,7 @@ A pull sees one version of an order, but may deliver it several times. An order'
 the one from its latest pull, or else its row in the snapshot.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.numbers import amounts_as_doubles
@@ -12,17 +12,18 @@ from lakeload.ingest.merges import merge_pulls
 from lakeload.operators.joins import join_splittable
 from lakeload.operators.merge import latest_per_key, merge_by_key
 from lakeload.plans.orders import publish_by_month, with_month
-from lakeload.plans.revenue import REPORT_KEY, daily_revenue
-from lakeload.sources.catalog import in_partitions, replace_rows, scratch_database
+from lakeload.plans.revenue import REPORT_KEY, daily_totals, order_amounts
+from lakeload.sources.catalog import in_partitions, recovered_table, replace_rows, scratch_table
 from lakeload.sources.formats import Parquet
 from lakeload.sources.keyed_table import KeyedTable
 from lakeload.sources.tables import INT, ORDERS, extended, load
-from lakeload.workspace import checkpoint, materialize, scratch_path
+from lakeload.workspace import materialize, scratch_path
 
 
 def _changed_orders(changes: DataFrame) -> DataFrame:
-    """The current row of each order that the feed mentions."""
-    return latest_per_key(changes, ["order_id"], ["batch_no"]).select(ORDERS.names)
+    """The current row of each order that the feed mentions, with its pull and its month."""
+    latest = latest_per_key(changes.select(*ORDERS.names, "batch_no"), ["order_id"], ["batch_no"])
+    return materialize(with_month(latest))
 
 
 def order_changes_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def order_changes_merge(spark: SparkSession, data_dir: str, target: str | None =
     ``batch_no`` is the pull that an order's row came from, or null if the order never changed.
     """
     path = target or scratch_path(spark, "current_orders")
-    dataset = KeyedTable(spark, path, extended(ORDERS, batch_no=INT), ["order_id"])
+    dataset = KeyedTable(spark, path, extended(ORDERS, batch_no=INT), ["order_id"], ["batch_no"])
     if dataset.last_number() is None:
         dataset.replace(load(spark, data_dir, "retail_orders").withColumn("batch_no", F.lit(None)))
     merge_pulls(dataset, load(spark, data_dir, "order_changes"), "batch_no")
@@ -50,24 +51,48 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_no DESC NULLS LA
 def refresh_months(table: str, changes: DataFrame) -> list[str | None]:
     """Apply changes to an order table partitioned by month, and return the months rewritten.
 
-    These are the months that a changed order lies in or moves to. No other file is touched.
+    These are the months that a changed order lies in or moves to. No other file is touched. A table
+    with a ``batch_no`` column keeps each row's pull there, and ignores pulls that aren't newer.
     """
-    changed = materialize(with_month(_changed_orders(changes)))
-    return replace_rows(table, "order_month", changed.select("order_id"), changed)
+    return _apply_changed(table, _changed_orders(changes))
+
+
+def _apply_changed(table: str, changed: DataFrame) -> list[str | None]:
+    stored = recovered_table(changed.sparkSession, table)
+    if "batch_no" in stored.columns:
+        held = stored.selectExpr("order_id AS held_id", "batch_no AS held_batch")
+        outdated = F.expr("order_id = held_id AND batch_no <= held_batch")
+        changed = materialize(changed.join(held, outdated, "left_anti"))
+    fresh = changed.select(stored.columns)
+    return replace_rows(table, "order_month", fresh.select("order_id"), fresh)
 
 
 def month_partition_refresh(
     spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
-    """Apply the feed to a table by month, which starts as the snapshot if it doesn't exist yet.
+    """Apply the feed to a table by month, which starts as the snapshot if it has no rows yet.
 
-    ``rewritten`` tells whether the refresh had to rewrite an order's month.
+    ``rewritten`` tells whether the feed touches an order's month: whether a changed order lies in
+    it now or did in the snapshot. It is the same however often the refresh runs.
     """
-    table = table or f"{scratch_database(spark)}.orders_by_month"
-    if not spark.catalog.tableExists(table):
-        publish_by_month(load(spark, data_dir, "retail_orders"), table, Parquet())
-    months = refresh_months(table, load(spark, data_dir, "order_changes"))
-    return spark.table(table).withColumn("rewritten", in_partitions("order_month", months))
+    table = table or scratch_table(spark, "orders_by_month")
+    snapshot = load(spark, data_dir, "retail_orders")
+    if not _is_loaded(spark, table):
+        publish_by_month(snapshot.selectExpr("*", "int(null) AS batch_no"), table, Parquet())
+    changed = _changed_orders(load(spark, data_dir, "order_changes"))
+    _apply_changed(table, changed)
+    before = with_month(snapshot.join(changed, "order_id", "left_semi")).select("order_month")
+    rewritten = _in_months_of(before.union(changed.select("order_month")))
+    return spark.table(table).drop("batch_no").withColumn("rewritten", rewritten)
+
+
+def _in_months_of(rows: DataFrame) -> Column:
+    months = rows.select("order_month").distinct().collect()
+    return in_partitions("order_month", [month for (month,) in months])
+
+
+def _is_loaded(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.tableExists(table) and not recovered_table(spark, table).isEmpty()
 
 
 MONTH_PARTITION_REFRESH_SQL = f"""
@@ -84,39 +109,58 @@ FROM current_orders
 """
 
 
-def refresh_daily_revenue(
-    table: str, snapshot: DataFrame, items: DataFrame, changes: DataFrame
-) -> None:
-    """Bring a stored daily revenue report up to date with all ``changes`` since ``snapshot``.
+def _ledger_of(report: str) -> str:
+    return f"{report}_orders"
+
+
+def store_daily_revenue(table: str, snapshot: DataFrame, items: DataFrame) -> None:
+    """Store the daily revenue report, and beside it the ledger that it is refreshed from.
+
+    The ledger has the day, status, amount and pull of each order with lines, by month. That
+    includes orders which the snapshot lacks, as a later pull may bring them.
+    """
+    orders = order_amounts(items).join(snapshot, "order_id", "left")
+    ledger = materialize(_ledger_rows(orders.selectExpr("*", "int(null) AS batch_no")))
+    publish_by_month(daily_totals(ledger.dropna(subset=REPORT_KEY)), table, Parquet())
+    publish_by_month(ledger, _ledger_of(table), Parquet())
+
+
+def _ledger_rows(orders: DataFrame) -> DataFrame:
+    day = "date(order_date) AS order_date"
+    return with_month(orders.selectExpr("order_id", day, "order_status", "amount", "batch_no"))
+
+
+def refresh_daily_revenue(table: str, changes: DataFrame) -> None:
+    """Apply any pulls, in any order and any number of times, to a :func:`store_daily_revenue`.
 
-    Only the days that a changed order has ever been on are computed again, from the lines of those
-    days' orders. Their report rows are replaced, so a group that lost its last order disappears.
+    Only the days that a changed order leaves or enters are summed again, from their months of the
+    ledger; order lines are not read. A group that lost its last order disappears. The report is
+    written before the ledger, so a stopped refresh is completed by running it again.
     """
-    changed = _changed_orders(changes)
-    left_from = snapshot.join(changed, "order_id", "left_semi").select("order_date")
-    visited = left_from.union(changes.select("order_date"))
-    days = materialize(visited.selectExpr("date(order_date) AS order_date").dropna().distinct())
-    orders = materialize(
-        merge_by_key(snapshot, changed, ["order_id"])
-        .selectExpr("order_id", "date(order_date) AS order_date", "order_status")
-        .where("order_status IS NOT NULL")
-        .join(days, "order_date", "left_semi")
+    ledger = recovered_table(changes.sparkSession, _ledger_of(table))
+    moves = materialize(
+        ledger.selectExpr("order_id", "amount", "order_date AS left_day", "batch_no AS held_batch")
+        .join(_changed_orders(changes), "order_id")
+        .where("held_batch IS NULL OR held_batch < batch_no")
     )
-    wanted = orders.selectExpr("order_id AS order_item_order_id")
-    their_lines = join_splittable(items, wanted, wanted.columns, "left_semi")
-    fresh = checkpoint(with_month(daily_revenue(orders, their_lines)))
-    replace_rows(table, "order_month", days, fresh)
+    moved = _ledger_rows(moves)
+    visited = moves.selectExpr("explode(array(left_day, date(order_date))) AS order_date")
+    days = materialize(with_month(visited.dropna().distinct()))
+    current = merge_by_key(ledger.where(_in_months_of(days)), moved, ["order_id"])
+    on_those_days = current.join(days, days.columns, "left_semi").dropna(subset=REPORT_KEY)
+    replace_rows(table, "order_month", days, materialize(with_month(daily_totals(on_those_days))))
+    replace_rows(_ledger_of(table), "order_month", moved.select("order_id"), moved)
 
 
 def revenue_incremental_refresh(
     spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
     """Refresh the stored daily revenue with the feed; it is first made from the snapshot."""
-    table = table or f"{scratch_database(spark)}.daily_revenue"
-    snapshot, items = (load(spark, data_dir, name) for name in ("retail_orders", "order_items"))
-    if not spark.catalog.tableExists(table):
-        publish_by_month(daily_revenue(snapshot.dropna(subset=REPORT_KEY), items), table, Parquet())
-    refresh_daily_revenue(table, snapshot, items, load(spark, data_dir, "order_changes"))
+    table = table or scratch_table(spark, "daily_revenue")
+    if not _is_loaded(spark, _ledger_of(table)):
+        snapshot, items = (load(spark, data_dir, name) for name in ("retail_orders", "order_items"))
+        store_daily_revenue(table, snapshot, items)
+    refresh_daily_revenue(table, load(spark, data_dir, "order_changes"))
     return amounts_as_doubles(spark.table(table).drop("order_month"))
 
 

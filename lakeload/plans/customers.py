@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.sources.catalog import run_sql, save_table
+from lakeload.sources.catalog import run_sql, save_table, scratch_table
 from lakeload.sources.delimited import Delimited
 from lakeload.sources.formats import Folder
 from lakeload.sources.tables import attach, load
@@ -39,7 +39,7 @@ def top_customers_by_products(
 ) -> DataFrame:
     """Store the :func:`widest_buyers` as a new catalog table."""
     database = attach(spark, data_dir, "order_items", "retail_orders")
-    return save_table(widest_buyers(spark, database, k), table or f"{database}.top_customers")
+    return save_table(widest_buyers(spark, database, k), table or scratch_table(spark, "buyers"))
 
 
 TOP_CUSTOMERS_BY_PRODUCTS_SQL = """

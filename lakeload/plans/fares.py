@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lakeload.functions.numbers import amounts_as_doubles, exact_amount, is_finite
 from lakeload.functions.ordering import asc
 from lakeload.operators.graph import two_step_paths
-from lakeload.operators.ranking import list_per_group, rank_within, top_per_group
-from lakeload.sources.catalog import save_table, scratch_database
+from lakeload.operators.ranking import rank_within, top_per_group
+from lakeload.sources.catalog import save_table, scratch_table
 from lakeload.sources.tables import load
 from lakeload.workspace import materialize
 
@@ -51,7 +51,7 @@ def route_ranking_table(spark: SparkSession, data_dir: str, table: str | None =
     ranking = rank_within(fares, ROUTE, CHEAPEST_FIRST, position="place").selectExpr(
         "origin AS orig", "dest", "flight_number AS flight_no", "price", "int(place) AS flight_rank"
     )
-    return save_table(ranking, table or f"{scratch_database(spark)}.route_ranking")
+    return save_table(ranking, table or scratch_table(spark, "route_ranking"))
 
 
 ROUTE_RANKING_TABLE_SQL = f"""
@@ -60,21 +60,36 @@ FROM ({RANKED_FARES_SQL})
 """
 
 
-def route_fare_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's different offers as one text of ``flight:price`` entries, cheapest first."""
+def route_fare_lists(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Each route's different offers, cheapest first, in pages of ``flight:price`` entries.
+
+    Pages are numbered from 1 and hold ``page_size`` offers, but for a route's last, so no row grows
+    with the schedule and no offer is left out.
+    """
     offers = materialize(usable_fares(load(spark, data_dir, "flight_legs")).distinct())
-    entry = F.concat_ws(":", F.ifnull("flight_number", F.lit("null")), exact_amount(offers.price))
-    lists = list_per_group(offers, ROUTE, CHEAPEST_FIRST, entry)
-    return lists.toDF(*ROUTE, "offer_count", "offers")
+    entry = F.concat_ws(":", F.ifnull("flight_number", F.lit("null")), exact_amount(F.col("price")))
+    return (
+        rank_within(offers, ROUTE, CHEAPEST_FIRST, position="place")
+        .withColumn("entry", entry)
+        .groupBy(*ROUTE, F.ceil(F.col("place") / page_size).alias("page"))
+        .agg(
+            F.count("*").alias("offer_count"),
+            F.expr("listagg(entry, ',') WITHIN GROUP (ORDER BY place) AS offers"),
+        )
+    )
 
 
 ROUTE_FARE_LISTS_SQL = f"""
-SELECT origin, dest, count(*) AS offer_count,
+SELECT origin, dest, ceil(place / 100)::BIGINT AS page, count(*) AS offer_count,
        string_agg(
-           coalesce(flight_number, 'null') || ':' || price::DECIMAL(38, 2),
-           ',' ORDER BY price, flight_number NULLS LAST
+           coalesce(flight_number, 'null') || ':' || price::DECIMAL(38, 2), ',' ORDER BY place
        ) AS offers
-FROM (SELECT DISTINCT * FROM ({USABLE_FARES_SQL})) GROUP BY 1, 2
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY origin, dest ORDER BY price, flight_number NULLS LAST
+    ) AS place
+    FROM (SELECT DISTINCT * FROM ({USABLE_FARES_SQL}))
+) GROUP BY 1, 2, 3
 """
 
 

@@ -12,12 +12,13 @@ from lakeload.ingest.convert import fan_out
 from lakeload.ingest.imports import import_table
 from lakeload.operators.cooccurrence import top_partners
 from lakeload.operators.ranking import rank_within, top_per_group
-from lakeload.sources.catalog import save_table
+from lakeload.sources.catalog import save_table, scratch_table
 from lakeload.sources.database import Database
 from lakeload.sources.delimited import Delimited
+from lakeload.sources.extract import Split
 from lakeload.sources.formats import Avro, Folder
 from lakeload.sources.tables import attach, load
-from lakeload.workspace import scratch_path
+from lakeload.workspace import materialize, scratch_path
 
 HIERARCHY = ("products", "categories", "departments")
 
@@ -43,26 +44,34 @@ def price_stats(products: DataFrame, below: Decimal | int = 100) -> DataFrame:
     )
 
 
-def publish_price_stats(database: Database, root: str, below: Decimal | int = 100) -> DataFrame:
+def publish_price_stats(
+    database: Database, root: str, below: Decimal | int = 100, split: Split = Split()
+) -> DataFrame:
     """Import the products as pipe-separated text and store their :func:`price_stats` as Avro."""
     spark = database.spark
     text = Folder(f"{root}/products", Delimited(separator="|"))
-    stats = price_stats(import_table(database, "products", text).folder.read(spark), below)
+    landed = import_table(database, "products", text, split=split)
+    stats = price_stats(landed.folder.read(spark), below)
     return amounts_as_doubles(Folder(f"{root}/price_stats", Avro()).write(stats).read(spark))
 
 
-def price_ranks(spark: SparkSession, database: str) -> DataFrame:
+def price_ranks(
+    spark: SparkSession, database: str, below: Decimal | int | None = None
+) -> DataFrame:
     """Every product's price rank in its department, from the tables of a catalog database.
 
-    The cheapest has rank 1, an unknown price counts as the cheapest, and ties leave gaps.
+    The cheapest has rank 1, an unknown price counts as the cheapest, and ties leave gaps. Products
+    from ``below`` on can't affect the rank of a cheaper one, and are left out before the ranking.
     """
     products, categories, departments = (spark.table(f"{database}.{name}") for name in HIERARCHY)
     shelves = categories.join(
         departments, F.expr("category_department_id = department_id"), "left_semi"
     ).selectExpr("category_id AS product_category_id", "category_department_id AS department_id")
+    if below is not None:
+        products = products.where(F.isnull("product_price") | (F.col("product_price") < below))
     shelved = products.join(shelves, "product_category_id")
     return rank_within(
-        shelved.select("product_id", "product_name", "product_price", "department_id"),
+        materialize(shelved.select("product_id", "product_name", "product_price", "department_id")),
         ["department_id"],
         [asc("product_price")],
         [asc("product_id")],
@@ -92,8 +101,8 @@ def ranked_products_below_price(
 ) -> DataFrame:
     """Store the products under ``below`` as a new catalog table, with their ranks among all."""
     database = attach(spark, data_dir, *HIERARCHY)
-    cheap = price_ranks(spark, database).where(F.col("product_price") < below)
-    return amounts_as_doubles(save_table(cheap, table or f"{database}.ranked_cheap_products"))
+    cheap = price_ranks(spark, database, below).where(F.col("product_price") < below)
+    return amounts_as_doubles(save_table(cheap, table or scratch_table(spark, "cheap_products")))
 
 
 RANKED_PRODUCTS_BELOW_PRICE_SQL = f"""

@@ -1,7 +1,9 @@
 """Catalog databases and tables. These are data source tables, so no Hive support is needed."""
 
+import json
 import threading
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from lakeload.workspace import scratch_root, unique_name
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 _overwrite_lock = threading.Lock()
 
+# The files that mark a staged replacement as complete, and as finished by a later run.
+STAGED_PARTITIONS, APPLIED = "partitions.json", "applied"
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists; its tables go to ``location`` or to the warehouse."""
@@ -29,13 +34,19 @@ def _location_clause(spark: SparkSession, location: str | None) -> str:
     return f"LOCATION {sql_text(filesystem.qualified(spark, location))}" if location else ""
 
 
-def scratch_database(spark: SparkSession) -> str:
-    """Create a new database in the scratch folder and return its name."""
-    name = unique_name("scratch")
-    create_database(spark, name, f"{scratch_root(spark)}/{name}")
+def scratch_database(spark: SparkSession, purpose: str = "results") -> str:
+    """The name of this application's database for ``purpose``, which lies in its scratch folder."""
+    root = scratch_root(spark)
+    name = f"scratch_{uuid.uuid5(uuid.NAMESPACE_URL, f'{root} {purpose}').hex[:16]}"
+    create_database(spark, name, f"{root}/{name}")
     return name
 
 
+def scratch_table(spark: SparkSession, label: str) -> str:
+    """An unused, qualified table name for a result whose caller named no destination."""
+    return f"{scratch_database(spark)}.{unique_name(label)}"
+
+
 def create_table(
     spark: SparkSession,
     name: str,
@@ -121,22 +132,58 @@ def replace_rows(name: str, partition_by: str, stale: DataFrame, fresh: DataFram
 
     Only the partitions that lose or gain a row are rewritten; their values are returned. One that
     ends up empty is dropped. If every fresh row matches ``stale``, repeating the call is harmless.
+
+    The new content of those partitions is first staged in full inside the table's folder. If the
+    job stops while it overwrites them, the next call finishes the work from that copy.
     """
     spark = fresh.sparkSession
-    table = spark.table(name)
+    table = recovered_table(spark, name)
     losing = table.join(stale, stale.columns, "left_semi")
     affected = losing.select(column(partition_by)).union(fresh.select(column(partition_by)))
     touched = [value for (value,) in affected.distinct().collect()]
     if not touched:
         return []
     kept = table.where(in_partitions(partition_by, touched)).join(stale, stale.columns, "left_anti")
-    filled = overwrite_partitions(kept.unionByName(fresh), name, partition_by)
-    for value in set(touched) - filled:
-        literal = "null" if value is None else sql_text(str(value))
-        spark.sql(f"ALTER TABLE {name} DROP PARTITION ({quoted(partition_by)} = {literal})")
+    staging = f"{_staging_root(spark, name)}/{unique_name('replacement')}"
+    kept.unionByName(fresh).to(table.schema).write.parquet(f"{staging}/rows")
+    listed = json.dumps({"column": partition_by, "values": _as_texts(touched)})
+    filesystem.create_text(spark, f"{staging}/{STAGED_PARTITIONS}", listed)
+    _apply_staged(spark, name, staging)
+    # The list goes first, so that a half-removed copy is never taken for a pending one.
+    filesystem.remove_now(spark, f"{staging}/{STAGED_PARTITIONS}")
+    filesystem.remove_now(spark, staging)
     return touched
 
 
+def recovered_table(spark: SparkSession, name: str) -> DataFrame:
+    """A scan of a table, after finishing any :func:`replace_rows` on it that was stopped."""
+    root = _staging_root(spark, name)
+    for entry in filesystem.list_names(spark, root):
+        files = filesystem.list_names(spark, f"{root}/{entry}")
+        if STAGED_PARTITIONS in files and APPLIED not in files:
+            _apply_staged(spark, name, f"{root}/{entry}")
+            filesystem.create_text(spark, f"{root}/{entry}/{APPLIED}", "")
+    return spark.table(name)
+
+
+def _staging_root(spark: SparkSession, name: str) -> str:
+    details = dict(row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
+    return f"{details['Location']}/_staging"
+
+
+def _apply_staged(spark: SparkSession, name: str, staging: str) -> None:
+    listed = json.loads(filesystem.read_text(spark, f"{staging}/{STAGED_PARTITIONS}"))
+    rows = spark.read.schema(spark.table(name).schema).parquet(f"{staging}/rows")
+    filled = overwrite_partitions(rows, name, listed["column"])
+    for value in set(listed["values"]) - set(_as_texts(filled)):
+        spec = f"{quoted(listed['column'])} = {'null' if value is None else sql_text(value)}"
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+
+
+def _as_texts(values: Iterable[object]) -> list[str | None]:
+    return [None if value is None else str(value) for value in values]
+
+
 def in_partitions(partition_by: str, values: Sequence[object]) -> Column:
     """Whether a row lies in one of these partitions, where ``None`` is the null partition."""
     partition = column(partition_by)

@@ -6,6 +6,7 @@ JVM. All JVMs must run in UTC, which :func:`lakeload.session.build_session` sees
 """
 
 import datetime
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -59,6 +60,11 @@ class Database:
         key.sort(key=lambda part: int(part[0]))
         return Table(self, name, T.StructType(fields), tuple(column for _, column in key))
 
+    def result_of(self, sql: str) -> "Table":
+        """A query as a table without a key, so that the database can evaluate it range by range."""
+        relation = f"({sql.strip().rstrip(';')}\n) query_result"
+        return Table(self, "the query", self.read(relation).schema, (), relation)
+
     def read(self, relation: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """Scan a table with one query per predicate, or with a single query if there are none."""
         reader = self.spark.read
@@ -79,8 +85,11 @@ class Database:
     def write(
         self, rows: DataFrame, relation: str, mode: str, writers: int, **options: str
     ) -> None:
-        """Insert ``rows`` from the executors, in one transaction for each of up to ``writers``."""
-        limited = rows.coalesce(min(writers, self.max_connections))
+        """Insert ``rows`` from the executors, in one transaction for each of ``writers``.
+
+        A shuffle deals the rows out, so the work that makes them keeps its own parallelism.
+        """
+        limited = rows.repartition(min(writers, self.max_connections))
         limited.write.jdbc(self.url, relation, mode, {**self._options, **options})
 
     def execute(self, *statements: str) -> list[int]:
@@ -100,6 +109,12 @@ class Database:
         mark = self._quote_mark
         return mark + name.replace(mark, mark * 2) + mark
 
+    @cached_property
+    def product(self) -> str:
+        """The name of the database system, in lower case."""
+        with self._connect() as connection:
+            return connection.getMetaData().getDatabaseProductName().lower()
+
     @cached_property
     def _quote_mark(self) -> str:
         with self._connect() as connection:
@@ -125,6 +140,15 @@ class Database:
             yield connection
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """``columns`` that hold the ``parent_columns`` of a row of table ``parent``."""
+
+    parent: str
+    columns: tuple[str, ...]
+    parent_columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Table:
     """A database table as its catalog describes it. The primary key is empty if it has none."""
@@ -133,11 +157,32 @@ class Table:
     name: str
     schema: T.StructType
     primary_key: tuple[str, ...]
+    subquery: str | None = None
 
     @property
     def sql_name(self) -> str:
-        """The table's name, quoted for the database."""
-        return self.database.quote(self.name)
+        """What stands for the table after ``FROM``: its quoted name, or its query."""
+        return self.subquery or self.database.quote(self.name)
+
+    def foreign_keys(self) -> list[ForeignKey]:
+        """The table's foreign keys to tables of its own schema, other than itself."""
+        wanted = ["FK_NAME", "PKTABLE_SCHEM", "PKTABLE_NAME", "FKCOLUMN_NAME", "PKCOLUMN_NAME"]
+        pairs = defaultdict(list)
+        with self.database._connect() as connection:
+            found = connection.getMetaData().getImportedKeys(*_scope(connection), self.name)
+            for constraint, schema, parent, *pair in _fetch(found, *wanted):
+                if schema == connection.getSchema() and parent != self.name:
+                    pairs[constraint, parent].append(pair)
+        return [ForeignKey(parent, *zip(*columns)) for (_, parent), columns in pairs.items()]
+
+    def text_widths(self) -> dict[str, int]:
+        """The most characters that each text column with a limit can hold."""
+        texts = {found.name for found in self.schema if isinstance(found.dataType, T.StringType)}
+        with self.database._connect() as connection:
+            found = connection.getMetaData().getColumns(*_scope(connection), self.name, "%")
+            sizes = _fetch(found, "TABLE_NAME", "COLUMN_NAME", "COLUMN_SIZE")
+        own = ((name, int(size or 0)) for table, name, size in sizes if table == self.name)
+        return {name: size for name, size in own if name in texts and size > 0}
 
     def field(self, name: str) -> T.StructField:
         """The column of this name, or ``ValueError`` if there is none."""
@@ -151,6 +196,11 @@ class Table:
         """The number of rows, counted by the database."""
         return int(self._summary("COUNT(*)", where)[0])
 
+    def least(self, name: str, where: str | None = None) -> KeyValue | None:
+        """The smallest value of a column, or ``None`` if it holds no value."""
+        [low] = self._summary(f"MIN({self.sql_column(name)})", where)
+        return parse_key(low, self.field(name).dataType)
+
     def greatest(self, name: str, where: str | None = None) -> KeyValue | None:
         """The greatest value of a column, or ``None`` if it holds no value."""
         [high] = self._summary(f"MAX({self.sql_column(name)})", where)

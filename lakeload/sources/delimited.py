@@ -26,6 +26,7 @@ from lakeload.functions.fields import (
     unescape,
 )
 from lakeload.functions.names import column
+from lakeload.sources import hadoop_pairs
 from lakeload.sources.formats import FileFormat, WriteMode
 
 Protection = Literal["escape", "blank", "none"]
@@ -36,15 +37,6 @@ DISTINCT_NULL = "\\N"
 # Characters other than letters and digits that occur in numbers, dates and timestamps.
 NUMBER_PUNCTUATION = "+-.: "
 
-# The Hadoop classes behind the pairs and the codecs of a SequenceFile.
-HADOOP_TEXT = "org.apache.hadoop.io.Text"
-HADOOP_CODECS = {
-    "none": None,
-    "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
-    "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
-    "deflate": "org.apache.hadoop.io.compress.DeflateCodec",
-}
-
 
 @dataclass(frozen=True, kw_only=True)
 class RecordFormat(FileFormat):
@@ -158,23 +150,28 @@ class Delimited(RecordFormat):
         lines.write.mode(mode).text(path, compression=self.codec, lineSep=self.line_ending)
 
 
+@dataclass(frozen=True, kw_only=True)
+class PlainText(Delimited):
+    """Delimited text in which a backslash is an ordinary character, as other systems expect."""
+
+    protection: Protection = "none"
+
+
 @dataclass(frozen=True, kw_only=True)
 class SequenceFile(RecordFormat):
     """Hadoop text pairs: the key is a row's first field and the value is its whole record.
 
-    Spark offers this container only through its RDD API, so the finished pairs pass through Python
-    workers, and a folder can be created but neither appended to nor replaced.
+    A folder of them can be created, but neither appended to nor replaced.
     """
 
-    codecs = tuple(HADOOP_CODECS)
+    codecs = tuple(hadoop_pairs.CODECS)
 
     separator: str = "\t"
     protection: Protection = "none"
 
     def read_pairs(self, spark: SparkSession, path: str) -> DataFrame:
         """The stored ``key`` and ``value`` texts."""
-        pairs = spark.sparkContext.sequenceFile(path)
-        return spark.createDataFrame(pairs, "key string, value string", verifySchema=False)
+        return hadoop_pairs.read(spark, path)
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
         return self.parse(self.read_pairs(spark, path), schema)
@@ -184,11 +181,4 @@ class SequenceFile(RecordFormat):
             raise ValueError("a SequenceFile can only be written to a new folder")
         key = self.render(rows.schema[:1])
         pairs = rows.select(key.alias("key"), self.render(rows.schema).alias("value"))
-        # With the classes named, Spark needs no first pair to tell them from, so no rows are fine.
-        pairs.rdd.map(tuple).saveAsHadoopFile(
-            path,
-            "org.apache.hadoop.mapred.SequenceFileOutputFormat",
-            keyClass=HADOOP_TEXT,
-            valueClass=HADOOP_TEXT,
-            compressionCodecClass=HADOOP_CODECS[self.codec],
-        )
+        hadoop_pairs.write(pairs, path, self.codec)

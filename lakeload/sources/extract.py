@@ -6,11 +6,11 @@ by the database, so only the rows and columns asked for leave it.
 
 import datetime
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
-from itertools import pairwise
+from itertools import islice, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,11 @@ from pyspark.sql import types as T
 
 from lakeload.functions.names import column
 from lakeload.sources.database import KeyValue, Table, all_of, parse_key, sql_literal
+from lakeload.workspace import materialize_in_turn
 
 TIMESTAMP_TYPES = (T.TimestampNTZType, T.TimestampType)
 SPLITTABLE_TYPES = (T.IntegralType, T.DecimalType, T.DateType, *TIMESTAMP_TYPES)
 
-# Beyond this many ranges it pays to ask the database which of them hold rows.
-SPARSE_CHECK_FROM = 256
-
 MICROSECOND = datetime.timedelta(microseconds=1)
 
 
@@ -35,7 +33,8 @@ class Split:
     Attributes:
         readers: The number of equally wide key ranges.
         column: The key to split on; by default the first column of the primary key.
-        max_width: Add ranges until none spans more keys (or days) than this.
+        max_width: Add ranges until none spans more keys (or days) than this. Each is a task of its
+            own. They are read at once, in waves, and gaps between the keys are skipped.
         bounds: The smallest and greatest key to read, both included. Other rows are left out, and
             the database is not asked for its own bounds.
         boundary_query: A query whose first row holds the ``bounds``.
@@ -86,7 +85,7 @@ class KeyRange:
 
 @dataclass(frozen=True)
 class Extract:
-    """A lazy scan of the database and the number of key ranges it has, empty ones included."""
+    """A scan of the database and the number of key ranges it has, empty ones included."""
 
     rows: DataFrame
     range_count: int
@@ -107,24 +106,35 @@ def extract(
     """
     chosen = [column(table.field(name).name) for name in columns or table.schema.names]
     key = _split_key(table, split)
-    if key is None:
-        ranges, range_count, predicates = [KeyRange()], 1, [all_of(where)]
-    else:
+    ranges, range_count, sql_key = [KeyRange()], 1, None
+    if key is not None:
         sql_key = table.sql_column(key.name)
         bounds = _given_bounds(table, key, split)
         if bounds:
             low, high = map(sql_literal, bounds)
             where = all_of(where, f"{sql_key} BETWEEN {low} AND {high}")
         ranges, range_count = _key_ranges(table, key, split, bounds, where)
-        predicates = [all_of(where, key_range.condition(sql_key)) for key_range in ranges]
 
-    rows = table.database.read(table.sql_name, predicates)
-    for name, value in (equals or {}).items():
-        rows = rows.where(_matches_exactly(table.field(name), value))
-    if split.tag:
-        numbers = F.expr(f"array({', '.join(f'{key_range.number}L' for key_range in ranges)})")
-        chosen.append(numbers[F.spark_partition_id()].alias(split.tag))
-    return Extract(rows.select(chosen).coalesce(table.database.max_connections), range_count)
+    def scan(some: Sequence[KeyRange]) -> DataFrame:
+        predicates = [all_of(where, key_range.condition(sql_key)) for key_range in some]
+        rows = table.database.read(table.sql_name, predicates)
+        for name, value in (equals or {}).items():
+            rows = rows.where(_matches_exactly(table.field(name), value))
+        if not split.tag:
+            return rows.select(chosen)
+        numbers = F.expr(f"array({', '.join(f'{key_range.number}L' for key_range in some)})")
+        return rows.select(*chosen, numbers[F.spark_partition_id()].alias(split.tag))
+
+    connections = table.database.max_connections
+    if split.max_width:
+        return Extract(materialize_in_turn(map(scan, _waves(ranges, connections))), range_count)
+    return Extract(scan(ranges).coalesce(connections), range_count)
+
+
+def _waves(ranges: Iterable[KeyRange], size: int) -> Iterator[list[KeyRange]]:
+    remaining = iter(ranges)
+    while wave := list(islice(remaining, size)):
+        yield wave
 
 
 def _matches_exactly(field: T.StructField, value: object) -> Column:
@@ -174,7 +184,7 @@ def _key_ranges(
     split: Split,
     bounds: tuple[KeyValue, KeyValue] | None,
     where: str | None,
-) -> tuple[list[KeyRange], int]:
+) -> tuple[Iterable[KeyRange], int]:
     """The ranges worth reading, and how many there are together with the empty ones."""
     if split.cut_points is not None:
         ranges = _cut_ranges(table, split.cut_points)
@@ -183,10 +193,9 @@ def _key_ranges(
     if bounds is None or bounds[0] > bounds[1]:
         return [KeyRange()], split.readers
     even = EvenRanges.covering(key.dataType, bounds, split.readers, split.max_width)
-    numbers = range(even.count)
-    if even.count > max(SPARSE_CHECK_FROM, split.readers) and isinstance(bounds[0], int):
-        numbers = _occupied(table, key.name, even, where)
-    return [even.range(number) for number in numbers], even.count
+    if split.max_width:
+        return _occupied(table, key.name, even, where), even.count
+    return [even.range(number) for number in range(even.count)], even.count
 
 
 def _cut_ranges(table: Table, cut_points: Sequence[KeyValue]) -> list[KeyRange]:
@@ -204,22 +213,19 @@ def _cut_ranges(table: Table, cut_points: Sequence[KeyValue]) -> list[KeyRange]:
     return ranges
 
 
-def _occupied(table: Table, name: str, even: "EvenRanges", where: str | None) -> list[int]:
-    """The numbers of the ranges that hold rows, so that gaps between ids cost no queries.
+def _occupied(table: Table, name: str, even: "EvenRanges", where: str | None) -> Iterator[KeyRange]:
+    """The first range and each later one that holds rows, so that gaps between ids cost no tasks.
 
-    The database answers with one row per occupied block of keys, which is about one per reader.
+    Finding the next key is one step in the column's index, and only one range is held at a time.
     """
-    key, block = table.sql_column(name), max(even.width // even.count, 1)
-    blocks = table.database.query(
-        "SELECT MIN(split_key) AS low_key, MAX(split_key) AS high_key FROM ("
-        f"SELECT {key} AS split_key, {key} - {{fn MOD({key}, {block})}} AS key_block "
-        f"FROM {table.sql_name} WHERE {all_of(where, f'{key} IS NOT NULL')}"
-        ") keys_in_blocks GROUP BY key_block"
-    )
-    numbers = {0}
-    for low, high in blocks.collect():
-        numbers.update(range(even.number_of(low), even.number_of(high) + 1))
-    return sorted(numbers)
+    key_range = even.range(0)
+    yield key_range
+    while key_range.end is not None:
+        beyond = f"{table.sql_column(name)} >= {sql_literal(key_range.end)}"
+        if (next_key := table.least(name, all_of(where, beyond))) is None:
+            return
+        key_range = even.range(min(even.number_of(next_key), even.count - 1))
+        yield key_range
 
 
 @dataclass(frozen=True)

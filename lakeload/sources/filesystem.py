@@ -58,6 +58,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def has_subfolders(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds others, apart from the ones Spark hides."""
+    file_system, location = _locate(spark, folder)
+    inner = (status for status in file_system.listStatus(location) if status.isDirectory())
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in inner)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 @contextmanager
 def open_stream(spark: SparkSession, path: str) -> Iterator[JavaObject]:
     """A Java input stream over a file."""
@@ -79,11 +95,25 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-    if file_system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(path)
-    with closing(file_system.create(draft, False)) as stream:
+    rename(spark, _draft_beside(spark, path, content), path)
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or update a small UTF-8 file, whose readers see either the old or the new text."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, _draft_beside(spark, path, text.encode()))
+    files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    files.rename(draft, location, overwrite)
+
+
+def _draft_beside(spark: SparkSession, path: str, content: bytes) -> str:
+    file_system, location = _locate(spark, path)
+    draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    with closing(file_system.create(_locate(spark, draft)[1], False)) as stream:
         stream.write(content)
-    if not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    return draft

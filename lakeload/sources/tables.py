@@ -84,9 +84,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def attach(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Register tables of ``data_dir`` in place in a new catalog database, and return its name."""
-    database = scratch_database(spark)
+    """Register tables of ``data_dir`` in place in its own catalog database, and name that."""
+    database = scratch_database(spark, data_dir)
     for name in names:
         location = table_path(data_dir, name)
-        create_table(spark, f"{database}.{name}", SCHEMAS[name], location=location)
+        create_table(spark, f"{database}.{name}", SCHEMAS[name], location=location, exist_ok=True)
+        spark.catalog.refreshTable(f"{database}.{name}")
     return database

@@ -7,7 +7,7 @@ All scratch data of one application lies in that application's folder under
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +64,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size and prunable columns, so Spark broadcasts it
     in a join exactly when it is small enough. It is removed when the application ends.
     """
-    spark = rows.sparkSession
+    return materialize_in_turn([rows])
+
+
+def materialize_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for the union of one or more parts, written one after the other."""
+    first = next(parts := iter(parts))
+    spark = first.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path, mode="errorifexists")
+    first.write.parquet(path, mode="errorifexists")
     filesystem.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    for part in parts:
+        part.write.parquet(path, mode="append")
+    return spark.read.schema(first.schema).parquet(path)
 
 
 @contextmanager

@@ -1,11 +1,15 @@
 """Helpers that hold a DataFrame against expected rows or against DuckDB SQL."""
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 # DuckDB's names for the column types of the reports.
 SPARK_TYPES = {
@@ -69,6 +73,31 @@ def final_plan(frame: DataFrame) -> str:
     return plan_of(frame).split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """Collects the plan of every DataFrame that is written, stored or collected in the block."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def run(frame: DataFrame, *arguments, **options):
+            plans.append(plan_of(frame))
+            return action(frame, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "write", property(recording(ClassicFrame.write.fget)))
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(ClassicFrame, name, recording(getattr(ClassicFrame, name)))
+        yield plans
+
+
+def assert_no_cross_join_or_python(plans: Iterable[str]) -> None:
+    """Assert that none of the plans pairs all rows or runs a Python function."""
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|Arrow", plan), plan
+
+
 def _sort_key(row: tuple) -> tuple[str, list[tuple]]:
     """Orders by the exact values first, so that rounding differences can't reorder rows."""
     exact = [0.0 if isinstance(value, float) else value for value in row]

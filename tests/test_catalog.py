@@ -1,13 +1,22 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from lakeload.plans import changes
+from lakeload.plans import changes, products
 from lakeload.plans.orders import latest_landed_orders, publish_by_month
-from lakeload.sources.catalog import overwrite_partitions, run_sql, save_table, scratch_database
+from lakeload.sources import catalog
+from lakeload.sources.catalog import (
+    overwrite_partitions,
+    run_sql,
+    save_table,
+    scratch_database,
+    scratch_table,
+)
 from lakeload.sources.formats import Avro, Folder
 from lakeload.sources.tables import ORDER_CHANGES, ORDERS
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -19,7 +28,7 @@ JUNE, JULY, AUGUST = (datetime(2013, month, 1) for month in (6, 7, 8))
 
 @pytest.fixture
 def table(spark):
-    return f"{scratch_database(spark)}.orders"
+    return scratch_table(spark, "orders")
 
 
 def files_of(spark, table, month):
@@ -102,6 +111,56 @@ def test_stored_results_follow_a_growing_feed(spark, tmp_path):
     assert_rows(days, [(date(2013, 6, 1),), (date(2013, 7, 9),)])
 
 
+def test_pulls_may_come_singly_late_or_again_and_lines_are_not_read(spark, tmp_path):
+    orders = [(1, JUNE, 7, "A"), (2, JUNE, 7, "A"), (3, JULY, 7, "A")]
+    items = [(key, key, 1, 1, Decimal(10), None) for key in (1, 2, 4)]
+    feed = [(2, JULY, 7, "B", AUGUST, 1), (2, AUGUST, 7, "C", AUGUST, 2)]
+    feed += [(4, JUNE, 7, "A", JUNE, 3)]
+    whole = write_tables(tmp_path, retail_orders=orders, order_items=items, order_changes=feed)
+    revenue, by_month = scratch_table(spark, "revenue"), scratch_table(spark, "orders")
+    for step, pull in enumerate([0, 1, 0, 2, 1]):
+        tables = {"order_changes": [feed[pull]], "order_items": [] if step else items}
+        data_dir = write_tables(tmp_path / str(step), retail_orders=orders, **tables)
+        report = changes.revenue_incremental_refresh(spark, data_dir, revenue)
+        months = changes.month_partition_refresh(spark, data_dir, by_month)
+        assert months.where("order_id = 2").first().order_status == ("C" if step else "B")
+    assert_matches_sql(report, whole, changes.REVENUE_INCREMENTAL_REFRESH_SQL)
+
+
+def test_a_second_refresh_reports_the_same_months(spark, tmp_path, table):
+    orders = [(1, JUNE, 7, "A"), (2, JUNE, 7, "A"), (3, JULY, 7, "A")]
+    feed = [(2, AUGUST, 7, "B", AUGUST, 1)]
+    data_dir = write_tables(tmp_path, retail_orders=orders, order_changes=feed)
+    for _ in range(2):
+        refreshed = changes.month_partition_refresh(spark, data_dir, table)
+        assert_matches_sql(refreshed, data_dir, changes.MONTH_PARTITION_REFRESH_SQL)
+
+
+def test_a_refresh_that_dies_in_its_commit_loses_no_row(spark, table, monkeypatch):
+    publish_by_month(spark.createDataFrame([(1, JUNE, 7, "A"), (2, JUNE, 7, "A")], ORDERS), table)
+    change = spark.createDataFrame([(2, JUNE, 7, "B", JULY, 1)], ORDER_CHANGES)
+
+    def die_after_clearing_the_month(*_):
+        for file in files_of(spark, table, "2013-06"):
+            Path(urlparse(file).path).unlink()
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(catalog, "insert_partitions", die_after_clearing_the_month)
+        changes.refresh_months(table, change)
+    changes.refresh_months(table, change)
+    changes.refresh_months(table, change.replace("B", "C"))
+    current = catalog.recovered_table(spark, table).select("order_id", "order_status")
+    assert_rows(current, [(1, "A"), (2, "C")])
+
+
+def test_repeated_reports_add_no_databases(spark, shop_dir):
+    products.expensive_products(spark, shop_dir)
+    databases = spark.catalog.listDatabases()
+    products.expensive_products(spark, shop_dir)
+    assert spark.catalog.listDatabases() == databases
+
+
 def test_named_datasets_neither_replace_nor_leave_a_view(spark):
     spark.range(1).createOrReplaceTempView("numbers")
     views = rows_of(spark.sql("SHOW VIEWS"))

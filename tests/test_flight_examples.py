@@ -3,7 +3,7 @@
 import pytest
 
 from lakeload.plans import airlines, airports, fares
-from lakeload.sources.catalog import scratch_database
+from lakeload.sources.catalog import scratch_table
 from tests.comparison import assert_rows, rows_of
 from tests.sample_tables import write_tables
 
@@ -84,7 +84,7 @@ def test_dearest_flights(spark, schedule_dir):
 
 
 def test_fares_are_numbered_per_route(spark, schedule_dir):
-    table = f"{scratch_database(spark)}.ranking"
+    table = scratch_table(spark, "ranking")
     fares.route_ranking_table(spark, schedule_dir, table)
     assert spark.table(table).count() == 18
     assert_rows(

@@ -8,6 +8,7 @@ import pyarrow.parquet
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import RDD
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
@@ -199,6 +200,23 @@ def test_json_members_are_picked_by_name_and_may_be_missing(spark, tmp_path):
     assert only_file(text).read_text() == "a,null,9007199254740993\nnull,null,2\n"
 
 
+def test_columns_match_in_any_case_and_an_unknown_one_is_refused(spark, tmp_path):
+    source = write_rows(spark, tmp_path, Parquet(), [(1, "a")], "ID long, STATUS string")
+    known, unknown = map(StructType.fromDDL, ["status string, id int", "id int, state string"])
+    [converted] = convert(spark, source, Folder(f"{tmp_path}/converted"), fields=known)
+    assert_rows(converted.read(spark), [("a", 1)])
+    for fields in (unknown, unknown.names):
+        with pytest.raises(ValueError, match="unknown column 'state'"):
+            convert(spark, source, Folder(f"{tmp_path}/refused"), fields=fields)
+
+
+def test_sequence_files_never_pass_through_python(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(RDD, "__init__")
+    rows = Folder(f"{tmp_path}/pairs", SequenceFile()).write(spark.range(3)).read(spark)
+    assert_rows(rows, [(0,), (1,), (2,)])
+    assert "PythonRDD" not in rows._jdf.rdd().toDebugString()
+
+
 def test_a_conversion_damages_neither_its_input_nor_an_existing_target(spark, tmp_path):
     source = write_rows(spark, tmp_path, Parquet(), [(1,)], "id long")
     for path in (source.path, str(tmp_path), f"file:{source.path}/inner"):

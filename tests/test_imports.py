@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from lakeload.ingest import imports
 from lakeload.ingest.incremental import import_appended, import_modified, merge_modified
 from lakeload.ingest.reconcile import reconcile_counts
+from lakeload.operators.merge import MergeKeyError
 from lakeload.operators.profiling import profile_columns
 from lakeload.plans.products import publish_price_stats
 from lakeload.plans.revenue import publish_daily_revenue
@@ -156,6 +157,19 @@ def test_modified_rows_are_merged_by_key(shop, tmp_path):
     assert_rows(dataset.read(), [(1, since, None), *ORDERS[1:]])
 
 
+def test_a_merge_key_that_is_not_unique_is_refused(shop, tmp_path):
+    with pytest.raises(MergeKeyError):
+        merge_modified(shop, "orders", str(tmp_path), "placed", keys=["status"])
+
+
+def test_a_query_is_evaluated_range_by_range_within_its_own_bounds(spark, shop, tmp_path):
+    sql = "SELECT a.id, b.status FROM orders a JOIN orders b ON b.id = a.id + 1 -- next;"
+    split = Split(readers=2, column="id", tag="range")
+    folder = imports.import_query(shop, sql, Folder(f"{tmp_path}/out"), split=split)
+    assert_rows(folder.read(spark), [(1, "", 0), (2, None, 1)])
+    assert len(folder.read(spark).inputFiles()) == 2
+
+
 def test_daily_revenue_goes_from_database_to_database(spark, database, tmp_path):
     noon = datetime(2013, 7, 25, 12)
     create(
@@ -190,8 +204,9 @@ def test_daily_revenue_goes_from_database_to_database(spark, database, tmp_path)
         "PRIMARY KEY (order_date, order_status)",
     )
 
-    report = publish_daily_revenue(database, database, "result", str(tmp_path))
+    report = publish_daily_revenue(database, database, "result", str(tmp_path), Split(5), writers=2)
 
+    assert len(list(tmp_path.glob("retail_orders/part-*"))) == 5
     day, next_day = date(2013, 7, 25), date(2013, 7, 26)
     assert rows_of(report) == [
         (next_day, "null", None, 1, True),

@@ -44,10 +44,22 @@ def test_folders_merge_into_a_third_and_stay_untouched(spark, frame, tmp_path):
     assert_rows(old.read(spark), [(1, "a*b", 1), (2, "old", 1)])
 
 
-def test_the_latest_pull_wins_and_merging_it_again_changes_nothing(frame, table):
+def test_repeats_in_the_old_folder_are_resolved_or_refused(spark, frame, tmp_path):
+    root, repeated = Folder(str(tmp_path)), [(1, "a", 1), (1, "b", 2), (2, "c", 1), (2, "c", 1)]
+    old = root.child("old").write(frame(*repeated))
+    ends_it, other = (root.child(str(key)).write(frame((key, "new", 0))) for key in (1, 3))
+    with pytest.raises(MergeKeyError, match="different rows"):
+        merge_folders(spark, old, other, root.child("refused"), ["id"])
+    replaced = merge_folders(spark, old, ends_it, root.child("replaced"), ["id"])
+    assert_rows(replaced.read(spark), [(1, "new", 0), (2, "c", 1)])
+    latest = merge_folders(spark, old, other, root.child("latest"), ["id"], version_by=["version"])
+    assert_rows(latest.read(spark), [(1, "b", 2), (2, "c", 1), (3, "new", 0)])
+
+
+def test_the_latest_pull_wins_and_merging_any_again_changes_nothing(frame, table):
     table.replace(frame((1, "snapshot", None), (2, "snapshot", None)))
     pulls = frame((1, None, 3), (1, "zzz", 1), (3, "new", 1), (3, "new", 1))
-    for batch in (pulls, pulls.where("version = 3")):
+    for batch in (pulls, pulls.where("version = 3"), pulls.where("version = 1")):
         merge_pulls(table, batch, "version")
         assert_rows(table.read(), [(1, None, 3), (2, "snapshot", None), (3, "new", 1)])
 

@@ -8,7 +8,8 @@ import pytest
 
 from lakeload.plans.landed_files import LAYOUTS, extract_city_customers, list_pending_orders
 from lakeload.plans.landing_audits import landed_count_reconciliation, landed_lines_validation
-from lakeload.sources.raw_text import read_raw_text
+from lakeload.session import session_settings
+from lakeload.sources.raw_text import number_lines, read_raw_text
 from tests.comparison import assert_rows
 from tests.sample_tables import write_tables
 
@@ -87,3 +88,12 @@ def test_landing_audits_keep_the_details_behind_their_counts(spark, tmp_path):
     assert_rows(quarantined, [(*lines[0], "repeated"), (*lines[2], "bad_id")])
     landed_count_reconciliation(spark, data_dir, f"{tmp_path}/files")
     assert_rows(spark.read.parquet(f"{tmp_path}/files"), [("orders", "a", 2), ("orders", "b", 1)])
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    for name, count in [("long", 20_000), ("short", 2)]:
+        (tmp_path / name).write_text("".join(f"{name} {n}\n" for n in range(1, count + 1)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
+        lines = number_lines(spark, str(tmp_path))
+    numbered_right = lines.where("line = concat_ws(' ', file_name, line_no)")
+    assert numbered_right.count() == lines.count() == 20_002
