@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import importlib
+import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -11,16 +12,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from lakeload.ingest import imports, incremental
+from lakeload.ingest.compaction import compact_folder
 from lakeload.ingest.convert import convert
-from lakeload.ingest.exports import export_folder
+from lakeload.ingest.database_sync import DatabaseSync, SyncSettings
+from lakeload.ingest.exports import export_folder, export_raw_text
 from lakeload.ingest.merges import merge_folders
 from lakeload.ingest.reconcile import reconcile_counts
 from lakeload.ingest.saved_jobs import CatalogTarget, SavedJobs, TextTarget
 from lakeload.session import build_session
 from lakeload.sources.database import Database, parse_key
-from lakeload.sources.delimited import Delimited, SequenceFile
+from lakeload.sources.delimited import Delimited, PlainText, SequenceFile
+from lakeload.sources.evolving_table import EvolvingTable
 from lakeload.sources.extract import Split
 from lakeload.sources.formats import Avro, FileFormat, Folder, JsonLines, Orc, Parquet, QuotedText
+from lakeload.sources.raw_text import RawText
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -28,11 +33,13 @@ Parser = argparse.ArgumentParser
 FORMATS = {
     "avro": Avro,
     "csv": QuotedText,
+    "escaped": Delimited,
     "json": JsonLines,
     "orc": Orc,
     "parquet": Parquet,
+    "raw": RawText,
     "sequence": SequenceFile,
-    "text": Delimited,
+    "text": PlainText,
 }
 
 
@@ -56,7 +63,7 @@ def parse_format(text: str) -> FileFormat:
         pairs = dict(setting.split("=", 1) for setting in settings)
         values = {key: readers.get(types[key], _unescaped)(value) for key, value in pairs.items()}
         return FORMATS[name](**values)
-    except (KeyError, ValueError) as error:
+    except (KeyError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(f"{error}; {name} takes {', '.join(types)}") from error
 
 
@@ -67,7 +74,8 @@ def _unescaped(value: str) -> str:
 def _database(spark: SparkSession, arguments: Arguments) -> Database:
     lines = arguments.properties.read_text().splitlines() if arguments.properties else []
     pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-    return Database(spark, arguments.url, {key.strip(): value.lstrip() for key, value in pairs})
+    properties = {key.strip(): value.lstrip() for key, value in pairs}
+    return Database(spark, arguments.url, properties, arguments.max_connections)
 
 
 def _input(path: str, arguments: Arguments) -> Folder:
@@ -84,6 +92,10 @@ def _split(arguments: Arguments) -> Split:
     )
 
 
+def _any_table(arguments: Arguments) -> Split:
+    return Split(arguments.readers, fall_back_to_one=True)
+
+
 def list_tables(spark: SparkSession, arguments: Arguments) -> None:
     """List the tables of a database."""
     print("\n".join(_database(spark, arguments).table_names()))
@@ -122,14 +134,15 @@ def import_increment(spark: SparkSession, arguments: Arguments) -> None:
 def import_query(spark: SparkSession, arguments: Arguments) -> None:
     """Land the result of a query that the database evaluates."""
     target = Folder(arguments.target, arguments.to)
-    imports.import_query(_database(spark, arguments), arguments.sql, target, arguments.mode)
+    split = Split(arguments.readers, arguments.split_by)
+    imports.import_query(_database(spark, arguments), arguments.sql, target, arguments.mode, split)
 
 
 def import_all(spark: SparkSession, arguments: Arguments) -> None:
     """Land every table in a folder of its own."""
     database, root = _database(spark, arguments), Folder(arguments.target, arguments.to)
     tables = imports.import_all_tables(
-        database, root, exclude=arguments.exclude, mode=arguments.mode
+        database, root, exclude=arguments.exclude, split=_any_table(arguments), mode=arguments.mode
     )
     for name, landed in tables.items():
         print(f"imported {landed.row_count} rows of {name}")
@@ -137,9 +150,12 @@ def import_all(spark: SparkSession, arguments: Arguments) -> None:
 
 def load_warehouse(spark: SparkSession, arguments: Arguments) -> None:
     """Load every table into a new table of a catalog database."""
-    database = _database(spark, arguments)
     tables = imports.import_all_to_catalog(
-        database, arguments.name, location=arguments.location, exclude=arguments.exclude
+        _database(spark, arguments),
+        arguments.name,
+        location=arguments.location,
+        exclude=arguments.exclude,
+        split=_any_table(arguments),
     )
     print("\n".join(tables.values()))
 
@@ -161,10 +177,37 @@ def export(spark: SparkSession, arguments: Arguments) -> None:
         columns=arguments.columns,
         update_key=arguments.update_key,
         insert_missing=not arguments.update_only,
+        writers=arguments.writers,
     )
     print(f"exported {changed} rows")
 
 
+def export_raw(spark: SparkSession, arguments: Arguments) -> None:
+    """Insert another system's text lines, and quarantine those that the table would refuse."""
+    result = export_raw_text(
+        arguments.source,
+        arguments.separator,
+        _database(spark, arguments),
+        arguments.table,
+        arguments.quarantine,
+        ids=arguments.ids,
+        writers=arguments.writers,
+    )
+    for outcome, lines in sorted(result.lines.groupBy("outcome").count().collect()):
+        print(f"{outcome}: {lines} lines")
+
+
+def compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace a folder's text files with a few of bounded size."""
+    print(f"compacted {compact_folder(spark, arguments.folder, arguments.max_bytes)} lines")
+
+
+def add_load(spark: SparkSession, arguments: Arguments) -> None:
+    """Add a folder of Avro files to an external table, with any columns that it brings."""
+    table = EvolvingTable(spark, arguments.name, arguments.schema_file)
+    print("\n".join(table.add_load(arguments.source, arguments.defaults).columns))
+
+
 def convert_folder(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite a folder in another format or codec."""
     source, target = _input(arguments.source, arguments), Folder(arguments.target, arguments.to)
@@ -175,7 +218,7 @@ def merge(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a newer folder onto an older one by key, into a third."""
     old, new = _input(arguments.onto, arguments), _input(arguments.source, arguments)
     target = Folder(arguments.target, arguments.to)
-    merge_folders(spark, old, new, target, arguments.key, arguments.mode)
+    merge_folders(spark, old, new, target, arguments.key, arguments.mode, arguments.version_by)
 
 
 def create_job(spark: SparkSession, arguments: Arguments) -> None:
@@ -183,7 +226,12 @@ def create_job(spark: SparkSession, arguments: Arguments) -> None:
     table = arguments.catalog_table
     target = CatalogTarget(*table.rsplit(".", 1)) if table else TextTarget(arguments.target)
     SavedJobs(spark, arguments.store).create(
-        arguments.name, arguments.table, arguments.check_column, target, arguments.after
+        arguments.name,
+        arguments.table,
+        arguments.check_column,
+        target,
+        arguments.after,
+        arguments.readers,
     )
 
 
@@ -198,6 +246,20 @@ def delete_job(spark: SparkSession, arguments: Arguments) -> None:
     SavedJobs(spark, arguments.store).delete(arguments.name)
 
 
+def create_sync(spark: SparkSession, arguments: Arguments) -> None:
+    """Save a job that keeps catalog copies of all tables current."""
+    names = [field.name for field in dataclasses.fields(SyncSettings)]
+    settings = SyncSettings(**{name: getattr(arguments, name) for name in names})
+    DatabaseSync(spark, arguments.store, arguments.name).create(settings)
+
+
+def run_sync(spark: SparkSession, arguments: Arguments) -> None:
+    """Append every table's new rows to its catalog copy."""
+    job = DatabaseSync(spark, arguments.store, arguments.name)
+    for table, run_no in job.run(_database(spark, arguments)):
+        print(f"{table}: {'nothing new' if run_no is None else f'landed run {run_no}'}")
+
+
 def report(spark: SparkSession, arguments: Arguments) -> None:
     """Run a report of lakeload.plans and save its result."""
     module, _, function = arguments.name.partition(".")
@@ -208,6 +270,20 @@ def report(spark: SparkSession, arguments: Arguments) -> None:
 def _connection_options(parser: Parser) -> None:
     parser.add_argument("--url", required=True, help="JDBC URL")
     parser.add_argument("--properties", type=Path, help="file of user=, password= and other lines")
+    _connection_limit(parser)
+
+
+def _connection_limit(parser: Parser) -> None:
+    most = Database.max_connections
+    parser.add_argument("--max-connections", type=int, default=most, help="limit per transfer")
+
+
+def _reader_count(parser: Parser) -> None:
+    parser.add_argument("--readers", type=int, default=4, help="number of parallel key ranges")
+
+
+def _writer_count(parser: Parser) -> None:
+    parser.add_argument("--writers", type=int, default=4, help="number of parallel inserts")
 
 
 def _table_options(parser: Parser) -> None:
@@ -215,7 +291,7 @@ def _table_options(parser: Parser) -> None:
 
 
 def _split_options(parser: Parser) -> None:
-    parser.add_argument("--readers", type=int, default=4, help="number of parallel key ranges")
+    _reader_count(parser)
     parser.add_argument("--split-by", help="column to split on, if not the primary key")
     parser.add_argument("--max-width", type=int, help="most keys that one range may span")
     parser.add_argument("--boundary-query", help="query for the lowest and highest key to read")
@@ -270,26 +346,42 @@ def build_parser() -> Parser:
     start.add_argument("--since", help="last modification time, included")
     sub = command("import-query", import_query, _connection_options, *output)
     sub.add_argument("--sql", required=True)
-    sub = command("import-all", import_all, _connection_options, *output)
+    sub.add_argument("--readers", type=int, default=1, help="number of parallel ranges")
+    sub.add_argument("--split-by", help="column of the result that several readers split on")
+    sub = command("import-all", import_all, _connection_options, *output, _reader_count)
     sub.add_argument("--exclude", nargs="+", default=())
-    sub = command("load-warehouse", load_warehouse, _connection_options)
+    sub = command("load-warehouse", load_warehouse, _connection_options, _reader_count)
     sub.add_argument("name", help="catalog database")
     sub.add_argument("--location", help="folder of the catalog database")
     sub.add_argument("--exclude", nargs="+", default=())
     sub = command("reconcile", reconcile, *table, _input_options)
     sub.add_argument("--where", help="condition that the import had")
 
-    sub = command("export", export, *table, _input_options)
+    sub = command("export", export, *table, _input_options, _writer_count)
     sub.add_argument("--columns", nargs="+", help="target columns, in the order of the fields")
     sub.add_argument("--update-key", nargs="+", default=(), help="update rows that match on these")
     sub.add_argument("--update-only", action="store_true", help="don't insert rows without a match")
+    sub = command("export-raw", export_raw, *table, _writer_count)
+    sub.add_argument("--source", required=True, help="folder of text files")
+    sub.add_argument("--separator", type=_unescaped, default=",")
+    sub.add_argument("--quarantine", required=True, help="folder for the refused lines")
+    sub.add_argument("--ids", nargs="+", default=(), help="number columns that can't be negative")
+    sub = command("compact", compact)
+    sub.add_argument("folder")
+    sub.add_argument("--max-bytes", type=int, default=1 << 30, help="size limit of a new file")
+    sub = command("add-load", add_load)
+    sub.add_argument("name", help="database.table")
+    sub.add_argument("--schema-file", required=True)
+    sub.add_argument("--source", required=True, help="folder of Avro files")
+    sub.add_argument("--defaults", type=json.loads, help="JSON object with a value per new column")
     sub = command("convert", convert_folder, _input_options, *output)
     sub.add_argument("--columns", nargs="+", help="columns to keep, in order")
     sub = command("merge", merge, _input_options, *output)
     sub.add_argument("--onto", required=True, help="older folder, in the same format")
     sub.add_argument("--key", nargs="+", required=True)
+    sub.add_argument("--version-by", nargs="+", default=(), help="picks a key's latest row")
 
-    sub = command("create-job", create_job, _job_options, _table_options)
+    sub = command("create-job", create_job, _job_options, _table_options, _reader_count)
     sub.add_argument("--check-column", required=True)
     sub.add_argument("--after", help="value to start after")
     target = sub.add_mutually_exclusive_group(required=True)
@@ -297,6 +389,11 @@ def build_parser() -> Parser:
     target.add_argument("--catalog-table", help="database.table")
     command("run-job", run_job, _job_options, _connection_options)
     command("delete-job", delete_job, _job_options)
+    sub = command("create-sync", create_sync, _job_options, _reader_count, _connection_limit)
+    sub.add_argument("--catalog-database", required=True)
+    sub.add_argument("--location", help="folder of the catalog database")
+    sub.add_argument("--exclude", nargs="+", default=())
+    command("run-sync", run_sync, _job_options, _connection_options)
 
     sub = command("report", report, *output)
     sub.add_argument("name", help="module and function, such as revenue.daily_revenue_report")

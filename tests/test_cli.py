@@ -3,11 +3,12 @@ import shlex
 import pytest
 
 from lakeload.cli import main, parse_format
+from lakeload.ingest.saved_jobs import SavedJobs
 from lakeload.sources.delimited import Delimited
 from lakeload.sources.formats import Avro
 from lakeload.workspace import unique_name
 from tests.comparison import assert_rows
-from tests.sample_database import create
+from tests.sample_database import create, insert
 
 GOODS = [(1, "a|b"), (2, None), (3, "")]
 
@@ -30,11 +31,11 @@ def lakeload(database, tmp_path, capsys):
 
 def test_formats_are_spelled_as_a_name_and_settings():
     text, avro = Delimited(separator="\t", null_string="\\N"), Avro(epoch_millis=True, codec="none")
-    assert parse_format(r"text separator=\t null_string=\N") == text
+    assert parse_format(r"escaped separator=\t null_string=\N") == text
     assert parse_format("avro epoch_millis=true codec=none") == avro
 
 
-@pytest.mark.parametrize("spelling", ["xml", "text colour=red", "text codec=zip", "avro snappy"])
+@pytest.mark.parametrize("spelling", ["xml", "text colour=red", "text codec=zip", "avro x", "raw"])
 def test_a_wrong_format_is_a_usage_error(spelling):
     with pytest.raises(SystemExit):
         main(["convert", "--source", "a", "--target", "b", "--to", spelling])
@@ -78,3 +79,61 @@ def test_whole_databases_queries_and_reports(spark, lakeload, tmp_path, shop_dir
         f"report table_audits.foreign_key_audit --data-dir {shop_dir} --target DIR/out --replace"
     )
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
+
+
+def test_another_systems_backslashes_are_exported_unchanged(spark, database, lakeload, tmp_path):
+    create(database, "paths", "id INT PRIMARY KEY, path VARCHAR(20)")
+    commands = [
+        "export --format text",
+        "export --format 'raw quarantine=DIR/bad1' --writers 2",
+        "export-raw --quarantine DIR/bad2 --max-connections 1",
+    ]
+    for key, command in enumerate(commands):
+        # The damaged line is made up for the test.
+        (tmp_path / f"{key}.txt").write_text(f"{key},C:\\new\\reports\n" + "cut off\n" * bool(key))
+        lakeload(f"{command} DB --table paths --source DIR/{key}.txt")
+    assert_rows(database.query("SELECT path FROM paths"), [(r"C:\new\reports",)] * 3)
+    for quarantine in ("bad1", "bad2"):
+        assert_rows(spark.read.parquet(f"{tmp_path}/{quarantine}").select("line"), [("cut off",)])
+
+
+def test_reader_counts_reach_every_import(lakeload, tmp_path):
+    lakeload("import-all DB --target DIR/all --readers 3")
+    lakeload("import-query DB --sql 'SELECT * FROM goods' --split-by id --readers 3 --target DIR/q")
+    lakeload("import DB --table goods --target DIR/few --readers 3 --max-connections 1")
+    job = "nightly --store DIR/jobs"
+    lakeload(f"create-job {job} --table goods --check-column id --target DIR/j --readers 2")
+    lakeload(f"run-job {job} DB")
+    files = [len(list((tmp_path / name).rglob("part-*"))) for name in ("all", "q", "few", "j")]
+    assert files == [3, 3, 1, 2]
+
+
+def test_a_sync_follows_a_growing_database_through_a_stop(spark, database, lakeload, monkeypatch):
+    copies, run = unique_name("copies"), "run-sync all --store DIR/jobs DB"
+    lakeload(f"create-sync all --store DIR/jobs --catalog-database {copies} --readers 8")
+    assert lakeload(run) == "goods: landed run 1"
+    insert(database, "goods", [(4, "new")])
+    create(database, "brands", "id INT PRIMARY KEY", [(-1,)])
+    land = SavedJobs.land
+
+    def stop_before_recording_goods(jobs, name, source):
+        run_no = land(jobs, name, source)
+        if name == "goods":
+            raise OSError("made-up failure")
+        return run_no
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(SavedJobs, "land", stop_before_recording_goods)
+        lakeload(run)
+    assert lakeload(run).endswith("brands: nothing new\ngoods: landed run 2")
+    assert_rows(spark.table(f"{copies}.goods").drop("run_no"), [*GOODS, (4, "new")])
+    assert_rows(spark.table(f"{copies}.brands"), [(-1, 1)])
+
+
+def test_folders_are_compacted_and_added_to_tables(spark, lakeload):
+    lakeload("import DB --table goods --target DIR/text --to escaped")
+    assert lakeload("compact DIR/text --max-bytes 100") == "compacted 3 lines"
+    lakeload("import DB --table goods --target DIR/avro --to avro")
+    table = unique_name("goods")
+    lakeload(f"add-load {table} --schema-file DIR/goods.avsc --source DIR/avro")
+    assert_rows(spark.table(table), [(*row, 1) for row in GOODS])

@@ -1,6 +1,5 @@
 """Holds each report against its SQL, on ordinary, awkward, all-null and empty tables."""
 
-import re
 from pathlib import Path
 
 import pytest
@@ -17,8 +16,10 @@ from lakeload.plans import (
     products,
     revenue,
     table_audits,
+    warehouse,
 )
-from tests.comparison import assert_matches_sql, plan_of
+from lakeload.workspace import materialize
+from tests.comparison import assert_matches_sql, assert_no_cross_join_or_python, executed_plans
 
 MODULES = [
     airlines,
@@ -32,6 +33,7 @@ MODULES = [
     products,
     revenue,
     table_audits,
+    warehouse,
 ]
 REPORTS = [
     pytest.param(report, getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -47,9 +49,16 @@ def test_the_reports_were_found():
 
 @pytest.mark.parametrize("report, sql", REPORTS)
 def test_report_equals_its_sql_without_cross_joins_or_python(spark, data_dir, report, sql):
-    result = report(spark, data_dir)
-    assert_matches_sql(result, data_dir, sql)
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|Arrow", plan_of(result))
+    with executed_plans() as plans:
+        assert_matches_sql(report(spark, data_dir), data_dir, sql)
+    assert_no_cross_join_or_python(plans)
+
+
+def test_a_cross_join_behind_a_stored_result_is_noticed(spark):
+    with executed_plans() as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    with pytest.raises(AssertionError):
+        assert_no_cross_join_or_python(plans)
 
 
 @pytest.mark.parametrize(
@@ -60,6 +69,7 @@ def test_report_equals_its_sql_without_cross_joins_or_python(spark, data_dir, re
         (customers.pending_value_by_state, customers.PENDING_VALUE_BY_STATE_SQL, "PENDING", "HELD"),
         (customers.top_customers_by_products, customers.TOP_CUSTOMERS_BY_PRODUCTS_SQL, 10, 3),
         (fares.route_cheapest_fares, fares.ROUTE_CHEAPEST_FARES_SQL, 2, 5),
+        (fares.route_fare_lists, fares.ROUTE_FARE_LISTS_SQL, 100, 7),
         (products.expensive_products, products.EXPENSIVE_PRODUCTS_SQL, 100, 500),
         (products.ranked_products_below_price, products.RANKED_PRODUCTS_BELOW_PRICE_SQL, 100, 20),
     ],
