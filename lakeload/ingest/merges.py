@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.ingest.convert import require_apart
-from lakeload.operators.joins import not_matching
-from lakeload.operators.merge import latest_per_key, merge_by_key, one_row_per_key
+from lakeload.operators.joins import matching, not_matching
+from lakeload.operators.merge import latest_per_key, merge_by_key, one_row_per_key, unusable_keys
 from lakeload.sources.formats import Folder, WriteMode
 from lakeload.sources.keyed_table import KeyedTable
+from lakeload.workspace import materialize
 
 
 def merge_folders(
@@ -32,8 +33,11 @@ def merge_folders(
         return one_row_per_key(latest_per_key(rows, keys, version_by) if version_by else rows, keys)
 
     new_rows = resolved(new.read(spark))
-    untouched = resolved(not_matching(old.read(spark), new_rows, keys))
-    return target.write(untouched.unionByName(new_rows), mode, old.schema)
+    untouched = not_matching(old.read(spark), new_rows, keys)
+    # Of the old folder, which may be far larger, only the keys and their few repeats are shuffled.
+    doubtful = materialize(unusable_keys(untouched, keys))
+    settled = resolved(matching(untouched, doubtful, keys)).unionByName(new_rows)
+    return target.write(not_matching(untouched, doubtful, keys).union(settled), mode, old.schema)
 
 
 def merge_pulls(dataset: KeyedTable, pulls: DataFrame, pull_column: str) -> None:
