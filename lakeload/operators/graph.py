@@ -22,6 +22,9 @@ STEPS_PER_PASS = 4
 # A search that outlasts this many passes is walking a long chain, and starts to take shortcuts.
 PASSES_BEFORE_SHORTCUTS = 5
 
+# The edges of one node that a single task pairs with that node's neighbours.
+EDGES_PER_SALT = 128
+
 # Only under a plan that is fixed beforehand does a checkpoint remember how it is partitioned.
 KEEP_PARTITIONING = {
     "spark.sql.adaptive.enabled": "false",
@@ -190,7 +193,7 @@ def two_step_paths(edges: DataFrame) -> DataFrame:
     side = ["node", "departs"]
     degrees = views.groupBy(side).agg(F.count("*").alias("degree"))
     ends = ["if(departs, node, far_end) AS src", "if(departs, far_end, node) AS dst"]
-    quieter_ends = (
+    quieter_ends = materialize(
         join_splittable(views.withColumnRenamed("neighbour", "far_end"), degrees, side)
         .selectExpr(*ends, "struct(degree, departs, node, far_end) AS view")
         .groupBy("src", "dst")
@@ -199,8 +202,12 @@ def two_step_paths(edges: DataFrame) -> DataFrame:
     )
     near_legs = views.toDF("node", "departs", "via", "near_cost")
     far_legs = views.toDF("via", "departs", "far_end", "far_cost")
+    # Adaptive execution can't see that a hub's few input rows make many output rows.
+    salts = quieter_ends.groupBy(side).agg(F.ceil(F.count("*") / EDGES_PER_SALT).alias("salts"))
+    expanded, offered = (join_splittable(part, salts, side) for part in (quieter_ends, near_legs))
     return (
-        quieter_ends.join(near_legs, side)
+        expanded.selectExpr("*", "pmod(hash(far_end), salts) AS salt")
+        .join(offered.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt"), [*side, "salt"])
         .join(far_legs, ["via", "departs", "far_end"])
         .selectExpr(*ends, "via", "near_cost + far_cost AS cost")
     )
