@@ -166,9 +166,14 @@ def recovered_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _staging_root(spark: SparkSession, name: str) -> str:
+def table_location(spark: SparkSession, name: str) -> str:
+    """The full path of a table's folder."""
     details = dict(row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
-    return f"{details['Location']}/_staging"
+    return filesystem.qualified(spark, details["Location"])
+
+
+def _staging_root(spark: SparkSession, name: str) -> str:
+    return f"{table_location(spark, name)}/_staging"
 
 
 def _apply_staged(spark: SparkSession, name: str, staging: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType
 
 from lakeload.functions.names import sql_text
 from lakeload.sources import filesystem
-from lakeload.sources.catalog import create_table
+from lakeload.sources.catalog import create_table, table_location
 from lakeload.sources.formats import Avro, avro_schema_of
 
 LOAD_COLUMN = "load_no"
@@ -42,10 +42,10 @@ class EvolvingTable:
         """
         spark, path = self.spark, filesystem.qualified(self.spark, path)
         written = json.loads(avro_schema_of(spark, path))
+        if spark.catalog.tableExists(self.name) and table_location(spark, self.name) != self._home:
+            raise FileExistsError(f"{self.name} exists, and {self.schema_file} doesn't define it")
         if filesystem.exists(spark, self.schema_file):
             schema = json.loads(filesystem.read_text(spark, self.schema_file))
-        elif spark.catalog.tableExists(self.name):
-            raise FileExistsError(f"{self.name} exists, and {self.schema_file} doesn't define it")
         else:
             schema = written | {"loads": []}
 
@@ -58,6 +58,11 @@ class EvolvingTable:
             filesystem.replace_text(spark, self.schema_file, json.dumps(schema, indent=2))
         return self._declare(schema["loads"])
 
+    @property
+    def _home(self) -> str:
+        """The table's own location, which stays empty because each load has a folder of its own."""
+        return filesystem.qualified(self.spark, f"{self.schema_file}.table")
+
     def _require_readable(self, schema: dict, written: dict) -> None:
         table, load = (self._columns(avroSchema=json.dumps(one)) for one in (schema, written))
         if lost := set(table.dtypes) - set(load.dtypes):
@@ -71,10 +76,9 @@ class EvolvingTable:
         """Spark can't add columns to an Avro table; dropping an external one leaves its files."""
         spark, options = self.spark, {"avroSchemaUrl": self.schema_file}
         columns = self._columns(**options).schema.add(LOAD_COLUMN, IntegerType())
-        home = f"{self.schema_file}.table"
-        filesystem.create_folder(spark, home)
+        filesystem.create_folder(spark, self._home)
         spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        layout = {"partition_by": LOAD_COLUMN, "location": home, "options": options}
+        layout = {"partition_by": LOAD_COLUMN, "location": self._home, "options": options}
         create_table(spark, self.name, columns, Avro(), **layout)
         partitions = " ".join(
             f"PARTITION ({LOAD_COLUMN} = {number}) LOCATION {sql_text(path)}"
