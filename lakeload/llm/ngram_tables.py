@@ -25,15 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lakeload.llm.arrays import (
-    balanced_slices,
-    from_lists,
-    offsets_of,
-    split_words,
-    to_lists,
-)
+from lakeload.llm.arrays import balanced_slices, from_lists, offsets_of, split_words, to_lists
 from lakeload.llm.corpus import document_id, whole_text
-from lakeload.llm.workers import BATCH_BYTES, Columns, arrow_schema, prepare_workers
+from lakeload.llm.workers import BATCH_BYTES, Columns, arrow_schema, prepare_workers, release_memory
 from lakeload.session import shuffle_partitions
 
 BLOCKS = "block long, doc_ids array<long>, lengths array<long>, vocabulary binary, codes binary"
@@ -71,7 +65,7 @@ class Block:
         return np.arange(len(self.words)) - np.repeat(offsets_of(self.lengths)[:-1], self.lengths)
 
     def ngram_keys(self, n: int) -> np.ndarray:
-        """For each word, the key of the ``n`` words that end with it, or of as many as there are."""
+        """For each word, the key of the ``n`` words that end with it, or of all that there are."""
         openers = offsets_of(self.lengths)[:-1][self.lengths > 0]
         keys = self.words
         for _ in range(n - 1):
@@ -101,6 +95,7 @@ def word_blocks(docs: DataFrame, lower: Callable[[pa.Array], pa.Array]) -> DataF
         for batch in batches:
             sizes = np.asarray(pc.binary_length(batch["text"]))
             yield from (pack(batch[part]) for part in balanced_slices(sizes, 2 * BATCH_BYTES))
+            release_memory()
 
     number = F.monotonically_increasing_id().alias("number")
     numbered = docs.select(number, document_id(), whole_text().alias("text"))

@@ -6,14 +6,14 @@ back together are Arrow operations; the tokenizer itself sees only pieces that a
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from lakeload.llm.arrays import balanced_slices, joined_bytes, run_sums, to_lists
-from lakeload.llm.workers import BATCH_BYTES
+from lakeload.llm.workers import BATCH_BYTES, release_memory
 
 # Opens the first piece of a text, which some tokenizers treat specially. UTF-8 never uses it.
 START = b"\xff"
@@ -25,11 +25,11 @@ CUTS = {" ": VISIBLE, "\n": VISIBLE, ",": string.ascii_letters, ".": string.asci
 # The bytes of new pieces that go to the tokenizer in one call.
 CALL_BYTES = 64 << 10
 
-# The bytes of pieces and their ids that a worker remembers.
-MEMORY_BYTES = 64 << 20
+# A worker remembers this many bytes of pieces and their ids, from this many batches, at most.
+MEMORY_BYTES, MEMORY_BATCHES = 48 << 20, 512
 
-PIECES = pa.large_binary()
-ID_LISTS = pa.large_list(pa.int32())
+PIECES = pa.binary()
+ID_LISTS = pa.list_(pa.int32())
 
 
 def cut_texts(texts: pa.Array, cut_before: str) -> tuple[pa.Array, np.ndarray]:
@@ -49,7 +49,7 @@ def cut_texts(texts: pa.Array, cut_before: str) -> tuple[pa.Array, np.ndarray]:
         if character.isspace():
             follows |= (last_but_one >= 0xC3) & (last_but_one <= 0xDF)
         safe |= (here == ord(character)) & follows
-    bounds = np.append(places[safe], len(data))
+    bounds = np.append(places[safe], len(data)).astype(np.int32)
     pieces = pa.Array.from_buffers(PIECES, len(bounds) - 1, [None, pa.py_buffer(bounds), content])
     return pieces, np.diff(np.flatnonzero(here[safe] == ord(START)), append=len(pieces))
 
@@ -69,44 +69,51 @@ class PieceEncoder:
     def __init__(self, tokenize: Callable[[list[bytes]], list[list[int]]], cut_before: str):
         self._tokenize = tokenize
         self._cut_before = cut_before
-        self._known = pa.array([], PIECES)
-        self._ids = pa.array([], ID_LISTS)
+        self._known = pa.schema({"piece": PIECES, "ids": ID_LISTS}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         pieces, per_text = cut_texts(texts, self._cut_before)
-        stretches = [ids.take(codes) for ids, codes in self._look_up(pieces)]
-        ids = pa.chunked_array(stretches, ID_LISTS).combine_chunks()
+        ids = _joined(ids.take(codes) for ids, codes in self._look_up(pieces))
         return to_lists(ids.flatten(), run_sums(np.asarray(ids.value_lengths()), per_text))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text, without ever putting them together."""
         pieces, per_text = cut_texts(texts, self._cut_before)
         stretches = [ids.value_lengths().take(codes) for ids, codes in self._look_up(pieces)]
-        return run_sums(np.asarray(pa.chunked_array(stretches, pa.int64())), per_text)
+        return run_sums(np.asarray(pa.chunked_array(stretches, pa.int32())), per_text)
 
     def _look_up(self, pieces: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
         """Per stretch of ``pieces``: the ids of its distinct ones, and each one's place there."""
         for stretch in _by_bytes(pieces, 2 * BATCH_BYTES):
             coded = stretch.dictionary_encode()
-            yield self._ids_of(coded.dictionary), coded.indices
+            ids = self._ids_of(coded.dictionary)
+            release_memory()
+            yield ids, coded.indices
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The memory grows by a chunk per batch and is never copied; when full, it starts anew."""
         # Hashing the batch and probing it with the memory is cheaper than the other way about.
-        found = np.asarray(pc.index_in(self._known, distinct).fill_null(-1))
-        slots = np.full(len(distinct), -1)
-        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._known) + np.arange(len(new))
+        found = pc.index_in(self._known["piece"], distinct)
+        old_places = np.asarray(found.drop_null())
+        new_places = np.delete(np.arange(len(distinct)), old_places)
+        new = distinct.take(new_places)
         calls = (self._tokenize(part.to_pylist()) for part in _by_bytes(new, CALL_BYTES))
-        self._ids = pa.concat_arrays([self._ids, *(pa.array(ids, ID_LISTS) for ids in calls)])
-        self._known = pa.concat_arrays([self._known, new])
-        ids = self._ids.take(slots)
-        if self._known.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._known, self._ids = distinct, ids
+        new_ids = _joined(pa.array(ids, ID_LISTS) for ids in calls)
+        old_ids = self._known["ids"].filter(found.is_valid())
+        order = np.argsort(np.append(old_places, new_places))
+        ids = _joined([*old_ids.chunks, new_ids]).take(order)
+
+        self._known = pa.concat_tables([self._known, pa.table({"piece": new, "ids": new_ids})])
+        if self._known.nbytes > MEMORY_BYTES or self._known["ids"].num_chunks > MEMORY_BATCHES:
+            self._known = pa.table({"piece": distinct, "ids": ids})
         return ids
 
 
+def _joined(parts: Iterable[pa.Array]) -> pa.Array:
+    return pa.chunked_array(list(parts), ID_LISTS).combine_chunks()
+
+
 def _by_bytes(pieces: pa.Array, limit: int) -> Iterator[pa.Array]:
     for part in balanced_slices(np.asarray(pc.binary_length(pieces)), limit):
         yield pieces[part]

@@ -48,6 +48,12 @@ def _package_archive() -> bytes:
     return content.getvalue()
 
 
+def release_memory() -> None:
+    """Hand freed memory back, which Arrow's allocator and numpy's would each keep at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema. It needs a session, so call it outside of tasks."""
     return to_arrow_schema(StructType.fromDDL(ddl))
@@ -64,7 +70,9 @@ def with_results(
     layout = arrow_schema(schema)
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        return pa.record_batch(function(*arrays), schema=layout).to_struct_array()
+        results = pa.record_batch(function(*arrays), schema=layout)
+        release_memory()
+        return results.to_struct_array()
 
     # Spark would evaluate a deterministic function a second time for a filter on its results.
     call = F.arrow_udf(compute, f"struct<{schema}>").asNondeterministic()
