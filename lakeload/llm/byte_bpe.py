@@ -126,22 +126,35 @@ def decode_ids(rows: DataFrame, ranks_file: str = DEFAULT_RANKS) -> DataFrame:
     content = read_vocabulary_file(ranks_file)
 
     def decode(lists: pa.Array) -> Columns:
-        tokens = _worker_tokens(content)
-        ids = np.asarray(lists.flatten().fill_null(-1))
-        parts = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
-        texts = pc.binary_join(to_lists(parts, np.asarray(lists.value_lengths().fill_null(0))), b"")
-        return {"decoded": pc.if_else(lists.is_valid(), texts, None)}
+        return {"decoded": _decode(lists, _worker_tokens(content))}
 
     return with_results(rows, decode, "decoded binary", F.col("token_ids").cast("array<int>"))
 
 
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = np.asarray(lists.flatten().fill_null(-1))
+    parts = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
+    texts = pc.binary_join(to_lists(parts, np.asarray(lists.value_lengths().fill_null(0))), b"")
+    return pc.if_else(lists.is_valid(), texts, None)
+
+
+def encode_and_decode(docs: DataFrame, ranks_file: str = DEFAULT_RANKS) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, in one Python worker per task, not two."""
+    content = read_vocabulary_file(ranks_file)
+
+    def both_ways(texts: pa.Array) -> Columns:
+        ids = _worker_encoder(content, SPLIT_PATTERN).encode(texts)
+        return {"token_ids": ids, "decoded": _decode(ids, _worker_tokens(content))}
+
+    return with_results(docs, both_ways, "token_ids array<int>, decoded binary", whole_text())
+
+
 def round_trip_digests(
     spark: SparkSession, data_dir: str, ranks_file: str = DEFAULT_RANKS
 ) -> DataFrame:
     """Encode and decode every document, and return digests by which both steps can be audited."""
-    encoded = encode_texts(load_documents(spark, data_dir), ranks_file)
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_ids(encoded, ranks_file).select(
+    return encode_and_decode(load_documents(spark, data_dir), ranks_file).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),
