@@ -7,7 +7,7 @@ All but the last return the columns that they were given. An empty table passes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.byte_bpe import decode_ids, encode_texts
+from lakeload.llm.byte_bpe import encode_and_decode
 from lakeload.llm.corpus import load_documents, whole_text
 from lakeload.llm.jaccard_join import drop_near_duplicates
 from lakeload.llm.language_id import keep_identified, train_language_model
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text; a null text has none."""
-    return decode_ids(encode_texts(docs)).select(
+    return encode_and_decode(docs).select(
         "doc_id",
         "lang",
         "source",
