@@ -104,7 +104,8 @@ def _document_scores(block: Block, counts: np.ndarray, backoff: float) -> Column
     frequency, matched = 1 / counts[0], np.zeros(len(block.words), np.int64)
     for n in range(1, len(counts)):
         context = np.roll(counts[n - 1], 1) if n > 1 else counts[0]
-        np.divide(counts[n], context, out=frequency, where=(seen := (counts[n] > 0) & (context > 0)))
+        seen = (counts[n] > 0) & (context > 0)
+        np.divide(counts[n], context, out=frequency, where=seen)
         matched[seen] = n
     steps = np.minimum(block.positions() + 1, len(counts) - 1) - matched
     scores = np.log10(frequency) + steps * np.log10(backoff)

@@ -80,7 +80,8 @@ class _Inventor:
         return f"-----BEGIN {kind}-----\n{body}-----END {kind}-----"
 
     def identifier(self) -> str:
-        words = self.some_words(3, 5) + self.random.choice([[], [self.letters(string.digits, 1, 4)]])
+        number = [self.letters(string.digits, 1, 4)]
+        words = self.some_words(3, 5) + self.random.choice([[], number])
         joined = self.pick("_", "-", "/", ".").join(words)
         return self.pick(joined, joined, "_".join(words).upper(), "".join(map(str.title, words)))
 
@@ -98,8 +99,9 @@ class _Inventor:
     def placeholder(self) -> str:
         name = "_".join(self.some_words(1, 3))
         masked = self.pick(*"xX*0") * self.random.randint(6, 40)
-        code = [f"${{{name.upper()}}}", f"<{name}>", f"{{{{{name}}}}}", f"config.{name}", f"{name}()"]
-        return self.pick(*code, masked, f"your_{name}_here", name, name.title(), "os.environ[")
+        gaps = [f"${{{name.upper()}}}", f"<{name}>", f"{{{{{name}}}}}"]
+        hints = [masked, f"your_{name}_here", name, name.title()]
+        return self.pick(*gaps, f"config.{name}", f"{name}()", *hints, "os.environ[")
 
     def naming(self, names: Sequence[str], forms: Sequence[str]) -> str:
         name = self.pick(*names)

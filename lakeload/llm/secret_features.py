@@ -139,7 +139,7 @@ def _path_features(path: str) -> tuple[bool, ...]:
 
 
 def _neighbour_features(before: str, after: str) -> list[float]:
-    """How near each kind of telling word stands on the same line, and what leads up to the value."""
+    """How near each kind of telling word stands on the same line, and what precedes the value."""
     sides = [_words(before.rpartition("\n")[2])[::-1], _words(after.partition("\n")[0])]
     nearness = [
         next((1 / far for far, word in enumerate(side[:NEIGHBOUR_WORDS], 1) if word in words), 0)

@@ -36,7 +36,7 @@ QUERIES_AT_ONCE = 128
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null where that is null, infinite or not a number."""
+    """``floor(scale * x)`` for each component; null where that is null, infinite or NaN."""
 
     def level(component: Column) -> Column:
         scaled = component.cast("double") * scale
