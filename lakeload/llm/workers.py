@@ -1,19 +1,18 @@
 """Running this package's Arrow functions in the executors' Python workers."""
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeload.sources import filesystem
-from lakeload.workspace import scratch_path, unique_name
+from lakeload.workspace import unique_name
 
 # Spark's default of 64 MB of text would make a worker hold gigabytes of per-word arrays.
 BATCH_BYTES = 4 << 20
@@ -35,17 +34,17 @@ def prepare_workers(spark: SparkSession) -> None:
         shipped = any(name.endswith(ARCHIVE_NAME) for name in spark.sparkContext.listFiles)
         # A package that is no folder came in an archive, which Spark has distributed already.
         if PACKAGE.is_dir() and not shipped:
-            path = f"{scratch_path(spark, 'code')}/{ARCHIVE_NAME}"
-            filesystem.create_file(spark, path, _package_archive())
-            spark.sparkContext.addPyFile(path)
+            spark.sparkContext.addPyFile(_write_archive())
 
 
-def _package_archive() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+def _write_archive() -> str:
+    """Pack the modules among the files that Spark serves to executors, and removes at its end."""
+    folder = Path(SparkFiles.getRootDirectory(), unique_name("code"))
+    folder.mkdir()
+    with zipfile.ZipFile(folder / ARCHIVE_NAME, "w", strict_timestamps=False) as archive:
         for module in PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
+            archive.write(module, module.relative_to(PACKAGE.parent))
+    return str(folder / ARCHIVE_NAME)
 
 
 def release_memory() -> None:
