@@ -133,7 +133,7 @@ def identify_languages(
     name. A text that is null or has no letter is ``und`` with score 0, as is every text under a
     model without languages.
 
-    Every row is judged by itself, repeated or not, and an empty table stays empty. Earlier columns
+    Every row is scored by itself, repeated or not, and an empty table stays empty. Earlier columns
     named ``label`` and ``score`` are replaced; the others pass through. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -148,7 +148,7 @@ def identify_languages(
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """Drop the documents whose language can't be told, and fill in ``lang`` where it is null.
 
-    A model without languages can judge nothing, and drops only the texts without a letter.
+    A model without languages can tell nothing, and drops only the texts without a letter.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))

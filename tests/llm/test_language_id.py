@@ -102,8 +102,8 @@ def test_the_filter_drops_what_it_cannot_tell_and_fills_in_labels(spark, model):
     kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "lang"), [(0, "en"), (1, "de")])
-    unjudged = keep_identified(docs, train_language_model(docs.limit(0)))
-    assert rows_of(unjudged.select("doc_id")) == [(0,), (1,), (4,)]
+    lettered = keep_identified(docs, train_language_model(docs.limit(0)))
+    assert rows_of(lettered.select("doc_id")) == [(0,), (1,), (4,)]
 
 
 def test_more_languages_than_can_be_broadcast_are_refused(spark):
