@@ -34,7 +34,7 @@ class Split:
         readers: The number of equally wide key ranges.
         column: The key to split on; by default the first column of the primary key.
         max_width: Add ranges until none spans more keys (or days) than this. Each is a task of its
-            own. They are read at once, in waves, and gaps between the keys are skipped.
+            own. They are read right away, in waves, and gaps between the keys are skipped.
         bounds: The smallest and greatest key to read, both included. Other rows are left out, and
             the database is not asked for its own bounds.
         boundary_query: A query whose first row holds the ``bounds``.

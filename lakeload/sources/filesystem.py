@@ -90,14 +90,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
-    create_file(spark, path, text.encode())
-
-
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file that appears whole or not at all. It must not exist yet."""
     if exists(spark, path):
         raise FileExistsError(path)
-    rename(spark, _draft_beside(spark, path, content), path)
+    rename(spark, _draft_beside(spark, path, text), path)
 
 
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
@@ -106,14 +101,14 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, _draft_beside(spark, path, text.encode()))
+    _, draft = _locate(spark, _draft_beside(spark, path, text))
     files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
     files.rename(draft, location, overwrite)
 
 
-def _draft_beside(spark: SparkSession, path: str, content: bytes) -> str:
+def _draft_beside(spark: SparkSession, path: str, text: str) -> str:
     file_system, location = _locate(spark, path)
     draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     with closing(file_system.create(_locate(spark, draft)[1], False)) as stream:
-        stream.write(content)
+        stream.write(text.encode())
     return draft
