@@ -77,17 +77,18 @@ def top_partners(
     baskets have the same list from their ``k + 1``-th on, so the later ones are never paired.
     """
     held = materialize(_filled(entries).distinct())
-    spares = materialize(_spare_twins(held, k + 1))
-    counts = shared_baskets(held.join(spares, "item", "left_anti"), min_shared, piece_size)
-    best = materialize(top_per_group(counts, ["item"], MOST_SHARED, k, "place"))
-    borrowed = spares.join(best.withColumnRenamed("item", "stand_in"), "stand_in")
-    return best.union(borrowed.select(best.columns))
+    twins = materialize(_late_twins(held, k + 1))
+    paired = held.join(twins.where("item > stand_in"), "item", "left_anti")
+    counts = shared_baskets(paired, min_shared, piece_size).withColumnRenamed("item", "stand_in")
+    best = top_per_group(counts, ["stand_in"], MOST_SHARED, k, "place")
+    borrowed = best.join(twins, "stand_in", "left")
+    return borrowed.selectExpr("coalesce(item, stand_in) AS item", "partner", "shared", "place")
 
 
-def _spare_twins(held: DataFrame, keep: int) -> DataFrame:
-    """Each ``item`` after the first ``keep`` in the same baskets; their last is ``stand_in``."""
+def _late_twins(held: DataFrame, n: int) -> DataFrame:
+    """Each ``item`` from the ``n``-th on in the same baskets, with that one as ``stand_in``."""
     digest = F.expr("struct(bit_xor(xxhash64(basket)), bit_xor(xxhash64(1, basket))) AS baskets")
     items = held.groupBy("item").agg(digest)
-    first = top_per_group(items, ["baskets"], [asc("item")], keep)
-    last = first.where(F.col("rank") == keep).selectExpr("baskets", "item AS stand_in")
-    return join_splittable(items, last, ["baskets"]).where("item > stand_in").drop("baskets")
+    first = top_per_group(items, ["baskets"], [asc("item")], n)
+    last = first.where(F.col("rank") == n).selectExpr("baskets", "item AS stand_in")
+    return join_splittable(items, last, ["baskets"]).where("item >= stand_in").drop("baskets")

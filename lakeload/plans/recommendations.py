@@ -20,8 +20,8 @@ from lakeload.session import map_concurrently
 from lakeload.sources.tables import load
 from lakeload.workspace import materialize
 
-# The lists are handed out in pages of this many products.
-PAGE_SIZE = 12
+# The lists are handed out in pages, which have this many products more than are to be suggested.
+SPARE_PRODUCTS = 4
 
 BEST_FIRST = [desc("score"), asc("product_id")]
 
@@ -45,7 +45,7 @@ def recommend(
         ],
     )
     ranked = rank_within(scores, ["item"], BEST_FIRST, position="place")
-    page = f"(place - 1) div {PAGE_SIZE} AS page"
+    page = f"(place - 1) div {k + SPARE_PRODUCTS} AS page"
     lists = materialize(ranked.selectExpr("struct(item) AS list", page, "product_id", "score"))
     everybody = placed.selectExpr("customer_id", "null").distinct()
     readers = owned.union(everybody).selectExpr("customer_id", "struct(product_id AS item) AS list")
@@ -86,7 +86,7 @@ def _scores_by_item(
 def _read_far_enough(readers: DataFrame, lists: DataFrame, owned: DataFrame, k: int) -> DataFrame:
     """From each list that a customer reads, at least the first ``k`` products that they don't own.
 
-    The first page does for nearly all, which is ``PAGE_SIZE`` rows per purchase however long a
+    The first page does for nearly all, so a purchase makes one page of rows however long a
     bestseller's list is. Whoever owns too much of it reads on for as many products as they own.
     """
 
@@ -96,13 +96,14 @@ def _read_far_enough(readers: DataFrame, lists: DataFrame, owned: DataFrame, k:
 
     first = materialize(read(readers.join(lists.where("page = 0"), "list")))
     left_short = (
-        first.groupBy("customer_id", "list")
-        .agg(F.count("*").alias("products"), F.count("is_owned").alias("spent"))
-        .where(f"products = {PAGE_SIZE} AND products - spent < {k}")
+        first.where("is_owned")
+        .groupBy("customer_id", "list")
+        .agg(F.count("*").alias("spent"))
+        .where(F.col("spent") > SPARE_PRODUCTS)
     )
     holdings = owned.groupBy("customer_id").agg(F.count("*").alias("holdings"))
     ends = lists.where("page > 0").groupBy("list").agg(F.max("page").alias("last_page"))
-    last_needed = f"least(last_page, (holdings + {k} - 1) div {PAGE_SIZE})"
+    last_needed = f"least(last_page, (holdings + {k} - 1) div {k + SPARE_PRODUCTS})"
     wanted = join_splittable(join_splittable(left_short, holdings, ["customer_id"]), ends, ["list"])
     pages = wanted.selectExpr("customer_id", "list", f"explode(sequence(1, {last_needed})) AS page")
     return first.unionByName(read(pages.join(lists, ["list", "page"]))).where("is_owned IS NULL")
