@@ -8,7 +8,8 @@
    a tile's candidates by their shared prefix shingles and verifies them on the full sets.
 
 Two documents meet in one tile at most, so their link is counted once. A tile hands on a spanning
-forest and link counts, never pairs, and a large family of near copies spreads over many tiles.
+forest and link counts, never pairs, and a large family of near copies spreads over many tiles. Its
+*core*, the members so close to one of them that any two must link, is not compared with itself.
 """
 
 import math
@@ -74,8 +75,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8)
         )
         frequencies = store(_shingle_frequencies(blocks, words))
         sets = store(_prefixed_sets(blocks, originals, frequencies, words, least))
-        placed = store(_in_cells(sets, store(_leaders(sets))))
-        forest = store(_verify(placed, store(_cell_pairs(placed, least)), least))
+        placed = store(_in_cells(sets, store(_leaders(sets)), least))
+        verified = _verify(placed, store(_cell_pairs(placed, least)), least)
+        forest = store(verified.union(_core_links(placed)))
         return materialize(_label(members, originals, forest))
 
 
@@ -143,10 +145,12 @@ def _leaders(sets: DataFrame) -> DataFrame:
     return led.groupBy("node", "size").agg(F.min("head").alias("leader"))
 
 
-def _in_cells(sets: DataFrame, leaders: DataFrame) -> DataFrame:
+def _in_cells(sets: DataFrame, leaders: DataFrame, least: Fraction) -> DataFrame:
     """Cut the sets of each leader into cells. This affects the cost of the join, never its result.
 
-    A large family is also cut finely enough for its tiles to give every task a share.
+    A large family is also cut finely enough for its tiles to give every task a share. Its core
+    differs from the leader in ``(1 - t) / (1 + t)`` of each size at most, so by the triangle
+    inequality it links throughout at threshold ``t``. A core is one ``unit``, as is any other cell.
     """
     for_all_tasks = math.isqrt(4 * shuffle_partitions(sets.sparkSession))
     cuts = F.greatest(
@@ -154,30 +158,47 @@ def _in_cells(sets: DataFrame, leaders: DataFrame) -> DataFrame:
         F.ceil(F.count("*") / CELL_DOCS),
         F.least(F.floor(F.count("*") / LEAST_CELL_DOCS), F.lit(for_all_tasks)),
     )
-    families = leaders.groupBy("leader").agg(cuts.alias("cuts"))
-    cells = join_splittable(leaders, families, ["leader"]).selectExpr(
-        "node", "xxhash64(leader, pmod(xxhash64(node), cuts)) AS cell"
+    large = leaders.groupBy("leader").agg(cuts.alias("cuts")).where("cuts > 1")
+    centres = large.join(sets.selectExpr("node AS leader", "shingles AS centre"), "leader")
+    distance = "size + size(centre) - 2 * size(array_intersect(shingles, centre))"
+    reach = (1 - least) / (1 + least)
+    in_core = f"cuts IS NOT NULL AND ({distance}) * {reach.denominator} <= size * {reach.numerator}"
+    return (
+        sets.join(leaders.drop("size"), "node")
+        .join(materialize(centres), "leader", "left")
+        .withColumn("in_core", F.expr(in_core))
+        .withColumn("cell", F.expr("xxhash64(leader, in_core, pmod(xxhash64(node), cuts))"))
+        .selectExpr(*sets.columns, "in_core", "cell", "if(in_core, xxhash64(leader), cell) AS unit")
     )
-    return sets.join(cells, "node")
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """The rows of ``FOREST`` for the links inside each core."""
+    inside = placed.where("in_core").select("unit", "node", "copies")
+    cores = inside.groupBy("unit").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return join_splittable(inside, cores, ["unit"]).selectExpr("node", "root", "total - copies")
 
 
 def _cell_pairs(placed: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of cells whose sizes and shared prefix shingles leave room for a link."""
+    """The pairs of cells whose units' sizes and shared prefix shingles leave room for a link."""
     bounds = ["min(size) AS smallest", "max(size) AS largest", "min(matches) AS matches"]
-    postings = _postings(placed, "cell", "size", "matches")
-    index = postings.groupBy("shingle", "cell").agg(*map(F.expr, bounds))
+    postings = _postings(placed, "unit", "size", "matches")
+    index = postings.groupBy("shingle", "unit").agg(*map(F.expr, bounds))
     one, other = (
-        index.selectExpr("shingle", f"struct(cell, smallest, largest, matches) AS {side}")
+        index.selectExpr("shingle", f"struct(unit, smallest, largest, matches) AS {side}")
         for side in ("one", "other")
     )
+    cells = placed.select("unit", "cell").distinct()
     return (
         one.join(other, "shingle")
-        .where("one.cell < other.cell")
+        .where("one.unit < other.unit")
         .where(f"one.largest * {least.denominator} >= other.smallest * {least.numerator}")
         .where(f"other.largest * {least.denominator} >= one.smallest * {least.numerator}")
-        .groupBy(F.col("one.cell").alias("low"), F.col("other.cell").alias("high"))
+        .groupBy(F.col("one.unit").alias("low_unit"), F.col("other.unit").alias("high_unit"))
         .agg(F.expr("count(*) >= min(least(one.matches, other.matches)) AS enough"))
         .where("enough")
+        .join(cells.toDF("low_unit", "low"), "low_unit")
+        .join(cells.toDF("high_unit", "high"), "high_unit")
         .select("low", "high")
     )
 
@@ -197,7 +218,7 @@ def _verify(placed: DataFrame, cell_pairs: DataFrame, least: Fraction) -> DataFr
         return pa.table(columns, schema=layout)
 
     sides = cell_pairs.selectExpr("low", "high", "explode(array(low, high)) AS cell")
-    alone = placed.selectExpr("*", "cell AS low", "cell AS high")
+    alone = placed.where("NOT in_core").selectExpr("*", "cell AS low", "cell AS high")
     tiles = alone.unionByName(placed.join(sides, "cell"))
     return tiles.groupBy("low", "high").applyInArrow(verify_tile, FOREST)
 

@@ -92,6 +92,16 @@ def test_a_huge_group_of_copies_is_never_paired(spark):
     assert_rows(found, [(1, 0, 199_999)])
 
 
+def test_a_huge_family_of_close_copies_is_never_paired(spark):
+    # Their pairs would be two billion. Each has a serial number, and three stray further.
+    template = " ".join(f"w{number}" for number in range(40))
+    docs = spark.range(60_000).selectExpr(
+        "id AS doc_id", f"concat('{template} ', id, if(id < 3, ' a b c d e', '')) AS text"
+    )
+    found = jaccard_components(docs).drop("doc_id").distinct()
+    assert_rows(found, [(37, 0, 59_999), (42, 0, 59_997)])
+
+
 def test_a_prefix_grows_only_while_its_lists_stay_short():
     def matches(others):
         return adaptive_prefix(np.arange(100), np.array(others), Fraction(9, 10))["matches"]
