@@ -49,7 +49,7 @@ class Recipe:
     seed: int = 0
 
     def targets(self, sizes: Mapping[str | None, int]) -> dict[str | None, Fraction]:
-        """The words due from each source, in order. What one can't give goes to the rest by weight."""
+        """The words due from each source, in order. The rest make up for what one can't give."""
         sources = sorted(sizes, key=lambda source: (source is None, source))
         if isinstance(self.weights, Mapping):
             weights = {source: Fraction(self.weights.get(source, 0)) for source in sources}
@@ -90,8 +90,8 @@ class Mix:
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     """Mix ``docs`` by ``source``. Each source gives its target, rounded to a whole word.
 
-    A null source is a source of its own. A text that is null or has no words has size 0 and is never
-    taken; a long one spans as many slots as it needs. Rows are separate documents even if they
+    A null source is a source of its own. A text that is null or has no words has size 0 and is
+    not taken; a long one spans as many slots as it needs. Rows are separate documents even if they
     repeat or their id is null. An empty table gives an empty mix. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -203,9 +203,10 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         .schedule.groupBy("row", "epoch", "doc_id", "digest", "size")
         .agg(F.sum("words").alias("words"), place)
         .where("2 * words >= size")
-        .select(F.struct("doc_id", "digest").alias(key), F.col("place").alias(places))
+        .select(F.concat_ws(":", "doc_id", "digest").alias(key), F.col("place").alias(places))
     )
-    keyed = docs.withColumn(key, F.struct(document_id(), _digest().alias("digest")))
+    # A struct would be cast for the join, and the texts shuffled a second time on that cast.
+    keyed = docs.withColumn(key, F.concat_ws(":", document_id(), _digest()))
     mixed = keyed.dropDuplicates([key]).join(materialize(wanted), key)
     return mixed.orderBy(places).select(*map(column, docs.columns))
 

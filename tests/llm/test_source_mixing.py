@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lakeload.llm.source_mixing import Recipe, mix_documents, plan_mix, source_mix_shares
+from lakeload.session import session_settings
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.llm.samples import documents, random_words, read_rows, with_clashing_columns, words_of
 
@@ -81,7 +82,10 @@ def test_only_the_seed_changes_the_mix(three_sources):
 def test_mixed_documents_are_whole_interleaved_and_near_the_targets(three_sources):
     texts = dict(rows_of(three_sources.select("doc_id", "text")))
     recipe = Recipe({"a": 1, "b": 1}, scale=0.6, block_words=50)
-    mixed, words = mix_documents(three_sources, recipe).collect(), Counter()
+    frame = mix_documents(three_sources, recipe)
+    with session_settings(frame.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(frame).count("Exchange hashpartitioning") == 2
+    mixed, words = frame.collect(), Counter()
     for row in mixed:
         assert row.text == texts[row.doc_id]
         words[row.source] += len(words_of(row.text))
