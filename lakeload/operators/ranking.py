@@ -115,16 +115,40 @@ def top_per_group(
     With ``ties``, tied rows share a number and all rows numbered up to ``k`` are kept.
 
     Spark applies a small limit on a rank inside every task before the shuffle, so only the local
-    leaders of a hot group, with their ties, ever meet. A larger ``k`` goes through
+    leaders of a hot group ever meet, and tied rows only as their count. A larger ``k`` goes through
     :func:`rank_within`.
     """
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if k > limit:
         ranked = rank_within(rows, group_by, order_by, **{"rank" if ties else "position": name})
         return ranked.where(column(name) <= k).withColumn(name, column(name).cast("int"))
+    if ties:
+        return _top_with_ties(rows, group_by, order_by, k, name)
     window = Window.partitionBy(*map(column, group_by)).orderBy(sort_orders(order_by))
-    number = F.rank() if ties else F.row_number()
-    return rows.withColumn(name, number.over(window)).where(column(name) <= k)
+    return rows.withColumn(name, F.row_number().over(window)).where(column(name) <= k)
+
+
+def _top_with_ties(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[SortKey], k: int, name: str
+) -> DataFrame:
+    """Keep the leaders of each input partition, rank their distinct values, and join those back."""
+    groups, order = list(map(column, group_by)), sort_orders(order_by)
+    leaders = materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .withColumn("_rank", F.rank().over(Window.partitionBy(*groups, "_origin").orderBy(order)))
+        .where(F.col("_rank") <= k)
+        .drop("_origin", "_rank")
+    )
+    keys = list(map(column, dict.fromkeys([*group_by, *(key.name for key in order_by)])))
+    values = leaders.groupBy(*keys).agg(F.count("*").alias("_tied"))
+    rows_before = F.sum("_tied").over(Window.partitionBy(*groups).orderBy(order)) - F.col("_tied")
+    ranks = (
+        top_per_group(values, group_by, order_by, k, "_place")
+        .select(F.struct(*keys).alias("_value"), (rows_before + 1).alias("_rank"))
+        .where(F.col("_rank") <= k)
+    )
+    ranked = leaders.withColumn("_value", F.struct(*keys)).join(ranks, "_value")
+    return ranked.withColumn(name, F.col("_rank").cast("int")).drop("_value", "_rank")
 
 
 def list_per_group(

@@ -106,6 +106,25 @@ def test_top_rows_with_and_without_ties(spark, rows, ties, kind, largest_pushed_
         assert_rows(top, rows_of(ranked.where(f"{kind} <= 3").select(*pairs.columns, kind)))
 
 
+@pytest.mark.parametrize("group_by", [["team"], []])
+def test_nulls_nans_and_zeros_tie_as_in_a_plain_window(spark, group_by):
+    scores = [None, None, -0.0, 0.0, 1.0, math.nan, math.nan]
+    data = [(team, score) for team in ("a", None) for score in scores]
+    scored = spark.createDataFrame(data, "team string, score double")
+    for key in (asc("score"), desc("score")):
+        rank = F.rank().over(Window.partitionBy(*group_by).orderBy(key.sort_order()))
+        expected = scored.withColumn("rank", rank).where("rank <= 5")
+        assert_rows(top_per_group(scored, group_by, [key], 5, ties=True), rows_of(expected))
+
+
+def test_a_huge_tie_for_first_place_never_meets_in_one_task(spark):
+    rows = spark.range(0, 90_000, 1, 12).selectExpr("id", "1 AS team", "least(id % 3, 1) AS amount")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        top = top_per_group(rows, ["team"], [asc("amount")], 2, ties=True)
+        sizes = [size for _, size in top.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) <= 15_000
+
+
 def test_top_rows_are_cut_before_the_shuffle(rows):
     plan = final_plan(top_per_group(rows, ["team"], [desc("amount")], 2))
     assert "2, Partial" in plan.split("Exchange")[1]
