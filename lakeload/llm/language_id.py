@@ -1,5 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,10 @@ BUCKET_BITS = 17
 # Bounds the broadcast matrix, at half a megabyte per language.
 MAX_LANGUAGES = 256
 
+# An n-gram is familiar to a language if its bucket has a quarter of an even share or more. That
+# holds for three quarters of the language's own n-grams at least, however large the corpus is.
+LEAST_FAMILIAR = math.log(0.25 / (1 << BUCKET_BITS))
+
 # The characters whose n-grams are in memory at once, however long a single text is.
 WINDOW = 1 << 17
 
@@ -106,21 +111,23 @@ def _predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     size = len(texts)
     if not model.languages:
         return np.full(size, UNDETERMINED, object), np.zeros(size)
-    evidence = np.zeros((len(model.languages), size))
-    ngrams, familiar = np.zeros(size), np.zeros(size)
+    evidence, familiar = np.zeros((2, len(model.languages), size))
+    ngrams = np.zeros(size)
     for rows, buckets, counts in _sparse_counts(texts, np.arange(size)):
-        for total, log_probabilities in zip(evidence, model.log_probabilities):
-            total += np.bincount(rows, counts * log_probabilities[buckets], size)
         ngrams += np.bincount(rows, counts, size)
-        familiar += np.bincount(rows, counts * (model.log_probabilities[0, buckets] < 0), size)
+        for language, log_probabilities in enumerate(model.log_probabilities):
+            logs = log_probabilities[buckets]
+            is_familiar = (logs >= LEAST_FAMILIAR) & (logs < 0)
+            evidence[language] += np.bincount(rows, counts * logs, size)
+            familiar[language] += np.bincount(rows, counts * is_familiar, size)
 
     # The n-grams overlap, so each character has given its evidence once per length.
     evidence = evidence / LONGEST_NGRAM + model.log_priors[:, None]
     posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
     lettered = np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
-    best = np.array(model.languages, object)[evidence.argmax(axis=0)]
-    scores = lettered * posterior * familiar / np.maximum(ngrams, 1)
-    return np.where(lettered, best, UNDETERMINED), scores
+    best = evidence.argmax(axis=0)
+    scores = lettered * posterior * familiar[best, np.arange(size)] / np.maximum(ngrams, 1)
+    return np.where(lettered, np.array(model.languages, object)[best], UNDETERMINED), scores
 
 
 def identify_languages(
@@ -128,10 +135,10 @@ def identify_languages(
 ) -> DataFrame:
     """Add the likeliest language of the whole ``text``, and a score from 0 to 1.
 
-    The score is that language's posterior, times the share of the text's n-grams that the model has
-    seen at all, so that a text in an unknown script scores low. A tie goes to the first language by
-    name. A text that is null or has no letter is ``und`` with score 0, as is every text under a
-    model without languages.
+    The score is that language's posterior, times the share of the text's n-grams that are familiar
+    to it. A text in a stray script thus scores low even if the model has learned from it. A tie
+    goes to the first language by name. A text that is null or has no letter is ``und`` with score
+    0, as is every text under a model without languages.
 
     Every row is scored by itself, repeated or not, and an empty table stays empty. Earlier columns
     named ``label`` and ``score`` are replaced; the others pass through. Nothing is shuffled.

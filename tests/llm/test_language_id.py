@@ -106,6 +106,13 @@ def test_the_filter_drops_what_it_cannot_tell_and_fills_in_labels(spark, model):
     assert rows_of(lettered.select("doc_id")) == [(0,), (1,), (4,)]
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_stray_script_is_dropped_although_it_was_learned_from(spark, copies):
+    texts = [f"{SAMPLES['en']} " * 20_000, "the dog went", "совсем другой язык"]
+    model = train_language_model(documents(spark, copies * texts))
+    assert_rows(keep_identified(documents(spark, texts), model).select("doc_id"), [(0,), (1,)])
+
+
 def test_more_languages_than_can_be_broadcast_are_refused(spark):
     with pytest.raises(ValueError, match="languages apart"):
         train_language_model(spark.range(300).selectExpr("id AS lang", "'a' AS text"))
