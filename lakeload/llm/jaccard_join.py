@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lakeload.llm.arrays import offsets_of
-from lakeload.llm.corpus import load_documents
+from lakeload.llm.corpus import document_id, load_documents
 from lakeload.llm.jaccard_sets import adaptive_prefix, first_connected, linked_pairs, shingle_sets
 from lakeload.llm.ngram_tables import (
     Block,
@@ -39,7 +39,7 @@ from lakeload.llm.workers import Columns, arrow_schema
 from lakeload.operators.graph import connected_components
 from lakeload.operators.joins import join_splittable
 from lakeload.session import shuffle_partitions
-from lakeload.workspace import materialize, temporary_tables
+from lakeload.workspace import materialize, temporary_tables, unique_name
 
 MEMBERS = "doc_id long, block long, node long, n_shingles long, digest binary"
 SETS = "node long, copies long, size long, matches int, prefix int, shingles array<long>"
@@ -248,16 +248,25 @@ def _label(members: DataFrame, originals: DataFrame, forest: DataFrame) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the least id of each of :func:`jaccard_components`, with all columns.
+    """Keep exactly one row of each of :func:`jaccard_components`, with all its columns.
 
-    An id goes only if none of its rows leads a component, so rows without an id stay. Rows that
-    are equal in id and text are kept once.
+    It is the one with the least id, where null comes last and a hash of the text breaks ties. Rows
+    are told apart by id and text together, so unlike texts that share an id or have none all stay,
+    and such an id is no hot key. Rows that are equal in both are kept once, even without words. An
+    empty table stays empty.
     """
-    components = jaccard_components(docs, words, threshold)
-    ids = components.groupBy("doc_id").agg(F.max("component_id").alias("led_by"))
-    surplus = materialize(ids.where("led_by < doc_id").select("doc_id"))
-    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    fingerprint = F.xxhash64(document_id(), "text")
+    identity, key = F.concat_ws(":", document_id(), fingerprint), unique_name("key")
+    components = jaccard_components(docs.withColumn("doc_id", fingerprint), words, threshold)
+    linked = components.where("n_links > 0").selectExpr("doc_id AS fingerprint", "component_id")
+    ids = docs.select(document_id(), fingerprint.alias("fingerprint"), identity.alias(key))
+    members = materialize(ids.distinct().join(linked.distinct(), "fingerprint"))
+
+    precedence = F.struct(F.isnull("doc_id"), "doc_id", "fingerprint")
+    firsts = members.groupBy("component_id").agg(F.min_by(key, precedence).alias(key))
+    surplus = materialize(members.select(key).join(firsts, key, "left_anti"))
+    distinct = docs.withColumn(key, identity).dropDuplicates([key])
+    return distinct.join(surplus, key, "left_anti").drop(key)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from lakeload.llm.jaccard_join import (
     near_duplicate_components,
 )
 from lakeload.llm.jaccard_sets import adaptive_prefix
-from tests.comparison import assert_rows
+from lakeload.session import session_settings
+from tests.comparison import assert_rows, plan_of
 from tests.llm.samples import documents, random_words, read_rows, with_clashing_columns, words_of
 
 
@@ -121,3 +122,16 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns
     expected = [(2, original), (5, "other"), (6, None), (7, ""), (None, "unnamed")]
     assert_rows(kept.select("doc_id", "text", "size"), [(*row, {1: 2}) for row in expected])
+
+
+def test_one_row_of_a_group_stays_whatever_its_ids_are(spark):
+    rng = random.Random(1)
+    unnamed, same_id, mixed, apart = (" ".join(random_words(rng, 100)) for _ in range(4))
+    rows = [(None, unnamed), (None, f"{unnamed} x"), (1, same_id), (1, f"{same_id} x")]
+    rows += [(None, mixed), (3, f"{mixed} x"), (2, f"{mixed} y"), (3, apart)]
+    ids, texts = zip(*rows)
+    kept = drop_near_duplicates(documents(spark, texts, doc_id=ids))
+    expected = [(None, unnamed), (1, same_id), (2, mixed), (3, apart)]
+    assert_rows(kept.selectExpr("doc_id", "trim(TRAILING ' xy' FROM text)"), expected)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(kept).count("Exchange hashpartitioning") == 2
