@@ -28,6 +28,9 @@ from lakeload.workspace import materialize, unique_name
 # Bounds the plan, which is collected and broadcast.
 MAX_SOURCES = 100_000
 
+# The most places in the mix that one task fills with the same repeated row.
+HOT_REPEATS = 10_000
+
 PLAN = "source_no int, planned string, source_size long, target double, goal long"
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -194,7 +197,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, with all columns, as often and in the order that the mix takes them.
 
     Texts stay whole. The one document per source in which its target ends is included if the mix
-    takes at least half of it. Rows equal in id, source and text stand in for each other.
+    takes at least half of it. Rows equal in id, source and text stand in for each other, and may be
+    any share of the table. Nulls, empty texts and empty tables are as in :func:`plan_mix`.
     """
     key, places = unique_name("key"), unique_name("places")
     place = F.min(F.struct("slot", "position")).alias("place")
@@ -207,10 +211,25 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     )
     # A struct would be cast for the join, and the texts shuffled a second time on that cast.
     keyed = docs.withColumn(key, F.concat_ws(":", document_id(), _digest()))
-    mixed = keyed.dropDuplicates([key]).join(materialize(wanted), key)
+    mixed = _fill_places(materialize(wanted), keyed, key)
     return mixed.orderBy(places).select(*map(column, docs.columns))
 
 
+def _fill_places(places: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Join each of the stored ``places`` to one of the ``rows`` that have its key.
+
+    Choosing that row and joining it share one shuffle, which Spark can't split. The rows of hot
+    keys are therefore stored first, so that their places stay spread over many tasks.
+    """
+    hot = materialize(places.groupBy(key).count().where(F.col("count") > HOT_REPEATS).select(key))
+    chosen = rows.dropDuplicates([key])
+    if hot.isEmpty():
+        return chosen.join(places, key)
+    hot_rows = materialize(rows.join(hot, key, "left_semi").dropDuplicates([key]))
+    ordinary = chosen.join(places.join(hot, key, "left_anti"), key)
+    return ordinary.unionByName(places.join(hot_rows, key))
+
+
 def source_mix_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix by the default :class:`Recipe`."""
     return plan_mix(load_documents(spark, data_dir)).words_taken()

@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lakeload.llm import source_mixing
 from lakeload.llm.source_mixing import Recipe, mix_documents, plan_mix, source_mix_shares
 from lakeload.session import session_settings
+from lakeload.workspace import materialize
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.llm.samples import documents, random_words, read_rows, with_clashing_columns, words_of
 
@@ -103,6 +105,24 @@ def test_long_repeated_and_unnamed_rows_beside_other_columns(spark, long_text):
     assert_rows(mixed.selectExpr("doc_id", "length(text)", "size"), 2 * expected)
 
 
+def test_a_hot_repeated_row_does_not_change_the_mix(spark, three_sources, monkeypatch):
+    repeats = documents(spark, ["again and again"] * 450, doc_id=[None] * 450, source="b" * 450)
+    docs = with_clashing_columns(materialize(three_sources.union(repeats)))
+    plain = mix_documents(docs).collect()
+    monkeypatch.setattr(source_mixing, "HOT_REPEATS", 100)
+    spread = mix_documents(docs)
+    assert "Union" in plan_of(spread) and spread.collect() == plain
+
+
+def test_the_places_of_a_hot_repeated_row_are_filled_by_many_tasks(spark):
+    keys = spark.range(60_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    rows = keys.selectExpr("key", "string(key) AS text")
+    filled = source_mixing._fill_places(materialize(keys), rows, "key")
+    tasks = filled.selectExpr("text", "spark_partition_id() AS task").where("text = '-1'")
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= source_mixing.HOT_REPEATS
+
+
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError, match="negative"):
         Recipe([1, -1]).targets({"a": 1, "b": 1})
