@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,15 +152,26 @@ def identify_languages(
     return with_results(docs, predict, schema, whole_text())
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    least_score: float = 0.5,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
     """Drop the documents whose language can't be told, and fill in ``lang`` where it is null.
 
-    A model without languages can tell nothing, and drops only the texts without a letter.
+    Given ``languages``, which the model must know, texts predicted to be in any other go as well,
+    whatever their label says. A model without languages can tell nothing, and drops only the texts
+    without a letter.
     """
+    if unknown := set(languages or ()) - set(model.languages):
+        raise ValueError(f"the model has not learned {', '.join(sorted(unknown))}")
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     label, score = unique_name("label"), unique_name("score")
     kept = identify_languages(docs, model, label, score).where(F.col(score) >= least_score)
+    if languages is not None:
+        kept = kept.where(F.col(label).isin(list(languages)))
     return kept.withColumn("lang", F.coalesce("lang", label)).drop(label, score)
 
 

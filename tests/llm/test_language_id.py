@@ -106,6 +106,15 @@ def test_the_filter_drops_what_it_cannot_tell_and_fills_in_labels(spark, model):
     assert rows_of(lettered.select("doc_id")) == [(0,), (1,), (4,)]
 
 
+def test_wanted_languages_are_chosen_by_the_text_and_not_by_the_label(spark, model):
+    docs = documents(spark, ["the dog went", "die katze", "der hund"], lang=["de", "en", None])
+    kept = keep_identified(docs, model, languages={"de"})
+    assert_rows(kept.select("doc_id", "lang"), [(1, "en"), (2, "de")])
+    assert keep_identified(docs, model, languages=[]).isEmpty()
+    with pytest.raises(ValueError, match="has not learned fr"):
+        keep_identified(docs, model, languages=["de", "fr"])
+
+
 @pytest.mark.parametrize("copies", [1, 20])
 def test_a_stray_script_is_dropped_although_it_was_learned_from(spark, copies):
     texts = [f"{SAMPLES['en']} " * 20_000, "the dog went", "совсем другой язык"]
