@@ -49,13 +49,21 @@ class Shard:
 
 def open_shard(path: str, name: str, id_bytes: int) -> Shard:
     """Memory-map a shard that the manifest names. One in a remote store is read instead."""
-    store, folder = _locate(f"{path}/shards")
+    return Shard(_numbers(path, f"{name}.ids", f"<u{id_bytes}"), *_shard_index(path, name))
+
+
+def _shard_index(path: str, name: str) -> tuple[np.ndarray, np.ndarray]:
+    return _numbers(path, f"{name}.offsets", "<u8"), _numbers(path, f"{name}.docs", "<i8")
+
 
-    def numbers(suffix: str, kind: str) -> np.ndarray:
-        with store.open_input_file(f"{folder}/{name}.{suffix}") as file:
-            return np.frombuffer(file.read_buffer(), kind)
+def _numbers(path: str, file_name: str, kind: str) -> np.ndarray:
+    with _open(path, file_name) as file:
+        return np.frombuffer(file.read_buffer(), kind)
 
-    return Shard(numbers("ids", f"<u{id_bytes}"), numbers("offsets", "<u8"), numbers("docs", "<i8"))
+
+def _open(path: str, file_name: str) -> pa.NativeFile:
+    store, folder = _locate(f"{path}/shards")
+    return store.open_input_file(f"{folder}/{file_name}")
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -141,7 +149,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """A dataset's ``doc_id``, ``start`` (the ids of all earlier documents) and ``token_ids``.
 
-    The ids come as an array, or if ``packed`` as the bytes of little-endian 32-bit integers.
+    The ids come as an array, or if ``packed`` as the bytes of little-endian 32-bit integers. A task
+    holds one batch of them at a time, also where the store can't be memory-mapped.
     """
     prepare_workers(spark)
     schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
@@ -149,20 +158,28 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            shard = open_shard(path, entry["name"], entry["id_bytes"])
-            offsets = shard.offsets.astype(np.int64)
-            lengths = np.diff(offsets)
-            doc_ids = pa.array(shard.doc_ids, mask=np.arange(len(lengths)) < entry["n_null_ids"])
-            for part in balanced_slices(4 * lengths, BATCH_BYTES):
-                ids = shard.ids[offsets[part.start] : offsets[part.stop]].astype("<i4")
-                lists = _as_bytes(ids, lengths[part]) if packed else to_lists(ids, lengths[part])
-                starts = entry["token_base"] + offsets[part]
-                yield pa.record_batch([doc_ids[part], starts, lists], schema=layout)
+            for doc_ids, starts, ids, lengths in _read_shard(path, entry):
+                lists = _as_bytes(ids, lengths) if packed else to_lists(ids, lengths)
+                yield pa.record_batch([doc_ids, starts, lists], schema=layout)
 
     shards = read_manifest(spark, path).repartitionById(shuffle_partitions(spark), "shard")
     return shards.mapInArrow(read, schema)
 
 
+def _read_shard(
+    path: str, entry: dict
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of document ids, starts, token ids and lengths, for one entry of the manifest."""
+    offsets, numbers = _shard_index(path, entry["name"])
+    starts, width = entry["token_base"] + offsets.astype(np.int64), entry["id_bytes"]
+    lengths = np.diff(starts)
+    doc_ids = pa.array(numbers, mask=np.arange(len(numbers)) < entry["n_null_ids"])
+    with _open(path, f"{entry['name']}.ids") as file:
+        for part in balanced_slices(4 * lengths, BATCH_BYTES):
+            ids = np.frombuffer(file.read_buffer(width * int(lengths[part].sum())), f"<u{width}")
+            yield doc_ids[part], starts[part], ids.astype("<i4"), lengths[part]
+
+
 def _as_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.array([run.tobytes() for run in np.split(ids, np.cumsum(lengths)[:-1])])
 

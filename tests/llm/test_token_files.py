@@ -3,8 +3,11 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
+from lakeload.llm import token_files
 from lakeload.llm.token_files import (
     open_shard,
     read_token_files,
@@ -57,6 +60,18 @@ def test_long_repeated_and_unnamed_rows_are_all_written(spark, tmp_path, long_te
     ]
 
 
+def test_a_shard_that_cannot_be_mapped_is_read_a_batch_at_a_time(spark, tmp_path, monkeypatch):
+    docs = documents(spark, ["word " * 999] * 400)
+    entry = write_token_files(docs, str(tmp_path), TOKENIZER, 2).first().asDict()
+    monkeypatch.setattr(token_files, "_locate", lambda path: (fs.LocalFileSystem(), path))
+    monkeypatch.setattr(token_files, "BATCH_BYTES", 8000)
+    before, tokens = pa.total_allocated_bytes(), 0
+    for _, _, ids, _ in token_files._read_shard(str(tmp_path), entry):
+        assert pa.total_allocated_bytes() - before < entry["n_tokens"] * entry["id_bytes"] / 4
+        tokens += len(ids)
+    assert tokens == entry["n_tokens"]
+
+
 def test_files_of_a_lost_attempt_are_ignored_and_a_dataset_is_never_replaced(spark, tmp_path):
     docs = documents(spark, ["one", "two"])
     write_token_files(docs, str(tmp_path), TOKENIZER, 2)
