@@ -25,15 +25,22 @@ from lakeload.workspace import materialize, unique_name
 MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, script string, n_tokens long, chars_per_token double,
-    letters_per_token double, fallback_share double, symbol_share double, token_entropy double
+    letters_per_token double, fallback_share double, symbol_share double, token_entropy double,
+    fingerprint long
 """
 
 SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-# A fitted band reaches at least this many interquartile ranges beyond the quartiles.
+# A fitted band reaches this many interquartile ranges beyond the quartiles, but no further from
+# the median than ``MOST_WIDENING`` times its rule's margin.
 FENCE = 3
+MOST_WIDENING = 1.5
+
+# A fingerprint is the least hash of any run of this many tokens. The multiplier spreads its bits.
+FINGERPRINT_TOKENS = 12
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -41,20 +48,22 @@ class Rule:
     """How far a measure may always lie from its group's median, and its band without a group.
 
     The margins are shares of the median if ``relative``, and else in the measure's own unit.
+    ``medians`` is where the median of prose can lie in any script; a band moves no further.
     """
 
     below: float
     above: float
     relative: bool
     default: tuple[float, float]
+    medians: tuple[float, float] = (-math.inf, math.inf)
 
 
 RULES = {
-    "chars_per_token": Rule(0.25, 0.5, relative=True, default=(0.25, 12)),
-    "letters_per_token": Rule(0.3, 0.5, relative=True, default=(0.25, 12)),
-    "fallback_share": Rule(math.inf, 0.1, relative=False, default=(0, 0.5)),
-    "symbol_share": Rule(math.inf, 0.12, relative=False, default=(0, 0.5)),
-    "token_entropy": Rule(2.5, math.inf, relative=False, default=(3, math.inf)),
+    "chars_per_token": Rule(0.25, 0.5, relative=True, default=(0.25, 12), medians=(0.2, 6)),
+    "letters_per_token": Rule(0.3, 0.5, relative=True, default=(0.25, 12), medians=(0.1, 6)),
+    "fallback_share": Rule(math.inf, 0.1, relative=False, default=(0, 0.5), medians=(0, 1)),
+    "symbol_share": Rule(math.inf, 0.12, relative=False, default=(0, 0.5), medians=(0, 0.2)),
+    "token_entropy": Rule(2.5, math.inf, relative=False, default=(3, math.inf), medians=(4, 11)),
 }
 
 
@@ -66,6 +75,7 @@ def measure_quality(docs: DataFrame, tokenizer: str = "piece_bpe_32k.model") ->
     with over half of them repeated. ``script`` is that of most letters, the first by name on a tie.
     Characters per token leave white space out. The two shares are of tokens that are raw bytes and
     of tokens that are only punctuation or symbols, and the entropy of the tokens is in bits.
+    ``fingerprint`` is a MinHash of the text, which all its copies and most near copies share.
 
     A null or empty text measures 0 throughout and fails. Every row is measured by itself, repeated
     or not, and an empty table stays empty. Columns of these names are replaced; the others stay.
@@ -135,33 +145,69 @@ def _token_measures(texts: pa.Array, vocabulary: Vocabulary) -> dict[str, np.nda
         "fallback_share": np.bincount(owners, shares * is_byte, len(texts)),
         "symbol_share": np.bincount(owners, shares * is_symbol, len(texts)),
         "token_entropy": np.bincount(owners, shares * -np.log2(shares), len(texts)),
+        "fingerprint": _fingerprints(ids, lengths),
     }
 
 
+def _fingerprints(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each text's least hash of a run of tokens, or 0 if it is shorter than one run."""
+    owners, ids = owners_of(lengths), ids.astype(np.uint64)
+    runs = max(len(ids) - FINGERPRINT_TOKENS + 1, 0)
+    hashes = np.zeros(runs, np.uint64)
+    for place in range(FINGERPRINT_TOKENS):
+        hashes ^= ids[place : place + runs]
+        hashes *= SPREAD
+    whole = owners[:runs] == owners[FINGERPRINT_TOKENS - 1 :]
+    least = np.where(lengths < FINGERPRINT_TOKENS, 0, np.iinfo(np.int64).max)
+    np.minimum.at(least, owners[:runs][whole], hashes.view(np.int64)[whole])
+    return least
+
+
 def fit_bands(
     measured: DataFrame, rules: Mapping[str, Rule] = RULES, least_docs: int = 10
 ) -> DataFrame:
     """The accepted band of each measure, per ``script`` and ``lang``, and per script with no lang.
 
     Bands come from the exact quartiles, to a thousandth, of all documents that have letters and
-    pass the base rules. Tasks hand on histograms, so a language with most rows is no hot key. A
-    group of fewer than ``least_docs`` documents gets no band of its own.
+    pass the base rules. Those that share a ``fingerprint`` count as one, at the mean of their
+    distinct measures, so no text gains weight by being copied. Without that column, every row
+    counts. A group that counts fewer than ``least_docs`` gets no band of its own.
+
+    Junk on one side of the median draws that side's quartile away, so the spread is taken from the
+    nearer one. ``MOST_WIDENING`` and ``Rule.medians`` limit how far a band widens and moves. Tasks
+    hand on distinct rows and histograms, so neither a text nor a language is a hot key.
     """
 
+    def within(value: Column, least: Column | float, most: Column | float) -> Column:
+        return F.least(F.greatest(value, F.lit(least)), F.lit(most))
+
     def band(name: str, rule: Rule) -> Column:
-        quartiles = F.percentile(F.round(name, 3), [0.25, 0.5, 0.75])
-        low, median, high = (quartiles[place] for place in range(3))
-        unit = median if rule.relative else F.lit(1)
-        return F.struct(
-            F.least(low - FENCE * (high - low), median - rule.below * unit).alias("low"),
-            F.greatest(high + FENCE * (high - low), median + rule.above * unit).alias("high"),
-        ).alias(name)
-
-    groups = "explode(array_distinct(array(string(lang), null))) AS lang"
+        quartiles = F.percentile(name, [0.25, 0.5, 0.75])
+        low, median, high = (quartiles[place] / 1000 for place in range(3))
+        fence = (1 + 2 * FENCE) * F.least(median - low, high - median)
+        centre = within(median, *rule.medians)
+        unit = centre if rule.relative else F.lit(1)
+        below, above = (
+            within(fence, margin * unit, MOST_WIDENING * margin * unit)
+            for margin in (rule.below, rule.above)
+        )
+        return F.struct((centre - below).alias("low"), (centre + above).alias("high")).alias(name)
+
+    groups = F.expr("explode(array_distinct(array(string(lang), null))) AS lang")
     usable = measured.where(f"NOT base_failed AND script != '{SCRIPTS[0]}'")
+    # Whole numbers add up to the same mean in any order.
+    thousandths = [F.round(1000 * F.col(name)).alias(name) for name in rules]
+    if "fingerprint" in measured.columns:
+        counted = (
+            usable.select("script", groups, "fingerprint", *thousandths)
+            .distinct()
+            .groupBy("script", "lang", "fingerprint")
+            .agg(*[F.round(F.avg(name)).alias(name) for name in rules])
+        )
+    else:
+        counted = usable.select("script", groups, *thousandths)
     return materialize(
-        usable.selectExpr("script", groups, *rules)
-        .groupBy("script", "lang")
+        counted.groupBy("script", "lang")
         .agg(F.count("*").alias("n_docs"), *[band(name, rule) for name, rule in rules.items()])
         .where(F.col("n_docs") >= least_docs)
     )
