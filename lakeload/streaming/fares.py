@@ -20,7 +20,7 @@ def track_lowest_fares(
     """
     offer = F.expr("struct(price, flight_number IS NULL AS unnumbered, flight_number)")
     lowest = (
-        usable_fares(pace.read(spark, arrivals, "parquet", FLIGHT_LEGS))
+        usable_fares(pace.read(spark, arrivals, "parquet", FLIGHT_LEGS, [target]))
         .groupBy(ROUTE)
         .agg(F.min(offer).alias("best"), F.count("*").alias("legs_seen"))
         .select(*ROUTE, "best.flight_number", "best.price", "legs_seen")

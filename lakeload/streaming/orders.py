@@ -23,7 +23,7 @@ def ingest_order_text(
     get the exactly-once guarantee of Spark's file sink. Returns the table and the two queries.
     """
     layout = LAYOUTS["orders"]
-    lines = name_lines(pace.read(spark, arrivals, "text"))
+    lines = name_lines(pace.read(spark, arrivals, "text", outputs=[target, quarantine]))
     orders = with_month(layout.accepted(lines)).hint("rebalance", "order_month")
     queries = [
         pace.schedule(orders.writeStream, target).start(target, partitionBy="order_month"),
@@ -48,5 +48,5 @@ def upsert_order_changes(
     def apply_batch(changes: DataFrame, number: int) -> None:
         table.upsert(latest_per_key(changes, table.keys, table.version_by), number)
 
-    changes = pace.read(spark, arrivals, "parquet", ORDER_CHANGES)
+    changes = pace.read(spark, arrivals, "parquet", ORDER_CHANGES, [target])
     return table, start_updates(changes, table, pace, apply_batch)

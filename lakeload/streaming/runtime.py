@@ -4,14 +4,17 @@ A job's checkpoint lies inside its output folder, so the two can't get out of st
 again with the same arguments resumes it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakeload.session import session_settings
+from lakeload.sources import filesystem
 from lakeload.sources.keyed_table import KeyedTable
 
 # State without expiry has to live on the executors' disks rather than in their heaps.
@@ -22,6 +25,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# An entry in a checkpoint's log of input files, with the modification time in milliseconds.
+LOGGED_FILE = "path string, timestamp long"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,7 +40,9 @@ class Pace:
         state_partitions: How many partitions a new job's state gets, for good. By default that is
             the session's number of shuffle partitions.
         max_file_age: How long the names of files are remembered, counted back from the newest
-            file's modification time. A file that arrives with an older time than that is ignored.
+            file's modification time. A job that starts while older files are waiting reaches back
+            to them for that run. Those that arrive while it runs are loaded at its next start, and
+            :func:`waiting_files` lists them until then.
     """
 
     interval: str | None = None
@@ -43,10 +51,21 @@ class Pace:
     max_file_age: str = "365d"
 
     def read(
-        self, spark: SparkSession, path: str, source: str, schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        source: str,
+        schema: StructType | None = None,
+        outputs: Sequence[str] = (),
     ) -> DataFrame:
-        """A stream of the files that arrive in a folder."""
-        options = {"maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": self.max_file_age}
+        """A stream of the files that arrive in a folder, back to the oldest that ``outputs`` lack.
+
+        A checkpoint logs every file for good, so reaching further back loads none of them twice.
+        """
+        durations = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+        backfills = [_backfill_age(spark, path, output) for output in outputs]
+        age = max([durations.timeStringAsMs(self.max_file_age), *backfills])
+        options = {"maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": f"{age}ms"}
         return spark.readStream.load(path, source, schema, **options)
 
     def schedule(self, writer: DataStreamWriter, output_path: str) -> DataStreamWriter:
@@ -55,6 +74,47 @@ class Pace:
         return writer.trigger(**trigger).option("checkpointLocation", f"{output_path}/_checkpoint")
 
 
+def waiting_files(spark: SparkSession, arrivals: str, output_path: str) -> DataFrame:
+    """The ``path`` and ``modified_at`` of each file that the output's job has yet to take."""
+    listed = spark.read.load(arrivals, "binaryFile").select(
+        _file_uri("_metadata.file_path"), F.col("modificationTime").alias("modified_at")
+    )
+    return listed.join(_taken_files(spark, output_path), "path", "anti")
+
+
+def _file_uri(name: str) -> Column:
+    """Spark spells the same file both as ``file:/a`` and as ``file:///a``."""
+    return F.regexp_replace(name, "^([^/]+:)///", "$1/").alias("path")
+
+
+def _file_log(output_path: str) -> str:
+    return f"{output_path}/_checkpoint/sources/0"
+
+
+def _taken_files(spark: SparkSession, output_path: str) -> DataFrame:
+    if not filesystem.exists(spark, _file_log(output_path)):
+        return spark.createDataFrame([], LOGGED_FILE)
+    # Each part of the log begins with a version line, which is no JSON and has no path.
+    entries = spark.read.json(_file_log(output_path), LOGGED_FILE).where("path IS NOT NULL")
+    return entries.select(_file_uri("path"), "timestamp")
+
+
+def _backfill_age(spark: SparkSession, arrivals: str, output_path: str) -> int:
+    """By how many milliseconds the oldest waiting file precedes the newest one that was taken."""
+    if not filesystem.exists(spark, _file_log(output_path)):
+        return 0
+    try:
+        waiting = waiting_files(spark, arrivals, output_path)
+    except AnalysisException as error:
+        # Unlike a listing, a stream may watch a pattern that nothing matches at present.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    oldest = waiting.selectExpr("unix_millis(min(modified_at)) AS oldest")
+    newest = _taken_files(spark, output_path).selectExpr("max(timestamp) AS newest")
+    return oldest.crossJoin(newest).selectExpr("greatest(newest - oldest, 0)").first()[0]
+
+
 def start_updates(
     updates: DataFrame,
     table: KeyedTable,

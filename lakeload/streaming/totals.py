@@ -31,7 +31,7 @@ def track_daily_revenue(
     """
     spark, key = orders.sparkSession, ["order_date", "order_status"]
     stored = orders.selectExpr("order_id", "date(order_date) AS order_date", "order_status")
-    lines = pace.read(spark, arrivals, "parquet", ORDER_ITEMS)
+    lines = pace.read(spark, arrivals, "parquet", ORDER_ITEMS, [target])
     matched = _subtotals(lines).join(stored, "order_id")
     first_seen = matched.selectExpr("order_id", *key, "true AS is_new").dropDuplicates(["order_id"])
     totals = (
@@ -70,7 +70,7 @@ def track_daily_changes(
     """Keep the number of order changes per day and status current, ignoring redelivered rows."""
     key = ["change_day", "order_status"]
     counts = (
-        pace.read(spark, arrivals, "parquet", ORDER_CHANGES)
+        pace.read(spark, arrivals, "parquet", ORDER_CHANGES, [target])
         .select("order_id", "batch_no", "order_status", "modified_at")
         .dropDuplicates(["order_id", "batch_no"])
         .withColumn("change_day", F.expr("date(modified_at)"))

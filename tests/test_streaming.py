@@ -1,5 +1,6 @@
 """Each job gets its input in several deliveries and is started afresh for every one."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,7 +12,7 @@ from lakeload.sources.keyed_table import KeyedTable
 from lakeload.sources.tables import FLIGHT_LEGS, ORDER_CHANGES, ORDER_ITEMS, ORDERS
 from lakeload.streaming.fares import track_lowest_fares
 from lakeload.streaming.orders import ingest_order_text, upsert_order_changes
-from lakeload.streaming.runtime import Pace
+from lakeload.streaming.runtime import Pace, waiting_files
 from lakeload.streaming.totals import track_daily_changes, track_daily_revenue
 from tests.comparison import assert_rows
 
@@ -77,6 +78,33 @@ def test_text_files_are_typed_partitioned_and_loaded_once(spark, tmp_path, arriv
     assert_rows(problems, [("a.txt", "field_count"), ("b.txt", "bad_order_date")])
 
 
+def test_a_backfill_of_old_text_files_is_loaded_once(spark, tmp_path, arrivals, target):
+    quarantine = f"{tmp_path}/quarantine"
+    for number, year in enumerate([2010, 2020, 2001, 2021]):
+        file, modified = Path(arrivals, f"{year} é+%.txt"), datetime(year, 1, 1).timestamp()
+        # The damaged line is made up for the test.
+        file.write_text(f"{number},null,7,NEW\ncut,off\n")
+        os.utime(file, (modified, modified))
+        assert waiting_files(spark, arrivals, target).count() == 1
+        table, queries = ingest_order_text(spark, arrivals, target, quarantine)
+        for query in queries:
+            query.awaitTermination()
+    assert_rows(table.read(spark).select("order_id"), [(0,), (1,), (2,), (3,)])
+    assert spark.read.parquet(quarantine).count() == 4
+
+
+def test_a_backfill_of_old_files_counts_once_in_running_totals(spark, arrivals, target, deliver):
+    deliver(FLIGHT_LEGS, ("AA1", "A", "B", 1, 9.0))
+    finish(track_lowest_fares(spark, arrivals, target))
+    loaded = set(Path(arrivals).iterdir())
+    deliver(FLIGHT_LEGS, ("AA2", "A", "B", 1, 5.0))
+    for file in set(Path(arrivals).iterdir()) - loaded:
+        os.utime(file, (LONG_AGO.timestamp(),) * 2)
+    for _ in range(2):
+        lowest = finish(track_lowest_fares(spark, arrivals, target))
+        assert_rows(lowest, [("A", "B", "AA2", 5.0, 2)])
+
+
 def test_an_older_change_never_overwrites_a_newer_one(spark, arrivals, target, deliver):
     snapshot = spark.createDataFrame([(key, MONDAY, 7, "NEW") for key in (1, 2, 3)], ORDERS)
     newest, tie_winner = (1, None, None, None, TUESDAY, 1), (2, MONDAY, 7, "A", MONDAY, 2)
