@@ -28,6 +28,10 @@ MAX_LANGUAGES = 256
 # holds for three quarters of the language's own n-grams at least, however large the corpus is.
 LEAST_FAMILIAR = math.log(0.25 / (1 << BUCKET_BITS))
 
+# How much of a language's own share of familiar trigrams a text must reach to be in it, and how
+# much to be in a mix of two. Related languages reach about half.
+LEAST_ALONE, LEAST_MIXED = 0.75, 0.9
+
 # The characters whose n-grams are in memory at once, however long a single text is.
 WINDOW = 1 << 17
 
@@ -40,14 +44,20 @@ SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of each language, and of each bucket within it; 0 for an unseen bucket."""
+    """Log-probabilities of each language, and of each bucket within it; 0 for an unseen bucket.
+
+    ``own_shares`` is the share of familiar trigrams to expect in new text of each language.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    own_shares: np.ndarray
 
 
-def _sparse_counts(texts: pa.Array, rows: np.ndarray) -> Iterator[list[np.ndarray]]:
+def _sparse_counts(
+    texts: pa.Array, rows: np.ndarray, shortest: int = 1
+) -> Iterator[list[np.ndarray]]:
     """The entries (row, bucket, count) of the matrix of n-grams, in parts that add up.
 
     Text i counts towards row ``rows[i]``. Words are runs of lower-cased letters and marks, with one
@@ -69,7 +79,7 @@ def _sparse_counts(texts: pa.Array, rows: np.ndarray) -> Iterator[list[np.ndarra
             hashes = ((hashes ^ hashes >> 15)[: len(last)] + last) * SPREAD
             whole = owners[: len(last)] == owners[back : back + WINDOW] if back else last != SPACE
             cells.append((bases[: len(last)] + (hashes >> 32 - BUCKET_BITS))[whole])
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        cells, counts = np.unique(np.concatenate(cells[shortest - 1 :]), return_counts=True)
         yield [cells >> BUCKET_BITS, cells & (1 << BUCKET_BITS) - 1, counts]
 
 
@@ -104,22 +114,32 @@ def train_language_model(docs: DataFrame, smoothing: float = 0.5) -> LanguageMod
     log_probabilities = np.zeros((len(learned), len(seen)), np.float32)
     log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=float))
     names = [languages[row] for row in learned]
-    return LanguageModel(names, np.log([sizes[name] for name in names]), log_probabilities)
+    log_priors = np.log([sizes[name] for name in names])
+
+    # An n-gram that was seen once stands for the unseen ones. Nearly all rare ones are trigrams.
+    counts = counts[learned]
+    rare = (counts == 1) | ~_is_familiar(log_probabilities)
+    own_shares = 1 - LONGEST_NGRAM * counts.sum(axis=1, where=rare) / counts.sum(axis=1)
+    return LanguageModel(names, log_priors, log_probabilities, own_shares.clip(0))
 
 
-def _predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _is_familiar(log_probabilities: np.ndarray) -> np.ndarray:
+    return (log_probabilities >= LEAST_FAMILIAR) & (log_probabilities < 0)
+
+
+def _predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's label and score, and the evidence for every language in it."""
     size = len(texts)
     if not model.languages:
-        return np.full(size, UNDETERMINED, object), np.zeros(size)
+        return np.full(size, UNDETERMINED, object), np.zeros(size), np.zeros((0, size))
     evidence, familiar = np.zeros((2, len(model.languages), size))
     ngrams = np.zeros(size)
     for rows, buckets, counts in _sparse_counts(texts, np.arange(size)):
         ngrams += np.bincount(rows, counts, size)
         for language, log_probabilities in enumerate(model.log_probabilities):
             logs = log_probabilities[buckets]
-            is_familiar = (logs >= LEAST_FAMILIAR) & (logs < 0)
             evidence[language] += np.bincount(rows, counts * logs, size)
-            familiar[language] += np.bincount(rows, counts * is_familiar, size)
+            familiar[language] += np.bincount(rows, counts * _is_familiar(logs), size)
 
     # The n-grams overlap, so each character has given its evidence once per length.
     evidence = evidence / LONGEST_NGRAM + model.log_priors[:, None]
@@ -127,7 +147,24 @@ def _predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     lettered = np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
     best = evidence.argmax(axis=0)
     scores = lettered * posterior * familiar[best, np.arange(size)] / np.maximum(ngrams, 1)
-    return np.where(lettered, np.array(model.languages, object)[best], UNDETERMINED), scores
+    labels = np.where(lettered, np.array(model.languages, object)[best], UNDETERMINED)
+    return labels, scores, evidence
+
+
+def _is_learned(model: LanguageModel, texts: pa.Array, evidence: np.ndarray) -> np.ndarray:
+    """Whether each text's trigrams are those of its likeliest language, or of the likeliest two."""
+    size, likeliest = len(texts), np.argsort(-evidence, axis=0, stable=True)[:2]
+    trigrams, alone, mixed = np.zeros((3, size))
+    for rows, buckets, counts in _sparse_counts(texts, np.arange(size), LONGEST_NGRAM):
+        familiar = _is_familiar(model.log_probabilities[likeliest.take(rows, axis=1), buckets])
+        trigrams += np.bincount(rows, counts, size)
+        alone += np.bincount(rows, counts * familiar[0], size)
+        mixed += np.bincount(rows, counts * familiar.any(axis=0), size)
+
+    # Two standard errors of a count of overlapping trigrams, which leaves short texts more room.
+    doubt = np.sqrt(LONGEST_NGRAM * trigrams)
+    expected = model.own_shares[likeliest[0]] * trigrams
+    return (alone + doubt >= LEAST_ALONE * expected) | (mixed >= LEAST_MIXED * expected)
 
 
 def identify_languages(
@@ -146,7 +183,8 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> Columns:
-        return dict(zip([label, score], _predict(shared.value, texts)))
+        labels, scores, _ = _predict(shared.value, texts)
+        return {label: labels, score: scores}
 
     schema = f"{quoted(label)} string, {quoted(score)} double"
     return with_results(docs, predict, schema, whole_text())
@@ -160,6 +198,10 @@ def keep_identified(
 ) -> DataFrame:
     """Drop the documents whose language can't be told, and fill in ``lang`` where it is null.
 
+    A text needs ``least_score``, and nearly as many familiar trigrams as the labelled texts of its
+    language have, because letters and their pairs are common to a whole script. A mix of two
+    learned languages stays, and a text of a few words gets the benefit of the doubt.
+
     Given ``languages``, which the model must know, texts predicted to be in any other go as well,
     whatever their label says. A model without languages can tell nothing, and drops only the texts
     without a letter.
@@ -168,11 +210,18 @@ def keep_identified(
         raise ValueError(f"the model has not learned {', '.join(sorted(unknown))}")
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    label, score = unique_name("label"), unique_name("score")
-    kept = identify_languages(docs, model, label, score).where(F.col(score) >= least_score)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    label, told = unique_name("label"), unique_name("told")
+
+    def judge(texts: pa.Array) -> Columns:
+        labels, scores, evidence = _predict(shared.value, texts)
+        is_learned = _is_learned(shared.value, texts, evidence)
+        return {label: labels, told: (scores >= least_score) & is_learned}
+
+    kept = with_results(docs, judge, f"{label} string, {told} boolean", whole_text()).where(told)
     if languages is not None:
         kept = kept.where(F.col(label).isin(list(languages)))
-    return kept.withColumn("lang", F.coalesce("lang", label)).drop(label, score)
+    return kept.withColumn("lang", F.coalesce("lang", label)).drop(label, told)
 
 
 def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from lakeload.llm import language_id
+from lakeload.llm.corpus import load_documents
 from lakeload.llm.language_id import (
     held_out_languages,
     identify_languages,
@@ -18,6 +19,21 @@ from tests.llm.samples import documents, read_rows, with_clashing_columns, write
 
 SAMPLES = {"en": "the cat and the dog went there with them", "de": "der hund und die katze gehen"}
 
+# Italian, Dutch, Portuguese, Finnish, filler text and a hex dump, all made up for the test.
+UNLEARNED = [
+    "Il governo ha approvato ieri sera una nuova legge che cambia le regole per le scuole e gli "
+    "ospedali di tutto il paese, ma molti cittadini non sono ancora convinti.",
+    "De regering heeft gisteravond een nieuwe wet goedgekeurd die de regels voor scholen en "
+    "ziekenhuizen in het hele land verandert, maar veel burgers zijn nog niet overtuigd.",
+    "O governo aprovou ontem à noite uma nova lei que muda as regras para as escolas e os "
+    "hospitais de todo o país, mas muitos cidadãos ainda não estão convencidos.",
+    "Hallitus hyväksyi eilen illalla uuden lain, joka muuttaa koulujen ja sairaaloiden sääntöjä "
+    "koko maassa, mutta monet kansalaiset eivät ole vielä vakuuttuneita.",
+    "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut "
+    "labore et dolore magna aliqua. Ut enim ad minim veniam, quis nostrud exercitation.",
+    np.random.default_rng(0).bytes(200).hex(" "),
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -106,6 +122,17 @@ def test_the_filter_drops_what_it_cannot_tell_and_fills_in_labels(spark, model):
     assert rows_of(lettered.select("doc_id")) == [(0,), (1,), (4,)]
 
 
+def test_unlearned_languages_in_a_learned_script_go_and_short_texts_stay(spark, prose_corpus):
+    prose = read_rows(prose_corpus)
+    longest = {doc["lang"]: doc["text"] for doc in sorted(prose, key=lambda doc: doc["n_chars"])}
+    short = [" ".join(text.split()[:words]) for text in longest.values() for words in (3, 10)]
+    mixed = [f"{longest['en'][:3000]} {text[:3000]}" for text in longest.values()]
+    clean = [doc["text"] for doc in prose] + short + mixed
+    docs = documents(spark, clean + UNLEARNED, lang=[None] * len(clean + UNLEARNED))
+    kept = keep_identified(docs, train_language_model(load_documents(spark, prose_corpus)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_wanted_languages_are_chosen_by_the_text_and_not_by_the_label(spark, model):
     docs = documents(spark, ["the dog went", "die katze", "der hund"], lang=["de", "en", None])
     kept = keep_identified(docs, model, languages={"de"})
