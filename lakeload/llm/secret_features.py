@@ -2,6 +2,7 @@
 
 import math
 import re
+import string
 from collections import Counter
 from functools import lru_cache
 from itertools import pairwise
@@ -10,17 +11,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+TELLING_NAME = r"(?:password|passwd|passphrase|pwd|secret|token|key|credential)\w*"
+
 # What may be a secret, in group 1, for both RE2 and Python: a private key block, a password in a
 # URL, a value given to a telling name, and any long unbroken string. Earlier ones win an overlap.
 CANDIDATE_PATTERNS = {
     "private_key": r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]{32,}"
     r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?)",
-    "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,128})@",
-    "assigned": r"(?i)(?:password|passwd|passphrase|pwd|secret|token|key|credentials?)\w{0,12}"
-    r"""["']?[ \t]{0,8}(?:=>|:=|=|:)[ \t]{0,8}["']?([!#-&(-+\--:<-~]{6,})""",
+    "url_password": r"://[^\s:/@]*:([^\s/@]{4,})@",
+    "assigned": f"(?i){TELLING_NAME}"
+    r"""["']?[ \t]*(?:=>|:=|=|:)[ \t]*["']?([!#-&(-+\--:<-~]{6,})""",
     "opaque": r"([\w+/-]{16,}(?:\.[\w-]{16,})*={0,2})",
 }
 
+# Python steps over a name without a value, or it would read the rest again at each keyword in it.
+SEARCHES = CANDIDATE_PATTERNS | {"assigned": f"{CANDIDATE_PATTERNS['assigned']}|{TELLING_NAME}"}
+
 # A long unbroken string that is only a word, or words joined by hyphens and slashes.
 PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)(?:[/-]|$))++")
 
@@ -39,6 +45,7 @@ HARMLESS_WORDS = frozenset(
     "build checksum commit digest etag fingerprint hash id image integrity md order public "
     "request revision serial sha trace uuid version".split()
 )
+TELLING_WORDS = SECRET_WORDS | HARMLESS_WORDS
 
 # Words in the path of sample material, of generated files, and of settings.
 PATH_WORDS = [
@@ -57,6 +64,8 @@ SHAPES = [
 NEIGHBOUR_CHARS, NEIGHBOUR_WORDS = 64, 4
 SHORTEST_WORD, LONGEST_WORD = 4, 12
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+NAME_CHARS = frozenset(string.ascii_letters + string.digits + "_")
+SIGN_CHARS = frozenset("=:>\"' \t")
 
 
 def find_candidates(texts: pa.Array) -> list[tuple[int, int, int, str]]:
@@ -69,9 +78,9 @@ def find_candidates(texts: pa.Array) -> list[tuple[int, int, int, str]]:
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)).tolist():
             text = texts[row].as_py()
             taken = covered.setdefault(row, bytearray(len(text)))
-            for match in re.finditer(pattern, text, re.ASCII):
+            for match in re.finditer(SEARCHES[kind], text, re.ASCII):
                 start, end = match.span(1)
-                if 1 not in taken[start:end] and not _is_plain(kind, match[1]):
+                if match[1] and 1 not in taken[start:end] and not _is_plain(kind, match[1]):
                     taken[start:end] = b"\1" * (end - start)
                     found.append((row, start, end, kind))
     return sorted(found)
@@ -84,7 +93,7 @@ def _is_plain(kind: str, value: str) -> bool:
 def describe(text: str, start: int, end: int, path: str, dictionary: frozenset[str]) -> list[float]:
     """A candidate's length, transitions, dictionary coverage, path and neighbouring words."""
     value = text[start:end]
-    before, after = text[max(start - NEIGHBOUR_CHARS, 0) : start], text[end : end + NEIGHBOUR_CHARS]
+    before, after = _text_before(text, start), text[end : end + NEIGHBOUR_CHARS]
     features = [
         len(value),
         *_character_features(value),
@@ -95,6 +104,30 @@ def describe(text: str, start: int, end: int, path: str, dictionary: frozenset[s
     return list(map(float, features))
 
 
+def _run_start(text: str, end: int, characters: frozenset[str]) -> int:
+    while end and text[end - 1] in characters:
+        end -= 1
+    return end
+
+
+def _text_before(text: str, start: int) -> str:
+    """What precedes a value, with a telling name kept in sight however long it and its padding are.
+
+    Such a name loses the words after its keyword that speak neither for a secret nor against one.
+    """
+    name_end = _run_start(text, start, SIGN_CHARS)
+    sign = re.sub(r"[ \t]+", " ", text[name_end:start])
+    if "=" in sign or ":" in sign:
+        name_start = _run_start(text, name_end, NAME_CHARS)
+        words = _words(text[name_start:name_end])
+        first = next((place for place, word in enumerate(words) if word in SECRET_WORDS), None)
+        if first is not None:
+            rest = [word for word in words[first:] if word in TELLING_WORDS]
+            lead = text[max(name_start - NEIGHBOUR_CHARS, 0) : name_start]
+            return (lead + "_".join(words[:first] + rest) + sign)[-NEIGHBOUR_CHARS:]
+    return text[max(start - NEIGHBOUR_CHARS, 0) : start]
+
+
 def _character_class(character: str) -> str:
     if character.isalpha():
         return "upper" if character.isupper() else "lower"
