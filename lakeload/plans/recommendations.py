@@ -6,22 +6,29 @@ are in one order. Every positive boost is kept.
 
 The suggestions are the exact best under that score over the whole catalog, although most scores are
 never computed. Each product has a list of what it boosts, by falling score, and a customer needs
-only the first few products of a list that they don't own.
+only as much of a list as can still beat what their other lists offer.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeload.functions.ordering import asc, desc
+from lakeload.functions.ordering import asc, desc, sort_orders
 from lakeload.operators.cooccurrence import shared_baskets
 from lakeload.operators.joins import join_splittable
 from lakeload.operators.ranking import rank_within, top_per_group
-from lakeload.session import map_concurrently
+from lakeload.operators.slicing import SAMPLES_ON_LIMIT
+from lakeload.session import bounded_task_settings, map_concurrently, session_settings
 from lakeload.sources.tables import load
-from lakeload.workspace import materialize
+from lakeload.workspace import Store, materialize, temporary_tables
+
+# The first page of a list has this many products, and each later one reaches so many times as far.
+FIRST_PAGE = 2
+PAGE_GROWTH = 4
 
-# The lists are handed out in pages, which have this many products more than are to be suggested.
-SPARE_PRODUCTS = 4
+# The offers to a customer who owns more products than this are weighed by several tasks.
+PIECE_SIZE = 20_000
 
 BEST_FIRST = [desc("score"), asc("product_id")]
 
@@ -35,29 +42,24 @@ def recommend(
     and ``catalog`` lists each ``product_id`` on offer once. ``affinity`` weighs the boosts against
     popularity. Returns ``customer_id``, ``suggestion_rank``, ``product_id`` and ``score``.
     """
+    spark = orders.sparkSession
     placed = orders.where("customer_id IS NOT NULL")
-    owned, scores = map_concurrently(
-        orders.sparkSession,
-        materialize,
-        [
-            lines.join(placed, "order_id").select("customer_id", "product_id").dropna().distinct(),
-            _scores_by_item(orders, lines, catalog, affinity),
-        ],
-    )
-    ranked = rank_within(scores, ["item"], BEST_FIRST, position="place")
-    page = f"(place - 1) div {k + SPARE_PRODUCTS} AS page"
-    lists = materialize(ranked.selectExpr("struct(item) AS list", page, "product_id", "score"))
-    everybody = placed.selectExpr("customer_id", "null").distinct()
-    readers = owned.union(everybody).selectExpr("customer_id", "struct(product_id AS item) AS list")
+    bought = lines.join(placed, "order_id").select("customer_id", "product_id").dropna().distinct()
+    with session_settings(spark, bounded_task_settings(lines)), temporary_tables(spark) as store:
+        owned, scores = map_concurrently(
+            spark, store, [bought, _scores_by_item(orders, lines, catalog, affinity, store)]
+        )
+        lists = store(rank_within(scores, ["item"], BEST_FIRST, position="place"))
+        everybody = placed.selectExpr("customer_id", "null").distinct()
+        readers = owned.union(everybody).toDF("customer_id", "list")
 
-    offers = _read_far_enough(readers, lists, owned, k)
-    totals = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
-    best = top_per_group(totals, ["customer_id"], BEST_FIRST, k, "suggestion_rank")
-    return best.select("customer_id", "suggestion_rank", "product_id", "score")
+        offers = _read_far_enough(readers, lists, owned, k, store)
+        best = top_per_group(offers, ["customer_id"], BEST_FIRST, k, "suggestion_rank")
+        return materialize(best.select("customer_id", "suggestion_rank", "product_id", "score"))
 
 
 def _scores_by_item(
-    orders: DataFrame, lines: DataFrame, catalog: DataFrame, affinity: float
+    orders: DataFrame, lines: DataFrame, catalog: DataFrame, affinity: float, store: Store
 ) -> DataFrame:
     """The ``score`` of ``product_id`` for an owner of ``item``, and for anybody if that is null.
 
@@ -65,13 +67,13 @@ def _scores_by_item(
     and a product that sold once need not be paired.
     """
     order_count, customer_count = orders.agg(F.count("*"), F.count_distinct("customer_id")).first()
-    sales = materialize(lines.groupBy("product_id").agg(F.count("*").alias("sales")))
+    sales = store(lines.groupBy("product_id").agg(F.count("*").alias("sales")))
     on_offer = catalog.join(sales, "product_id", "left").selectExpr(
         "product_id",
         f"zeroifnull(sales) / {max(customer_count, 1)} AS popularity",
         f"zeroifnull(sales) / {max(order_count, 1)} AS chance",
     )
-    resold = lines.join(sales.where("sales > 1"), "product_id", "left_semi")
+    resold = lines.join(store(sales.where("sales = 1")), "product_id", "left_anti")
     pairs = shared_baskets(resold.selectExpr("order_id AS basket", "product_id AS item"), 2)
     boosted = (
         pairs.join(sales.toDF("item", "sales"), "item")
@@ -83,30 +85,72 @@ def _scores_by_item(
     return boosted.union(on_offer.selectExpr("null", "product_id", "popularity"))
 
 
-def _read_far_enough(readers: DataFrame, lists: DataFrame, owned: DataFrame, k: int) -> DataFrame:
-    """From each list that a customer reads, at least the first ``k`` products that they don't own.
+def _read_far_enough(
+    readers: DataFrame, lists: DataFrame, owned: DataFrame, k: int, store: Store
+) -> DataFrame:
+    """Products that a customer doesn't own, each once, with the customer's best ``k`` among them.
 
-    The first page does for nearly all, so a purchase makes one page of rows however long a
-    bestseller's list is. Whoever owns too much of it reads on for as many products as they own.
+    The lists are read in pages of growing length. A customer leaves a list as soon as they have
+    ``k`` offers that its rest cannot beat, so most purchases make just the short first page of
+    rows. Later pages hand out only what reaches the ``bar``, the ``k``-th best score so far.
     """
+    cuts = store(_large_holdings(owned))
+    held = owned.withColumn("score", F.lit(None).cast("double"))
+    readers = readers.withColumn("bar", F.lit(None).cast("double"))
+    offers = []
+    first, last = 1, FIRST_PAGE
+    while True:
+        page = lists.where(F.col("place").between(first, last))
+        read = readers.join(page, F.expr("list <=> item AND (bar IS NULL OR score >= bar)"))
+        entries = read.selectExpr(
+            *held.columns, f"place = {last} AS ends_page", f"if(place = {last}, item, null) AS list"
+        ).unionByName(held, allowMissingColumns=True)
+        kept = store(_weigh(join_splittable(entries, cuts, ["customer_id"], "left"), k))
+        readers = kept.where("reads_on").select("customer_id", "list", "bar")
+        if readers.isEmpty():
+            return reduce(DataFrame.union, offers, kept.where("is_offer")).select(held.columns)
+        offers.append(kept.where("is_offer AND is_settled"))
+        held = kept.where("NOT is_settled AND (is_offer OR score IS NULL)").select(held.columns)
+        first, last = last + 1, last * PAGE_GROWTH
+
+
+def _large_holdings(owned: DataFrame) -> DataFrame:
+    """The customers who own too much for one task, and in how many ``cuts`` to weigh their offers.
+
+    The sample affects the balance of the work, never its result.
+    """
+    sample = owned.sample(min(SAMPLES_ON_LIMIT / PIECE_SIZE, 1.0), seed=0)
+    cuts = F.ceil(F.count("*") / min(SAMPLES_ON_LIMIT, PIECE_SIZE)).alias("cuts")
+    return sample.groupBy("customer_id").agg(cuts).where("cuts > 1")
+
 
-    def read(pages: DataFrame) -> DataFrame:
-        marks = owned.withColumn("is_owned", F.lit(True))
-        return pages.join(marks, ["customer_id", "product_id"], "left")
+def _weigh(entries: DataFrame, k: int) -> DataFrame:
+    """Keep each customer's best ``k`` offers, and the page ends after which better ones may come.
 
-    first = materialize(read(readers.join(lists.where("page = 0"), "list")))
-    left_short = (
-        first.where("is_owned")
-        .groupBy("customer_id", "list")
-        .agg(F.count("*").alias("spent"))
-        .where(F.col("spent") > SPARE_PRODUCTS)
+    An entry without a ``score`` says that the product is owned, and stays until the customer
+    ``is_settled``. Large holdings are cut into pieces by product. Each piece keeps ``k`` offers of
+    its own and never settles, since a list that another piece reads on may still reach it.
+    """
+    piece = Window.partitionBy("customer_id", "piece")
+    by_product = piece.orderBy("product_id", F.desc_nulls_first("score"))
+    repeats = F.lag("product_id").over(by_product).eqNullSafe(F.col("product_id"))
+    leads = (F.row_number().over(by_product) == 1) | ~repeats
+    return (
+        entries.withColumn("piece", F.expr("pmod(hash(product_id), cuts)"))
+        .withColumn("is_offer", leads & F.col("score").isNotNull())
+        .withColumn("so_far", F.count_if("is_offer").over(piece.orderBy(sort_orders(BEST_FIRST))))
+        .withColumn("is_offer", F.expr(f"is_offer AND so_far <= {k}"))
+        .withColumn("reads_on", F.expr(f"ends_page IS TRUE AND so_far < {k}"))
+        .where("is_offer OR reads_on OR score IS NULL")
+        .select(
+            "*",
+            F.max(F.expr(f"if(is_offer AND so_far = {k}, score, null)")).over(piece).alias("bar"),
+            (F.col("piece").isNull() & ~F.bool_or("reads_on").over(piece)).alias("is_settled"),
+        )
+        .where("is_offer OR NOT is_settled")
+        .withColumns({name: F.when(F.col("reads_on"), F.col(name)) for name in ("list", "bar")})
+        .drop("cuts", "piece", "ends_page", "so_far")
     )
-    holdings = owned.groupBy("customer_id").agg(F.count("*").alias("holdings"))
-    ends = lists.where("page > 0").groupBy("list").agg(F.max("page").alias("last_page"))
-    last_needed = f"least(last_page, (holdings + {k} - 1) div {k + SPARE_PRODUCTS})"
-    wanted = join_splittable(join_splittable(left_short, holdings, ["customer_id"]), ends, ["list"])
-    pages = wanted.selectExpr("customer_id", "list", f"explode(sequence(1, {last_needed})) AS page")
-    return first.unionByName(read(pages.join(lists, ["list", "page"]))).where("is_owned IS NULL")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -1,10 +1,13 @@
 import json
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from lakeload.plans import recommendations
 from lakeload.plans.customers import lines_with_orders
 from lakeload.plans.recommendations import product_recommendations, recommend
 from lakeload.plans.segments import BUYER_TOTALS_SQL, customer_segments
@@ -150,3 +153,46 @@ def test_the_weakest_of_many_neighbours_still_counts(spark):
     )
     found = suggested.where("customer_id = 1").select("suggestion_rank", "product_id")
     assert_rows(found, [(1, 30), (2, 99)])
+
+
+def family_shoppers():
+    """Customers with one order each, for four products from one of twenty families of thirty."""
+    rng = random.Random(0)
+    orders = {key: key for key in range(3000)}
+    lines = [(key, key % 20 * 30 + n) for key in orders for n in rng.sample(range(30), 4)]
+    return orders, lines
+
+
+def assert_best_five(spark, orders, lines):
+    suggested = recommend(
+        spark.createDataFrame(orders.items(), ["order_id", "customer_id"]),
+        spark.createDataFrame(lines, ["order_id", "product_id"]),
+        spark.range(600).toDF("product_id"),
+        k=5,
+    )
+    assert_rows(suggested, score_every_product(orders, lines, set(range(600))))
+
+
+def test_a_purchase_makes_few_rows_however_long_its_list_is(spark, monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    orders, lines = family_shoppers()
+    assert_best_five(spark, orders, lines)
+    assert max(sizes) < 3 * len(lines)
+
+
+@pytest.mark.parametrize("piece_size", [3, 100])
+def test_large_holdings_are_weighed_in_pieces_with_the_same_result(spark, monkeypatch, piece_size):
+    monkeypatch.setattr(recommendations, "PIECE_SIZE", piece_size)
+    orders, lines = family_shoppers()
+    # These three own half of the catalog, all but three products, and everything.
+    for customer, products in enumerate([range(0, 600, 2), range(597), range(600)]):
+        for product in products:
+            lines.append((len(orders), product))
+            orders[len(orders)] = customer
+    assert_best_five(spark, orders, lines)
