@@ -7,7 +7,7 @@ from lakeload.sources.catalog import run_sql, save_table, scratch_table
 from lakeload.sources.delimited import Delimited
 from lakeload.sources.formats import Folder
 from lakeload.sources.tables import attach, load
-from lakeload.workspace import scratch_path
+from lakeload.workspace import in_bounded_tasks, scratch_path
 
 
 def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -25,13 +25,14 @@ def widest_buyers(spark: SparkSession, database: str, k: int) -> DataFrame:
     The lower id wins a tie. Orders without a customer compete as one group.
     """
     items, orders = (spark.table(f"{database}.{name}") for name in ("order_items", "retail_orders"))
-    return (
+    widest = (
         lines_with_orders(items, orders)
         .groupBy("order_customer_id")
         .agg(F.count_distinct("order_item_product_id").alias("pcount"))
         .orderBy(F.desc("pcount"), "order_customer_id")
         .limit(k)
     )
+    return in_bounded_tasks(widest, items)
 
 
 def top_customers_by_products(
@@ -83,8 +84,9 @@ def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
+    items = load(spark, data_dir, "order_items")
     purchases = (
-        lines_with_orders(load(spark, data_dir, "order_items"), orders)
+        lines_with_orders(items, orders)
         .groupBy("customer_id")
         .agg(
             F.count_distinct("order_item_product_id").alias("product_count"),
@@ -94,7 +96,7 @@ def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         load(spark, data_dir, "retail_customers")
         .join(activity, "customer_id", "left")
-        .join(purchases, "customer_id", "left")
+        .join(in_bounded_tasks(purchases, items), "customer_id", "left")
         .selectExpr(
             "customer_id",
             "zeroifnull(order_count) AS order_count",
